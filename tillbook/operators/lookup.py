@@ -1,0 +1,24 @@
+"""Broadcasting of small lookup tables behind a size check.
+
+Measure units, payment modes and delivery addresses are fixed lookup tables.
+They are broadcast only after a bounded count has shown that they stay under
+`max_rows`; beyond that the join falls back to a regular shuffle join that
+adaptive execution may still convert when runtime sizes allow.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """`broadcast(df)` when its row count is proven small, else `df` itself."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
