@@ -23,6 +23,7 @@ from tillbook.plans.preview import export_report, run_preview
 from tillbook.plans.warehouse import Warehouse, new_run_id, shared_folder
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import FACT_SCHEMAS
+from tillbook.streaming import feeds
 
 DEFAULT = LoadConfig()
 
@@ -506,3 +507,55 @@ def closing_preview_report(spark: SparkSession, folder: str) -> DataFrame:
     if "header" not in written:
         return spark.createDataFrame([], FACT_SCHEMAS["sales_header"])
     return spark.read.schema(FACT_SCHEMAS["sales_header"]).parquet(os.path.join(out, "header"))
+
+
+# Streaming ------------------------------------------------------------------
+# Each job streams the extract's tables into a new run folder under
+# spark.checkpoint.dir (landing tables, results and the stream checkpoint)
+# and returns the result once the streams have caught up.
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return os.path.join(shared_folder(spark), f"{name}-{new_run_id()}")
+
+
+def stream_ticket_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct ticket row of the feed, landed once."""
+    run = _stream_folder(spark, "ticket-feed")
+    tickets = feeds.read_stream(spark, folder, "tickets")
+    return feeds.dedup_ticket_feed(spark, tickets, os.path.join(run, "tickets"), os.path.join(run, "_checkpoint"))
+
+
+def stream_late_ticket_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets reaching the server over an hour after their closing closed."""
+    run = _stream_folder(spark, "late-alerts")
+    tickets = feeds.read_stream(spark, folder, "tickets")
+    return feeds.late_ticket_alerts(
+        spark, tickets, _closings(_src(spark, folder)), os.path.join(run, "alerts"), os.path.join(run, "_checkpoint")
+    )
+
+
+def stream_hourly_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Live hourly sales per store from the ticket and line streams."""
+    run = _stream_folder(spark, "hourly-sales")
+    tickets = feeds.read_stream(spark, folder, "tickets")
+    items = feeds.read_stream(spark, folder, "ticketitems")
+    return feeds.hourly_store_sales(spark, tickets, items, run, os.path.join(run, "_checkpoint"))
+
+
+def stream_register_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Last Z closing of every register and tickets taken since."""
+    run = _stream_folder(spark, "register-status")
+    totals = feeds.read_stream(spark, folder, "totals")
+    tickets = feeds.read_stream(spark, folder, "tickets")
+    return feeds.register_status(spark, totals, tickets, run, os.path.join(run, "_checkpoint"))
+
+
+def stream_closing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous load as closing records arrive; the ledger rows appended."""
+    run = _stream_folder(spark, "closing-stream")
+    totals = feeds.read_stream(spark, folder, "totals")
+    warehouse = Warehouse(spark, os.path.join(run, "warehouse"))
+    return feeds.closing_load_stream(
+        spark, _src(spark, folder), totals, warehouse, os.path.join(run, "totals"), os.path.join(run, "_checkpoint")
+    )
