@@ -333,3 +333,55 @@ def register_days_without_closing(closings_df: DataFrame, tickets: DataFrame) ->
     return per_day.join(closed_days, on=[*REGISTER, "day"], how="left_anti").select(
         *REGISTER, "day", "tickets"
     )
+
+
+# Reference SQL (DuckDB dialect) over the source tables.
+def _analytics_sql_parts():
+    from tillbook.operators.assignment import TICKET_CLOSING_ASSIGNMENT_SQL
+    from tillbook.operators.sales import SALE_LINES_SQL, SALES_HEADER_SQL
+
+    return SALES_HEADER_SQL, SALE_LINES_SQL, TICKET_CLOSING_ASSIGNMENT_SQL
+
+
+_HEADER, _SALE_LINES, _ASSIGNMENT = _analytics_sql_parts()
+
+DAILY_STORE_SALES_SQL = f"""
+SELECT localid, CAST(closed AS DATE) AS day, count(*) AS closings,
+       CAST(SUM(grossamounttotal) AS DECIMAL(18,3)) AS grossamount,
+       CAST(SUM(taxamounttotal) AS DECIMAL(18,3)) AS taxamount,
+       CAST(SUM(netamounttotal) AS DECIMAL(18,3)) AS netamount,
+       CAST(SUM(discountamountsale) AS DECIMAL(18,3)) AS discountamount
+FROM ({_HEADER}) GROUP BY 1, 2
+"""
+
+MONTHLY_VAT_REPORT_SQL = f"""
+SELECT localid, CAST(date_trunc('month', closed) AS DATE) AS month, count(*) AS closings,
+       CAST(SUM(grossamountboleta) AS DECIMAL(18,3)) AS grossamountboleta,
+       CAST(SUM(taxamountboleta) AS DECIMAL(18,3)) AS taxamountboleta,
+       CAST(SUM(netamountboleta) AS DECIMAL(18,3)) AS netamountboleta,
+       CAST(SUM(grossamountfactura) AS DECIMAL(18,3)) AS grossamountfactura,
+       CAST(SUM(taxamountfactura) AS DECIMAL(18,3)) AS taxamountfactura,
+       CAST(SUM(netamountfactura) AS DECIMAL(18,3)) AS netamountfactura
+FROM ({_HEADER}) GROUP BY 1, 2
+"""
+
+ZERO_PAYABLE_LINES_SQL = f"""
+SELECT id, count(*) AS lines, CAST(SUM(discountamount) AS DECIMAL(18,3)) AS discountamount
+FROM ({_SALE_LINES}) WHERE documenttype = 'sale' AND amount - discountamount = 0 GROUP BY id
+"""
+
+CANCELLATION_RATE_BY_REGISTER_SQL = f"""
+WITH t AS (SELECT DISTINCT opendate, localid, pos, ticketnumber, documenttype FROM ({_ASSIGNMENT}))
+SELECT localid, pos, count(*) FILTER (WHERE documenttype = 'sale') AS sales,
+       count(*) FILTER (WHERE documenttype = 'sale-cancel') AS cancels,
+       CASE WHEN count(*) FILTER (WHERE documenttype IN ('sale', 'sale-cancel')) > 0
+            THEN (count(*) FILTER (WHERE documenttype = 'sale-cancel'))::DOUBLE
+                 / count(*) FILTER (WHERE documenttype IN ('sale', 'sale-cancel')) END AS rate
+FROM t GROUP BY localid, pos
+"""
+
+PRICE_HISTORY_SQL = """
+SELECT item, unitamount, min(opendate) AS first_seen, max(opendate) AS last_seen, count(*) AS lines,
+       count(DISTINCT localid) AS stores
+FROM ticketitems WHERE item IS NOT NULL GROUP BY item, unitamount
+"""

@@ -125,3 +125,45 @@ def guide_tickets_lost_on_boundary(closings_df: DataFrame, tickets: DataFrame) -
     inclusive = assign_to_closing(closings_df, guides, inclusive=True).select(*TICKET_KEY).distinct()
     exclusive = assign_to_closing(closings_df, guides, inclusive=False).select(*TICKET_KEY)
     return inclusive.join(exclusive, on=list(TICKET_KEY), how="left_anti")
+
+
+# Reference SQL (DuckDB dialect): a plain range join on the register.
+def _assignment_sql(closings_sql: str, ticket_filter: str = "TRUE", inclusive: bool = True) -> str:
+    lo, hi = (">=", "<=") if inclusive else (">", "<")
+    return f"""
+SELECT c.id, t.*
+FROM ({closings_sql}) c
+JOIN (SELECT DISTINCT * FROM tickets
+      WHERE regexp_full_match(ticketnumber, '[0-9]+') AND {ticket_filter}) t
+  ON t.localid = c.localid AND t.pos = c.pos
+ AND TRY_CAST(t.ticketnumber AS BIGINT) {lo} c.ticketnumber_opened
+ AND TRY_CAST(t.ticketnumber AS BIGINT) {hi} c.ticketnumber_closed
+ AND CAST(t.opendate AS DATE) BETWEEN CAST(c.opened AS DATE) AND CAST(c.closed AS DATE)
+"""
+
+
+def _closings_sql() -> str:
+    from tillbook.operators.closings import CLOSINGS_SQL
+
+    return CLOSINGS_SQL
+
+
+TICKET_CLOSING_ASSIGNMENT_SQL = f"""
+SELECT id, opendate, localid, pos, ticketnumber, documenttype, invoicetype
+FROM ({_assignment_sql(_closings_sql())}) a
+"""
+
+BOUNDARY_TICKETS_SQL = f"""
+SELECT opendate, localid, pos, ticketnumber, count(DISTINCT id) AS n_closings, list_sort(list(DISTINCT id)) AS ids
+FROM ({TICKET_CLOSING_ASSIGNMENT_SQL}) a
+GROUP BY opendate, localid, pos, ticketnumber HAVING count(DISTINCT id) >= 2
+"""
+
+UNASSIGNED_TICKETS_SQL = f"""
+SELECT DISTINCT t.opendate, t.localid, t.pos, t.ticketnumber, t.documenttype, t.invoicetype
+FROM tickets t
+WHERE t.localid BETWEEN 100 AND 999 AND regexp_full_match(t.ticketnumber, '[0-9]+')
+  AND NOT EXISTS (SELECT 1 FROM ({TICKET_CLOSING_ASSIGNMENT_SQL}) a
+                  WHERE a.opendate = t.opendate AND a.localid = t.localid AND a.pos = t.pos
+                    AND a.ticketnumber = t.ticketnumber)
+"""

@@ -197,3 +197,62 @@ def z_number_gaps(totals: DataFrame) -> DataFrame:
         F.col("znumber").alias("before_z"),
         (F.col("znumber") - F.col("prev_znumber") - 1).cast("int").alias("missing"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the source tables, written independently
+# of the DataFrame plans above: the predecessor is a correlated subquery.
+CLOSINGS_SQL = """
+WITH z AS (SELECT DISTINCT * FROM totals WHERE subclass = 'postotal')
+SELECT strftime(c.closed, '%y%m%d%H%M%S') || CAST(c.localid AS VARCHAR) || CAST(c.pos AS VARCHAR) AS id,
+       c.localid, c.pos, c.opened, c.closed,
+       COALESCE((SELECT max(p.ticketsequencenumber) FROM z p
+                 WHERE p.localid = c.localid AND p.pos = c.pos
+                   AND p.opened = (SELECT max(q.opened) FROM z q
+                                   WHERE q.localid = c.localid AND q.pos = c.pos AND q.opened < c.opened)),
+                0) AS ticketnumber_opened,
+       COALESCE(c.ticketsequencenumber, 0) AS ticketnumber_closed,
+       c.znumber, c.subclass, '0' AS state
+FROM z c
+WHERE c.localid BETWEEN 100 AND 999
+"""
+
+PREVIOUS_CLOSING_SQL = """
+WITH z AS (SELECT DISTINCT * FROM totals WHERE subclass = 'postotal'),
+prev AS (
+  SELECT c.*, (SELECT max(q.opened) FROM z q
+               WHERE q.localid = c.localid AND q.pos = c.pos AND q.opened < c.opened) AS prev_opened
+  FROM z c)
+SELECT c.localid, c.pos, c.opened, c.closed, c.ticketsequencenumber, c.prev_opened,
+       (SELECT p.closed FROM z p WHERE p.localid = c.localid AND p.pos = c.pos AND p.opened = c.prev_opened
+        ORDER BY p.ticketsequencenumber DESC NULLS LAST, p.closed DESC LIMIT 1) AS prev_closed,
+       (SELECT max(p.ticketsequencenumber) FROM z p
+        WHERE p.localid = c.localid AND p.pos = c.pos AND p.opened = c.prev_opened) AS prev_sequence
+FROM prev c
+"""
+
+PENDING_CLOSINGS_SQL = f"""
+SELECT * FROM ({CLOSINGS_SQL}) c
+WHERE c.id NOT IN (SELECT id FROM loaded_closings WHERE id IS NOT NULL)
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH c AS ({CLOSINGS_SQL})
+SELECT count(*) AS found,
+       count(*) FILTER (WHERE id IN (SELECT id FROM loaded_closings)) AS already_loaded,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM loaded_closings WHERE id IS NOT NULL)) AS pending
+FROM c
+"""
+
+COUNTER_RESETS_SQL = f"""
+SELECT id, localid, pos, opened, closed, ticketnumber_opened, ticketnumber_closed
+FROM ({CLOSINGS_SQL}) c WHERE ticketnumber_closed < ticketnumber_opened
+"""
+
+Z_NUMBER_GAPS_SQL = """
+WITH z AS (SELECT DISTINCT localid, pos, znumber FROM totals
+           WHERE subclass = 'postotal' AND znumber IS NOT NULL),
+n AS (SELECT localid, pos, znumber AS after_z,
+             lead(znumber) OVER (PARTITION BY localid, pos ORDER BY znumber) AS before_z FROM z)
+SELECT localid, pos, after_z, before_z, before_z - after_z - 1 AS missing
+FROM n WHERE before_z - after_z > 1
+"""

@@ -171,3 +171,70 @@ def guide_transfer_matrix(lines: DataFrame) -> DataFrame:
         money(F.sum("quantity")).alias("quantity"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the source tables; the destination is a
+# correlated lookup as in the register database.
+def _guides_sql_parts():
+    from tillbook.operators.assignment import _assignment_sql
+    from tillbook.operators.closings import CLOSINGS_SQL
+
+    return CLOSINGS_SQL, _assignment_sql(
+        CLOSINGS_SQL, "documenttype = 'sale' AND invoicetype = 'DGE'", inclusive=False
+    )
+
+
+_CLOSINGS, _GUIDE_PAIRS = _guides_sql_parts()
+
+GUIDE_LINES_SQL = f"""
+WITH a AS ({_GUIDE_PAIRS}), c AS ({_CLOSINGS})
+SELECT c.id, c.localid, c.pos, c.opened, c.closed, c.ticketnumber_opened AS ticketnumberopened,
+       c.ticketnumber_closed AS ticketnumberclosed, c.znumber AS z,
+       s.thenumber AS documentnumber, i.item, i.umsignedquantity AS quantity,
+       CAST(trunc(i.amount) AS BIGINT) AS amount, CAST(a.opendate AS DATE) AS date,
+       strftime(a.opendate, '%H:%M:%S') AS hour, d.patent,
+       CASE WHEN d.patent IN (2, 6) THEN
+              COALESCE((SELECT x.id FROM delivery_addresses x
+                        WHERE rtrim(upper(x.address), ' ') = rtrim(upper(d.deliveryaddress), ' ')), 0)
+            ELSE a.localid END AS localiddestino
+FROM a
+JOIN ticketitems i ON i.opendate = a.opendate AND i.localid = a.localid AND i.pos = a.pos
+                  AND i.ticketnumber = a.ticketnumber
+JOIN (SELECT DISTINCT * FROM sheets) s ON s.opendate = a.opendate AND s.pos = a.pos AND s.ticketnumber = a.ticketnumber
+JOIN (SELECT DISTINCT * FROM dispatchguide) d
+  ON d.opendate = a.opendate AND d.pos = a.pos AND d.ticketnumber = a.ticketnumber
+JOIN c ON c.id = a.id
+"""
+
+GUIDE_HEADERS_SQL = f"""
+SELECT DISTINCT id, localid, pos, opened, closed, ticketnumberopened, ticketnumberclosed, z,
+       documentnumber, date, hour, patent, localiddestino, '0' AS sendstate, '0' AS sendresponse
+FROM ({GUIDE_LINES_SQL})
+"""
+
+GUIDE_DETAILS_SQL = f"""
+WITH x AS (SELECT *, CAST(ROUND(amount / 1.19, 3) AS DECIMAL(18,3)) AS net FROM ({GUIDE_LINES_SQL})
+           WHERE documentnumber IS NOT NULL AND item IS NOT NULL),
+g AS (SELECT id, localid, pos, opened, closed, ticketnumberopened, ticketnumberclosed, z, documentnumber, item,
+             CAST(SUM(quantity) AS DECIMAL(18,3)) AS quantity, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS amount,
+             CAST(COALESCE(SUM(net), 0) AS DECIMAL(18,3)) AS netamount,
+             CAST(COALESCE(SUM(amount - net), 0) AS DECIMAL(18,3)) AS taxamount
+      FROM x GROUP BY ALL HAVING SUM(quantity) <> 0)
+SELECT g.*, CAST(row_number() OVER (PARTITION BY id ORDER BY documentnumber, item) AS INTEGER) AS position FROM g
+"""
+
+GUIDE_DESTINATIONS_SQL = """
+SELECT d.opendate, d.pos, d.ticketnumber, d.deliveryaddress,
+       COALESCE((SELECT x.id FROM delivery_addresses x
+                 WHERE rtrim(upper(x.address), ' ') = rtrim(upper(d.deliveryaddress), ' ')), 0) AS destination
+FROM dispatchguide d WHERE d.patent IN (2, 6)
+"""
+
+UNRESOLVED_GUIDE_ADDRESSES_SQL = """
+SELECT rtrim(upper(d.deliveryaddress), ' ') AS address, count(*) AS rows
+FROM dispatchguide d
+WHERE d.patent IN (2, 6)
+  AND NOT EXISTS (SELECT 1 FROM delivery_addresses x
+                  WHERE rtrim(upper(x.address), ' ') = rtrim(upper(d.deliveryaddress), ' '))
+GROUP BY 1
+"""

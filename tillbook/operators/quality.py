@@ -158,3 +158,36 @@ def unknown_payment_modes(payments: DataFrame, modes: DataFrame) -> DataFrame:
 def source_tables(src) -> dict[str, DataFrame]:
     """All source tables of an extract, by name."""
     return {name: src.table(name) for name in SOURCE_SCHEMAS}
+
+
+# Reference SQL (DuckDB dialect) over the source tables.
+ORPHAN_DISCOUNTS_SQL = """
+SELECT d.opendate, d.localid, d.pos, d.ticketnumber, d.item,
+       CAST(SUM(d.discountamount) AS DECIMAL(18,3)) AS discountamount, count(*) AS rows
+FROM (SELECT DISTINCT * FROM discounts) d
+WHERE NOT EXISTS (SELECT 1 FROM ticketitems i
+                  WHERE i.opendate = d.opendate AND i.localid = d.localid AND i.pos = d.pos
+                    AND i.ticketnumber = d.ticketnumber AND i.item = d.item)
+GROUP BY d.opendate, d.localid, d.pos, d.ticketnumber, d.item
+"""
+
+DESCRIPTION_CHANGES_SQL = """
+SELECT item, count(DISTINCT description) AS n_descriptions, list_sort(list(DISTINCT description)) AS descriptions
+FROM ticketitems WHERE item IS NOT NULL AND description IS NOT NULL
+GROUP BY item HAVING count(DISTINCT description) >= 2
+"""
+
+UNKNOWN_MEASURE_LINES_SQL = """
+SELECT i.measure, count(*) AS lines, CAST(SUM(i.signednationalamount) AS DECIMAL(18,3)) AS amount
+FROM ticketitems i
+WHERE i.measure IS NULL OR i.measure NOT IN (SELECT id FROM measure_units)
+GROUP BY i.measure
+"""
+
+UNKNOWN_PAYMENT_MODES_SQL = """
+SELECT p.paymentmode, count(*) AS rows, CAST(SUM(p.amount) AS DECIMAL(18,3)) AS amount,
+       count(DISTINCT (p.opendate, p.localid, p.pos, p.ticketnumber)) AS tickets
+FROM (SELECT DISTINCT * FROM payments) p
+WHERE p.paymentmode IS NULL OR p.paymentmode NOT IN (SELECT id FROM paymentmodes)
+GROUP BY p.paymentmode
+"""

@@ -196,3 +196,125 @@ def preview_sales_header(closings_df: DataFrame, lines: DataFrame, rate: Decimal
     )
     out = _header_columns(totals, rate)
     return conform(out.join(closing_columns(closings_df), on="id"), "sales_header")
+
+
+# Reference SQL (DuckDB dialect) over the source tables.  Means are computed
+# in integer thousandths and rounded half to even by hand, because DuckDB's
+# decimal division yields doubles.
+def _half_even_mean(total: str, n: str) -> str:
+    q = f"(abs({total}) // {n})"
+    r = f"(abs({total}) % {n})"
+    rounded = f"sign({total}) * ({q} + CASE WHEN 2 * {r} > {n} THEN 1 WHEN 2 * {r} = {n} THEN {q} % 2 ELSE 0 END)"
+    return f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.001 AS DECIMAL(18,3))"
+
+
+def _sales_sql_parts():
+    from tillbook.operators.assignment import _assignment_sql
+    from tillbook.operators.closings import CLOSINGS_SQL
+
+    pairs = _assignment_sql(
+        CLOSINGS_SQL, "documenttype IN ('sale', 'sale-cancel') AND invoicetype IN ('TEL', 'ICAE')"
+    )
+    return CLOSINGS_SQL, pairs
+
+
+_CLOSINGS, _SALE_PAIRS = _sales_sql_parts()
+
+CLOSING_KEY_SQL = (
+    "c.id, c.localid, c.pos, c.opened, c.closed, c.ticketnumber_opened AS ticketnumberopened, "
+    "c.ticketnumber_closed AS ticketnumberclosed, c.znumber AS z"
+)
+
+DISCOUNT_TOTALS_SQL = """
+SELECT opendate, localid, pos, ticketnumber, item,
+       strftime(opendate, '%m%d%Y%H%M%S') || '.' || ticketnumber || '.' || CAST(localid AS VARCHAR) || '.'
+         || CAST(pos AS VARCHAR) || '.' || item AS line_code,
+       CAST(SUM(discountamount) AS DECIMAL(18,3)) AS discountamount, count(*) AS rows
+FROM (SELECT DISTINCT * FROM discounts)
+GROUP BY opendate, localid, pos, ticketnumber, item
+"""
+
+SALE_LINES_SQL = f"""
+WITH pairs AS ({_SALE_PAIRS}),
+lines AS (
+  SELECT p.id, p.opendate, p.localid, p.pos, p.ticketnumber, p.document, i.item, i.description, i.unitamount,
+         p.invoicetype, p.documenttype, m.id AS idmeasure, m.name AS descripcion, m.decimals,
+         CAST(SUM(i.umsignedquantity) AS DECIMAL(18,3)) AS umquantity,
+         CAST(SUM(i.signednationalamount) AS DECIMAL(18,3)) AS amount
+  FROM pairs p
+  JOIN ticketitems i ON i.opendate = p.opendate AND i.localid = p.localid AND i.pos = p.pos
+                    AND i.ticketnumber = p.ticketnumber
+  JOIN measure_units m ON m.id = i.measure
+  GROUP BY ALL),
+disc AS (SELECT opendate, localid, pos, ticketnumber, item, SUM(discountamount) AS d
+         FROM (SELECT DISTINCT * FROM discounts) GROUP BY ALL)
+SELECT l.*, CAST(COALESCE(d.d, 0) AS DECIMAL(18,3)) AS discountamount,
+       CASE WHEN l.documenttype = 'sale' THEN CAST(
+         CASE WHEN l.amount - COALESCE(d.d, 0) = 0 THEN 1 ELSE l.amount - COALESCE(d.d, 0) END AS DECIMAL(18,3))
+       END AS payable
+FROM lines l
+LEFT JOIN disc d ON d.opendate = l.opendate AND d.localid = l.localid AND d.pos = l.pos
+                AND d.ticketnumber = l.ticketnumber AND d.item = l.item
+"""
+
+SALES_DETAIL_SQL = f"""
+WITH sl AS ({SALE_LINES_SQL}), c AS ({_CLOSINGS}),
+x AS (SELECT id, item, description, invoicetype, umquantity, discountamount, payable,
+             CAST(ROUND(payable / 1.19, 3) AS DECIMAL(18,3)) AS net,
+             CAST(ROUND(discountamount * 0.19 / 1.19, 3) AS DECIMAL(18,3)) AS dtax
+      FROM sl WHERE documenttype = 'sale' AND item IS NOT NULL AND description IS NOT NULL)
+SELECT {CLOSING_KEY_SQL}, x.item, x.description, x.invoicetype,
+       CAST(SUM(x.umquantity) AS DECIMAL(18,3)) AS umquantity,
+       CAST(SUM(x.discountamount) AS DECIMAL(18,3)) AS discountamount,
+       CAST(SUM(x.payable) AS DECIMAL(18,3)) AS grossamount,
+       CAST(SUM(x.payable - x.net) AS DECIMAL(18,3)) AS taxamount,
+       CAST(SUM(x.net) AS DECIMAL(18,3)) AS netamount,
+       CAST(SUM(x.dtax) AS DECIMAL(18,3)) AS discounttaxamount,
+       CAST(SUM(x.discountamount - x.dtax) AS DECIMAL(18,3)) AS discountnetamount
+FROM x JOIN c ON c.id = x.id
+GROUP BY ALL
+HAVING SUM(x.umquantity) <> 0
+"""
+
+PRODUCT_PRICES_SQL = f"""
+WITH sl AS ({SALE_LINES_SQL}), c AS ({_CLOSINGS}),
+x AS (SELECT id, item, description, idmeasure, descripcion, decimals,
+             CAST(unitamount * 1000 AS HUGEINT) AS u,
+             CAST(CAST(ROUND(unitamount / 1.19, 3) AS DECIMAL(18,3)) * 1000 AS HUGEINT) AS nu,
+             CAST(discountamount * 1000 AS HUGEINT) AS d
+      FROM sl WHERE documenttype = 'sale' AND item IS NOT NULL AND description IS NOT NULL
+                AND idmeasure IS NOT NULL),
+g AS (SELECT id, item, description, idmeasure, descripcion, decimals, count(*) AS n,
+             SUM(u) AS su, SUM(nu) AS snu, SUM(u - nu) AS stu, SUM(d) AS sd
+      FROM x GROUP BY ALL)
+SELECT {CLOSING_KEY_SQL}, g.item, g.description, g.idmeasure, g.descripcion, g.decimals,
+       {_half_even_mean("g.su", "g.n")} AS unitamount,
+       {_half_even_mean("g.snu", "g.n")} AS netunitamount,
+       {_half_even_mean("g.stu", "g.n")} AS taxunitamount,
+       {_half_even_mean("g.sd", "g.n")} AS discountamount
+FROM g JOIN c ON c.id = g.id
+"""
+
+SALES_HEADER_SQL = f"""
+WITH sl AS ({SALE_LINES_SQL}), c AS ({_CLOSINGS}),
+h AS (SELECT id,
+        COALESCE(SUM(discountamount) FILTER (WHERE documenttype = 'sale'), 0) AS ds,
+        COALESCE(SUM(discountamount) FILTER (WHERE documenttype = 'sale-cancel'), 0) AS dc,
+        COALESCE(SUM(amount - discountamount) FILTER (WHERE documenttype = 'sale' AND invoicetype = 'TEL'), 0) AS gb,
+        COALESCE(SUM(amount - discountamount) FILTER (WHERE documenttype = 'sale' AND invoicetype = 'ICAE'), 0) AS gf
+      FROM sl GROUP BY id HAVING count(*) FILTER (WHERE documenttype = 'sale') > 0),
+v AS (SELECT id, ds, dc, gb, gf, gb + gf AS gt,
+             CAST(ROUND(gb / 1.19, 3) AS DECIMAL(18,3)) AS nb,
+             CAST(ROUND(gf / 1.19, 3) AS DECIMAL(18,3)) AS nf,
+             CAST(ROUND((gb + gf) / 1.19, 3) AS DECIMAL(18,3)) AS nt
+      FROM h)
+SELECT {CLOSING_KEY_SQL},
+       CAST(ds AS DECIMAL(18,3)) AS discountamountsale, CAST(dc AS DECIMAL(18,3)) AS discountamountsalecancel,
+       CAST(gb AS DECIMAL(18,3)) AS grossamountboleta, CAST(gb - nb AS DECIMAL(18,3)) AS taxamountboleta,
+       nb AS netamountboleta,
+       CAST(gf AS DECIMAL(18,3)) AS grossamountfactura, CAST(gf - nf AS DECIMAL(18,3)) AS taxamountfactura,
+       nf AS netamountfactura,
+       CAST(gt AS DECIMAL(18,3)) AS grossamounttotal, CAST(gt - nt AS DECIMAL(18,3)) AS taxamounttotal,
+       nt AS netamounttotal, '0' AS sendstate, '0' AS sendresponse
+FROM v JOIN c ON c.id = v.id
+"""

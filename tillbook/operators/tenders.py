@@ -119,3 +119,59 @@ def deposits(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:
         F.lit("0").alias("sendresponse"),
     )
     return conform(out.join(closing_columns(closings_df), on="id"), "deposits")
+
+
+# Reference SQL (DuckDB dialect) over the source tables.
+def _tenders_sql_parts():
+    from tillbook.operators.assignment import _assignment_sql
+    from tillbook.operators.closings import CLOSINGS_SQL
+
+    return (
+        CLOSINGS_SQL,
+        _assignment_sql(CLOSINGS_SQL, "documenttype = 'sale'"),
+        _assignment_sql(CLOSINGS_SQL, "documenttype = 'sale' AND invoicetype IN ('TEL', 'ICAE')"),
+        _assignment_sql(CLOSINGS_SQL, "documenttype = 'deposit'"),
+    )
+
+
+_CLOSINGS, _SALE_PAIRS, _ROUNDING_PAIRS, _DEPOSIT_PAIRS = _tenders_sql_parts()
+_CK = (
+    "c.id, c.localid, c.pos, c.opened, c.closed, c.ticketnumber_opened AS ticketnumberopened, "
+    "c.ticketnumber_closed AS ticketnumberclosed, c.znumber AS z"
+)
+
+PAYMENT_SUMMARY_SQL = f"""
+WITH a AS ({_SALE_PAIRS}), c AS ({_CLOSINGS}),
+g AS (SELECT a.id, m.id AS paymentid, m.name, p.cardtypespdh4, a.invoicetype, SUM(p.amount) AS gross
+      FROM a
+      JOIN (SELECT DISTINCT * FROM payments) p
+        ON p.opendate = a.opendate AND p.localid = a.localid AND p.pos = a.pos AND p.ticketnumber = a.ticketnumber
+      JOIN paymentmodes m ON m.id = p.paymentmode
+      WHERE m.id <> 40
+      GROUP BY a.id, m.id, m.name, p.cardtypespdh4, a.invoicetype
+      HAVING SUM(p.amount) > 0)
+SELECT {_CK}, g.paymentid, g.name, COALESCE(g.cardtypespdh4, '') AS cardtype, g.invoicetype,
+       CAST(g.gross AS DECIMAL(18,3)) AS grossamount,
+       CAST(ROUND(g.gross * 0.19 / 1.19, 3) AS DECIMAL(18,3)) AS taxamount,
+       CAST(g.gross - CAST(ROUND(g.gross * 0.19 / 1.19, 3) AS DECIMAL(18,3)) AS DECIMAL(18,3)) AS netamount,
+       '0' AS sendstate, '0' AS sendresponse
+FROM g JOIN c ON c.id = g.id
+"""
+
+ROUNDING_SUMMARY_SQL = f"""
+WITH a AS ({_ROUNDING_PAIRS}), c AS ({_CLOSINGS}),
+g AS (SELECT id, invoicetype, SUM(rounded) AS gross FROM a GROUP BY id, invoicetype)
+SELECT {_CK}, 0 AS paymentid, 'REDONDEO' AS name, '' AS cardtype, g.invoicetype,
+       CAST(g.gross AS DECIMAL(18,3)) AS grossamount, CAST(0 AS DECIMAL(18,3)) AS taxamount,
+       CAST(0 AS DECIMAL(18,3)) AS netamount, '0' AS sendstate, '0' AS sendresponse
+FROM g JOIN c ON c.id = g.id
+"""
+
+TENDERS_SQL = f"SELECT * FROM ({PAYMENT_SUMMARY_SQL}) UNION ALL SELECT * FROM ({ROUNDING_SUMMARY_SQL})"
+
+DEPOSITS_SQL = f"""
+WITH a AS ({_DEPOSIT_PAIRS}), c AS ({_CLOSINGS})
+SELECT {_CK}, a.numerodeposito AS folio, a.tipodeposito AS type, a.montodeposito AS amount,
+       '0' AS sendstate, '0' AS sendresponse
+FROM a JOIN c ON c.id = a.id
+"""
