@@ -66,9 +66,12 @@ def assign_to_closing(
         & (F.col("_day") == F.col("_c_day"))
         & in_range
     )
-    pairs = t.join(days, on=cond, how="inner")
-    pairs = pairs.dropDuplicates(["localid", "pos", "_day", "id", "opendate", "ticketnumber"])
-    return pairs.drop("_c_localid", "_c_pos", "_c_day", "_c_from", "_c_to", "_day")
+    pairs = t.join(days, on=cond, how="inner").drop("_c_localid", "_c_pos", "_c_day", "_c_from", "_c_to")
+    # Rows equal in the ticket key are copies, so a distinct over all columns
+    # keeps one per (closing, ticket); it groups on keys that contain the join
+    # key (store, register, day), so a shuffle join's partitioning is reused,
+    # and it needs no per-column aggregate, so it stays a hash aggregate.
+    return pairs.distinct().drop("_day")
 
 
 def ticket_closing_assignment(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def payment_summary(
     pays = payments.join(known, on="paymentmode", how="inner")
     # Exact repeated payment rows count once.  Deduplicating after the join on
     # keys that contain the ticket key reuses the join's partitioning.
-    joined = pairs.join(pays, on=list(TICKET_KEY), how="inner").dropDuplicates(
-        ["id", *TICKET_KEY, "paymentmode", "cardtypespdh4", "amount"]
-    )
+    joined = pairs.join(pays, on=list(TICKET_KEY), how="inner").select(
+        "id", *TICKET_KEY, "invoicetype", "paymentmode", "name", "cardtypespdh4", "amount"
+    ).distinct()
     grouped = joined.groupBy("id", "paymentmode", "name", "cardtypespdh4", "invoicetype").agg(
         money(F.sum("amount")).alias("grossamount")
     ).where(F.col("grossamount") > 0)
