@@ -14,7 +14,7 @@ A ticket covered by two closings yields two pairs; pairs are never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import day_key, ticket_number
@@ -74,6 +74,36 @@ def assign_to_closing(
     return pairs.distinct().drop("_day")
 
 
+def pairs_for(
+    closings_df: DataFrame,
+    tickets: DataFrame,
+    cond: Column,
+    columns: list[str],
+    inclusive: bool = True,
+    assigned: DataFrame | None = None,
+) -> DataFrame:
+    """Pairs of closing id and the tickets matching `cond`, with `columns`.
+
+    `assigned`, when given, holds every (closing, ticket) pair of these
+    closings with inclusive bounds (the output of assign_to_closing over all
+    tickets, computed once per load); the pairs are then taken from it instead
+    of joining the tickets again.  Exclusive bounds are applied by a join with
+    the closings' ranges.
+    """
+    if assigned is None:
+        return assign_to_closing(closings_df, tickets.where(cond).select(*columns), inclusive)
+    pairs = assigned.where(cond).select("id", *columns)
+    if not inclusive:
+        ranges = closings_df.select("id", "ticketnumber_opened", "ticketnumber_closed")
+        tn = ticket_number("ticketnumber")
+        pairs = (
+            pairs.join(ranges, on="id")
+            .where((tn > F.col("ticketnumber_opened")) & (tn < F.col("ticketnumber_closed")))
+            .select("id", *columns)
+        )
+    return pairs
+
+
 def ticket_closing_assignment(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every (closing, ticket) pair, all document and invoice types."""
     pairs = assign_to_closing(closings_df, tickets)

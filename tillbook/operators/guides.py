@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.keys import address_key, day_key, hour_text, whole_amount
 from tillbook.functions.vat import money, vat_net_first
-from tillbook.operators.assignment import assign_to_closing
+from tillbook.operators.assignment import pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
 from tillbook.operators.sales import SALE, conform
@@ -85,14 +85,13 @@ def guide_lines(
     sheets: DataFrame,
     dispatch: DataFrame,
     addresses: DataFrame,
+    assigned: DataFrame | None = None,
 ) -> DataFrame:
     """Dispatched item lines of every closing with guide number, date, hour,
     movement reason and destination site.  Every matching combination of
     line, sheet and dispatch record is a row."""
-    guide_tickets = tickets.where(
-        (F.col("documenttype") == SALE) & (F.col("invoicetype") == GUIDE_INVOICE)
-    ).select(*TICKET_KEY)
-    pairs = assign_to_closing(closings_df, guide_tickets, inclusive=False)
+    cond = (F.col("documenttype") == SALE) & (F.col("invoicetype") == GUIDE_INVOICE)
+    pairs = pairs_for(closings_df, tickets, cond, list(TICKET_KEY), inclusive=False, assigned=assigned)
     lines = items.select(*TICKET_KEY, "item", "umsignedquantity", "amount")
     sheet_rows = sheets.distinct().select(*GUIDE_JOIN_KEY, "thenumber")
     dispatch_rows = dispatch.distinct().select(*GUIDE_JOIN_KEY, "patent", "deliveryaddress")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.keys import line_code
 from tillbook.functions.vat import mean_3dp, money, vat_net_first, vat_tax_first
-from tillbook.operators.assignment import assign_to_closing
+from tillbook.operators.assignment import pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
 from tillbook.sources.schemas import FACT_SCHEMAS, TICKET_KEY
@@ -59,16 +59,18 @@ def sale_lines(
     items: DataFrame,
     measures: DataFrame,
     discounts: DataFrame,
+    assigned: DataFrame | None = None,
 ) -> DataFrame:
     """Sale and cancellation lines of every closing with discount and payable.
 
     payable = amount - discount, an exact 0 becoming 1, on sale rows; NULL on
     cancellation rows.  Lines with a NULL or unknown measure drop out.
+    `assigned` optionally holds the closings' ticket pairs computed once.
     """
-    sales_tickets = tickets.where(
-        F.col("documenttype").isin(SALE, SALE_CANCEL) & F.col("invoicetype").isin(RECEIPT, INVOICE)
-    ).select(*TICKET_KEY, "document", "documenttype", "invoicetype")
-    pairs = assign_to_closing(closings_df, sales_tickets)
+    cond = F.col("documenttype").isin(SALE, SALE_CANCEL) & F.col("invoicetype").isin(RECEIPT, INVOICE)
+    pairs = pairs_for(
+        closings_df, tickets, cond, [*TICKET_KEY, "document", "documenttype", "invoicetype"], assigned=assigned
+    )
 
     lines = items.select(
         *TICKET_KEY, "item", "description", "measure", "umsignedquantity", "unitamount",

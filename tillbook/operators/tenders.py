@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import EXCLUDED_PAYMENT_MODES, ROUNDING_PAYMENT_ID, ROUNDING_PAYMENT_NAME
 from tillbook.functions.vat import money, vat_tax_first
-from tillbook.operators.assignment import assign_to_closing
+from tillbook.operators.assignment import pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
 from tillbook.operators.sales import INVOICE, RECEIPT, SALE, conform
@@ -28,14 +28,16 @@ def payment_summary(
     payments: DataFrame,
     modes: DataFrame,
     rate: Decimal,
+    assigned: DataFrame | None = None,
 ) -> DataFrame:
     """Positive takings per closing, mode, card type and invoice type.
 
     Card type is grouped as stored (NULL and '' apart) but shown with NULL as
     '', so two rows may look alike.  Unknown modes and excluded modes drop.
     """
-    sale_tickets = tickets.where(F.col("documenttype") == SALE).select(*TICKET_KEY, "invoicetype")
-    pairs = assign_to_closing(closings_df, sale_tickets)
+    pairs = pairs_for(
+        closings_df, tickets, F.col("documenttype") == SALE, [*TICKET_KEY, "invoicetype"], assigned=assigned
+    )
     known = bounded_broadcast(
         modes.where(~F.col("id").isin(*EXCLUDED_PAYMENT_MODES)).select(
             F.col("id").alias("paymentmode"), F.col("name")
@@ -66,13 +68,13 @@ def payment_summary(
     return conform(out.join(closing_columns(closings_df), on="id"), "tenders")
 
 
-def rounding_summary(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:
+def rounding_summary(
+    closings_df: DataFrame, tickets: DataFrame, assigned: DataFrame | None = None
+) -> DataFrame:
     """Cash rounding per closing and invoice type as a pseudo payment row.
     Zero and negative sums stay; all-NULL rounding gives NULL."""
-    sale_tickets = tickets.where(
-        (F.col("documenttype") == SALE) & F.col("invoicetype").isin(RECEIPT, INVOICE)
-    ).select(*TICKET_KEY, "invoicetype", "rounded")
-    pairs = assign_to_closing(closings_df, sale_tickets)
+    cond = (F.col("documenttype") == SALE) & F.col("invoicetype").isin(RECEIPT, INVOICE)
+    pairs = pairs_for(closings_df, tickets, cond, [*TICKET_KEY, "invoicetype", "rounded"], assigned=assigned)
     grouped = pairs.groupBy("id", "invoicetype").agg(money(F.sum("rounded")).alias("grossamount"))
     out = grouped.select(
         "id",
@@ -103,13 +105,13 @@ def tenders(payments_rows: DataFrame, rounding_rows: DataFrame) -> DataFrame:
     return payments_rows.unionByName(rounding_rows)
 
 
-def deposits(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:
+def deposits(closings_df: DataFrame, tickets: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
     """One row per deposit ticket of each closing; a deposit covered by two
     closings appears under both."""
-    deposit_tickets = tickets.where(F.col("documenttype") == "deposit").select(
-        *TICKET_KEY, "numerodeposito", "tipodeposito", "montodeposito"
+    pairs = pairs_for(
+        closings_df, tickets, F.col("documenttype") == "deposit",
+        [*TICKET_KEY, "numerodeposito", "tipodeposito", "montodeposito"], assigned=assigned,
     )
-    pairs = assign_to_closing(closings_df, deposit_tickets)
     out = pairs.select(
         "id",
         F.col("numerodeposito").alias("folio"),

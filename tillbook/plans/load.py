@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.config import MODULES, ROUNDING_PAYMENT_ID, ROUNDING_PAYMENT_NAME, LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators import guides, sales, tenders
+from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.warehouse import Warehouse, new_run_id
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import MODULE_TABLES
@@ -56,11 +57,16 @@ def _is_rounding_row():
     return (F.col("paymentid") == ROUNDING_PAYMENT_ID) & (F.col("name") == ROUNDING_PAYMENT_NAME)
 
 
-def module_facts(module: str, src: Sources, closings_df: DataFrame, cfg: LoadConfig) -> ModuleFacts:
-    """Build one module's facts for the given closings."""
+def module_facts(
+    module: str, src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame | None = None
+) -> ModuleFacts:
+    """Build one module's facts for the given closings.  `assigned` holds
+    their (closing, ticket) pairs when already computed."""
     rate = cfg.vat_rate
     if module == "sales":
-        lines = sales.sale_lines(closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts)
+        lines = sales.sale_lines(
+            closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
+        )
         lines = lines.persist()
         header = (
             sales.preview_sales_header(closings_df, lines, rate)
@@ -76,18 +82,21 @@ def module_facts(module: str, src: Sources, closings_df: DataFrame, cfg: LoadCon
             [lines],
         )
     if module == "payments":
-        rows = tenders.payment_summary(closings_df, src.tickets, src.payments, src.paymentmodes, rate)
+        rows = tenders.payment_summary(
+            closings_df, src.tickets, src.payments, src.paymentmodes, rate, assigned
+        )
         return ModuleFacts({"tenders": rows}, [])
     if module == "rounding":
-        rows = tenders.rounding_summary(closings_df, src.tickets)
+        rows = tenders.rounding_summary(closings_df, src.tickets, assigned)
         if cfg.profile == "preview":
             rows = tenders.drop_zero_rounding(rows)
         return ModuleFacts({"tenders": rows}, [])
     if module == "deposits":
-        return ModuleFacts({"deposits": tenders.deposits(closings_df, src.tickets)}, [])
+        return ModuleFacts({"deposits": tenders.deposits(closings_df, src.tickets, assigned)}, [])
     if module == "guides":
         lines = guides.guide_lines(
-            closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses
+            closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses,
+            assigned,
         ).persist()
         return ModuleFacts(
             {"guide_headers": guides.guide_headers(lines), "guide_details": guides.guide_details(lines, rate)},
@@ -96,16 +105,20 @@ def module_facts(module: str, src: Sources, closings_df: DataFrame, cfg: LoadCon
     raise ValueError(f"unknown module {module!r}")
 
 
-def cascade_gates(src: Sources, closings_df: DataFrame, cfg: LoadConfig) -> dict[str, DataFrame]:
+def cascade_gates(
+    src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Closings each module may run for under the cascade rule: no sale line
     stops every module; no positive payment stops rounding, deposits and
     guides; no deposit stops guides."""
-    lines = sales.sale_lines(closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts)
+    lines = sales.sale_lines(
+        closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
+    )
     with_sales = lines.where(F.col("documenttype") == sales.SALE).select("id").distinct()
     paid = tenders.payment_summary(
-        closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate
+        closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate, assigned
     ).select("id").distinct()
-    deposited = tenders.deposits(closings_df, src.tickets).select("id").distinct()
+    deposited = tenders.deposits(closings_df, src.tickets, assigned).select("id").distinct()
     s = with_sales.checkpoint(eager=True)
     sp = s.join(paid, on="id", how="left_semi").checkpoint(eager=True)
     spd = sp.join(deposited, on="id", how="left_semi").checkpoint(eager=True)
@@ -160,7 +173,10 @@ def run_load(
     # Materialise the pending set: later appends to the ledger and the log
     # must not change it.
     pending = pending.checkpoint(eager=True)
-    gates = cascade_gates(src, pending, cfg) if cfg.cascade_skip else {}
+    # One interval join of all tickets to the pending closings, shared by
+    # every module instead of one join per module.
+    assigned = assign_to_closing(pending, src.tickets).checkpoint(eager=True)
+    gates = cascade_gates(src, pending, cfg, assigned) if cfg.cascade_skip else {}
 
     ran: list[DataFrame] = []
     for module in cfg.modules:
@@ -169,7 +185,8 @@ def run_load(
             scope = scope.join(gates[module], on="id", how="left_semi")
         done = warehouse.table("load_log").where(F.col("module") == module).select("id")
         todo = scope.join(done, on="id", how="left_anti").checkpoint(eager=True)
-        facts = module_facts(module, src, todo, cfg)
+        todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
+        facts = module_facts(module, src, todo, cfg, todo_pairs)
         for table, rows in facts.tables.items():
             new_rows = rows.join(_ids_in(warehouse, table, module), on="id", how="left_anti")
             warehouse.append(table, new_rows, run_id)
@@ -214,9 +231,10 @@ def upsert_closings(
     run_id = new_run_id()
     found = closing_ops.closings(src.totals, LoadConfig(vat_rate=cfg.vat_rate))
     targets = found.join(ids.select("id").distinct(), on="id", how="left_semi").checkpoint(eager=True)
+    assigned = assign_to_closing(targets, src.tickets).checkpoint(eager=True)
     tables_written: list[str] = []
     for module in MODULES:
-        facts = module_facts(module, src, targets, cfg)
+        facts = module_facts(module, src, targets, cfg, assigned)
         for table, rows in facts.tables.items():
             warehouse.append(table, rows, run_id)
             if table not in tables_written:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.config import LoadConfig
 from tillbook.operators import closings as closing_ops
+from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.load import module_facts
 from tillbook.sources.readers import Sources
 
@@ -34,10 +35,11 @@ REPORT_DATASETS: tuple[tuple[str, str], ...] = (
 def run_preview(src: Sources, cfg: LoadConfig | None = None) -> dict[str, DataFrame]:
     """The seven report datasets of a scope, as DataFrames (nothing written)."""
     cfg = replace(cfg or LoadConfig(), profile="preview")
-    found = closing_ops.closings(src.totals, cfg)
+    found = closing_ops.closings(src.totals, cfg).checkpoint(eager=True)
+    assigned = assign_to_closing(found, src.tickets).checkpoint(eager=True)
     tables: dict[str, DataFrame] = {}
     for module in cfg.modules:
-        facts = module_facts(module, src, found, cfg)
+        facts = module_facts(module, src, found, cfg, assigned)
         for table, rows in facts.tables.items():
             tables[table] = rows if table not in tables else tables[table].unionByName(rows)
     return {name: tables[table] for name, table in REPORT_DATASETS if table in tables}
