@@ -28,6 +28,7 @@ from tillbook.config import MODULES, ROUNDING_PAYMENT_ID, ROUNDING_PAYMENT_NAME,
 from tillbook.operators import closings as closing_ops
 from tillbook.operators import guides, sales, tenders
 from tillbook.operators.assignment import assign_to_closing
+from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import MODULE_TABLES
@@ -106,7 +107,7 @@ def module_facts(
 
 
 def cascade_gates(
-    src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame | None = None
+    src: Sources, closings_df: DataFrame, cfg: LoadConfig, staging: str, assigned: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Closings each module may run for under the cascade rule: no sale line
     stops every module; no positive payment stops rounding, deposits and
@@ -119,9 +120,9 @@ def cascade_gates(
         closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate, assigned
     ).select("id").distinct()
     deposited = tenders.deposits(closings_df, src.tickets, assigned).select("id").distinct()
-    s = with_sales.checkpoint(eager=True)
-    sp = s.join(paid, on="id", how="left_semi").checkpoint(eager=True)
-    spd = sp.join(deposited, on="id", how="left_semi").checkpoint(eager=True)
+    s = stage(with_sales, f"{staging}/gate_sales")
+    sp = stage(s.join(paid, on="id", how="left_semi"), f"{staging}/gate_payments")
+    spd = stage(sp.join(deposited, on="id", how="left_semi"), f"{staging}/gate_deposits")
     return {"sales": s, "payments": s, "rounding": sp, "deposits": sp, "guides": spd}
 
 
@@ -172,11 +173,12 @@ def run_load(
     pending = found.join(ledger_ids(src, warehouse), on="id", how="left_anti")
     # Materialise the pending set: later appends to the ledger and the log
     # must not change it.
-    pending = pending.checkpoint(eager=True)
+    staging = warehouse.staging_folder(run_id)
+    pending = stage(pending, f"{staging}/pending")
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
-    assigned = assign_to_closing(pending, src.tickets).checkpoint(eager=True)
-    gates = cascade_gates(src, pending, cfg, assigned) if cfg.cascade_skip else {}
+    assigned = stage(assign_to_closing(pending, src.tickets), f"{staging}/assigned")
+    gates = cascade_gates(src, pending, cfg, staging, assigned) if cfg.cascade_skip else {}
 
     ran: list[DataFrame] = []
     for module in cfg.modules:
@@ -184,7 +186,7 @@ def run_load(
         if module in gates:
             scope = scope.join(gates[module], on="id", how="left_semi")
         done = warehouse.table("load_log").where(F.col("module") == module).select("id")
-        todo = scope.join(done, on="id", how="left_anti").checkpoint(eager=True)
+        todo = stage(scope.join(done, on="id", how="left_anti"), f"{staging}/todo_{module}")
         todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
         facts = module_facts(module, src, todo, cfg, todo_pairs)
         for table, rows in facts.tables.items():
@@ -230,8 +232,9 @@ def upsert_closings(
     cfg = cfg or LoadConfig()
     run_id = new_run_id()
     found = closing_ops.closings(src.totals, LoadConfig(vat_rate=cfg.vat_rate))
-    targets = found.join(ids.select("id").distinct(), on="id", how="left_semi").checkpoint(eager=True)
-    assigned = assign_to_closing(targets, src.tickets).checkpoint(eager=True)
+    staging = warehouse.staging_folder(run_id)
+    targets = stage(found.join(ids.select("id").distinct(), on="id", how="left_semi"), f"{staging}/targets")
+    assigned = stage(assign_to_closing(targets, src.tickets), f"{staging}/assigned")
     tables_written: list[str] = []
     for module in MODULES:
         facts = module_facts(module, src, targets, cfg, assigned)

@@ -18,6 +18,8 @@ from tillbook.config import LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.load import module_facts
+from tillbook.plans.staging import stage
+from tillbook.plans.warehouse import new_run_id, shared_folder
 from tillbook.sources.readers import Sources
 
 # Report datasets in workbook order, and the fact table each comes from.
@@ -32,11 +34,14 @@ REPORT_DATASETS: tuple[tuple[str, str], ...] = (
 )
 
 
-def run_preview(src: Sources, cfg: LoadConfig | None = None) -> dict[str, DataFrame]:
-    """The seven report datasets of a scope, as DataFrames (nothing written)."""
+def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None = None) -> dict[str, DataFrame]:
+    """The seven report datasets of a scope, as DataFrames (nothing written
+    but the shared ticket assignment, staged under `staging`, by default a
+    new folder under spark.checkpoint.dir)."""
     cfg = replace(cfg or LoadConfig(), profile="preview")
-    found = closing_ops.closings(src.totals, cfg).checkpoint(eager=True)
-    assigned = assign_to_closing(found, src.tickets).checkpoint(eager=True)
+    staging = staging or os.path.join(shared_folder(src.spark), f"preview-staging-{new_run_id()}")
+    found = stage(closing_ops.closings(src.totals, cfg), os.path.join(staging, "closings"))
+    assigned = stage(assign_to_closing(found, src.tickets), os.path.join(staging, "assigned"))
     tables: dict[str, DataFrame] = {}
     for module in cfg.modules:
         facts = module_facts(module, src, found, cfg, assigned)

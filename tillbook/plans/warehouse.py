@@ -63,6 +63,10 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def staging_folder(self, run_id: str) -> str:
+        """Folder for one run's intermediate results."""
+        return os.path.join(self.root, "_staging", run_id)
+
     def _exists(self, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.path(table))
