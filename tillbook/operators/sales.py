@@ -42,12 +42,16 @@ def discount_totals(discounts: DataFrame) -> DataFrame:
     """Discounts summed per ticket item (exact repeated rows count once).
 
     Within one ticket item, rows differ only in their amount, so the distinct
-    rows are the distinct amounts: summing distinct amounts deduplicates and
-    aggregates with a single shuffle on the ticket item.
+    rows are the distinct amounts.  Hash-partitioning on the ticket item first
+    lets both the deduplication and the sum run without a further shuffle.
     """
-    grouped = discounts.where(F.col("discountamount").isNotNull()).groupBy(*TICKET_KEY, "item").agg(
-        money(F.sum_distinct("discountamount")).alias("discountamount"),
-        F.count_distinct("discountamount").alias("rows"),
+    key = [*TICKET_KEY, "item"]
+    distinct_rows = discounts.select(*key, "discountamount").repartition(*key).dropDuplicates(
+        [*key, "discountamount"]
+    )
+    grouped = distinct_rows.groupBy(*key).agg(
+        money(F.sum("discountamount")).alias("discountamount"),
+        F.count(F.lit(1)).alias("rows"),
     )
     code = line_code("opendate", "ticketnumber", "localid", "pos", "item")
     return grouped.select(*TICKET_KEY, "item", code.alias("line_code"), "discountamount", "rows")

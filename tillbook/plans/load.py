@@ -18,6 +18,7 @@ The number of Spark jobs does not depend on the number of closings.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -134,6 +135,29 @@ def _ids_in(warehouse: Warehouse, table: str, module: str) -> DataFrame:
     return rows.select("id").distinct()
 
 
+# Tables keyed by ticket, whose rows lie on the day of their ticket.
+TICKET_TABLES: tuple[str, ...] = ("tickets", "ticketitems", "discounts", "payments", "sheets", "dispatchguide")
+
+
+def within_closing_days(src: Sources, closings_df: DataFrame) -> Sources:
+    """The sources with every ticket table limited to the calendar days the
+    given closings span.  The bounds are literals, so they reach the Parquet
+    scan (row-group statistics, day partitions) and an incremental load reads
+    only the days it loads instead of the whole ticket history."""
+    bounds = closings_df.agg(
+        F.min(F.to_date("opened")).alias("lo"), F.max(F.to_date("closed")).alias("hi")
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return src
+    lo = dt.datetime.combine(bounds["lo"], dt.time())
+    hi = dt.datetime.combine(bounds["hi"] + dt.timedelta(days=1), dt.time())
+    limited = {
+        name: src.table(name).where((F.col("opendate") >= F.lit(lo)) & (F.col("opendate") < F.lit(hi)))
+        for name in TICKET_TABLES
+    }
+    return src.with_tables(**limited)
+
+
 def ledger_ids(src: Sources, warehouse: Warehouse) -> DataFrame:
     """Closing ids already loaded: the source ledger and the warehouse's own."""
     source = src.loaded_closings.select("id")
@@ -175,6 +199,7 @@ def run_load(
     # must not change it.
     staging = warehouse.staging_folder(run_id)
     pending = stage(pending, f"{staging}/pending")
+    src = within_closing_days(src, pending)
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
     assigned = stage(assign_to_closing(pending, src.tickets), f"{staging}/assigned")
@@ -234,6 +259,7 @@ def upsert_closings(
     found = closing_ops.closings(src.totals, LoadConfig(vat_rate=cfg.vat_rate))
     staging = warehouse.staging_folder(run_id)
     targets = stage(found.join(ids.select("id").distinct(), on="id", how="left_semi"), f"{staging}/targets")
+    src = within_closing_days(src, targets)
     assigned = stage(assign_to_closing(targets, src.tickets), f"{staging}/assigned")
     tables_written: list[str] = []
     for module in MODULES:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tillbook.config import LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators.assignment import assign_to_closing
-from tillbook.plans.load import module_facts
+from tillbook.plans.load import module_facts, within_closing_days
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import new_run_id, shared_folder
 from tillbook.sources.readers import Sources
@@ -41,6 +41,7 @@ def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None
     cfg = replace(cfg or LoadConfig(), profile="preview")
     staging = staging or os.path.join(shared_folder(src.spark), f"preview-staging-{new_run_id()}")
     found = stage(closing_ops.closings(src.totals, cfg), os.path.join(staging, "closings"))
+    src = within_closing_days(src, found)
     assigned = stage(assign_to_closing(found, src.tickets), os.path.join(staging, "assigned"))
     tables: dict[str, DataFrame] = {}
     for module in cfg.modules:
