@@ -7,8 +7,10 @@ import pytest
 
 from tests.conftest import data_dir, duckdb_rows, spark_rows
 from tillbook import jobs
-from tillbook.operators import analytics, assignment, guides, quality, sales, tenders
+from tillbook.operators import analytics, assignment, guides, quality, sales, sketches, tenders
 from tillbook.operators import closings as closing_ops
+from tillbook.plans import load, preview
+from tillbook.streaming import feeds
 
 CASES = {
     "closings": (jobs.closings, closing_ops.CLOSINGS_SQL),
@@ -45,6 +47,42 @@ CASES = {
     "description_changes": (jobs.description_changes, quality.DESCRIPTION_CHANGES_SQL),
     "unknown_measure_lines": (jobs.unknown_measure_lines, quality.UNKNOWN_MEASURE_LINES_SQL),
     "unknown_payment_modes": (jobs.unknown_payment_modes, quality.UNKNOWN_PAYMENT_MODES_SQL),
+    "basket_size_stats": (jobs.basket_size_stats, analytics.BASKET_SIZE_STATS_SQL),
+    "cascade_skip_load": (jobs.cascade_skip_load, load.CASCADE_SKIP_LOAD_SQL),
+    "cash_deposit_gap": (jobs.cash_deposit_gap, analytics.CASH_DEPOSIT_GAP_SQL),
+    "closing_duration_stats": (jobs.closing_duration_stats, analytics.CLOSING_DURATION_STATS_SQL),
+    "closing_fact_upsert": (jobs.closing_fact_upsert, load.CLOSING_FACT_UPSERT_SQL),
+    "closing_incremental_load": (jobs.closing_incremental_load, load.CLOSING_INCREMENTAL_LOAD_SQL),
+    "closing_preview_report": (jobs.closing_preview_report, preview.CLOSING_PREVIEW_REPORT_SQL),
+    "closing_reconciliation": (jobs.closing_reconciliation, analytics.CLOSING_RECONCILIATION_SQL),
+    "deposits_module_load": (jobs.deposits_module_load, load.DEPOSITS_MODULE_LOAD_SQL),
+    "discount_share_by_item": (jobs.discount_share_by_item, analytics.DISCOUNT_SHARE_BY_ITEM_SQL),
+    "duplicate_source_rows": (jobs.duplicate_source_rows, quality.DUPLICATE_SOURCE_ROWS_SQL),
+    "guide_tickets_lost_on_boundary": (jobs.guide_tickets_lost_on_boundary, assignment.GUIDE_TICKETS_LOST_ON_BOUNDARY_SQL),
+    "guide_transfer_matrix": (jobs.guide_transfer_matrix, guides.GUIDE_TRANSFER_MATRIX_SQL),
+    "guides_module_load": (jobs.guides_module_load, load.GUIDES_MODULE_LOAD_SQL),
+    "heavy_hitter_items": (jobs.heavy_hitter_items, sketches.HEAVY_HITTER_ITEMS_SQL),
+    "hourly_sales_profile": (jobs.hourly_sales_profile, analytics.HOURLY_SALES_PROFILE_SQL),
+    "item_sales_by_day": (jobs.item_sales_by_day, analytics.ITEM_SALES_BY_DAY_SQL),
+    "late_tickets_after_load": (jobs.late_tickets_after_load, analytics.LATE_TICKETS_AFTER_LOAD_SQL),
+    "load_retry_after_failure": (jobs.load_retry_after_failure, load.LOAD_RETRY_AFTER_FAILURE_SQL),
+    "multi_price_discounts": (jobs.multi_price_discounts, analytics.MULTI_PRICE_DISCOUNTS_SQL),
+    "payment_mix_by_store_month": (jobs.payment_mix_by_store_month, analytics.PAYMENT_MIX_BY_STORE_MONTH_SQL),
+    "payments_module_load": (jobs.payments_module_load, load.PAYMENTS_MODULE_LOAD_SQL),
+    "register_days_without_closing": (jobs.register_days_without_closing, analytics.REGISTER_DAYS_WITHOUT_CLOSING_SQL),
+    "rounding_by_store_month": (jobs.rounding_by_store_month, analytics.ROUNDING_BY_STORE_MONTH_SQL),
+    "rounding_module_load": (jobs.rounding_module_load, load.ROUNDING_MODULE_LOAD_SQL),
+    "sales_module_load": (jobs.sales_module_load, load.SALES_MODULE_LOAD_SQL),
+    "source_ingest_validation": (jobs.source_ingest_validation, quality.SOURCE_INGEST_VALIDATION_SQL),
+    "store_item_outflow": (jobs.store_item_outflow, analytics.STORE_ITEM_OUTFLOW_SQL),
+    "stream_closing_load": (jobs.stream_closing_load, feeds.STREAM_CLOSING_LOAD_SQL),
+    "stream_hourly_store_sales": (jobs.stream_hourly_store_sales, feeds.STREAM_HOURLY_STORE_SALES_SQL),
+    "stream_late_ticket_alerts": (jobs.stream_late_ticket_alerts, feeds.STREAM_LATE_TICKET_ALERTS_SQL),
+    "stream_register_status": (jobs.stream_register_status, feeds.STREAM_REGISTER_STATUS_SQL),
+    "stream_ticket_dedup": (jobs.stream_ticket_dedup, feeds.STREAM_TICKET_DEDUP_SQL),
+    "tender_visible_key_collisions": (jobs.tender_visible_key_collisions, analytics.TENDER_VISIBLE_KEY_COLLISIONS_SQL),
+    "ticket_number_gaps": (jobs.ticket_number_gaps, assignment.TICKET_NUMBER_GAPS_SQL),
+    "top_items_by_store": (jobs.top_items_by_store, analytics.TOP_ITEMS_BY_STORE_SQL),
 }
 
 

@@ -385,3 +385,130 @@ SELECT item, unitamount, min(opendate) AS first_seen, max(opendate) AS last_seen
        count(DISTINCT localid) AS stores
 FROM ticketitems WHERE item IS NOT NULL GROUP BY item, unitamount
 """
+
+
+def _more_sql_parts():
+    from tillbook.operators.assignment import _assignment_sql
+    from tillbook.operators.closings import CLOSINGS_SQL
+    from tillbook.operators.guides import GUIDE_DETAILS_SQL
+    from tillbook.operators.sales import SALES_DETAIL_SQL
+    from tillbook.operators.tenders import DEPOSITS_SQL, PAYMENT_SUMMARY_SQL, ROUNDING_SUMMARY_SQL
+
+    return (CLOSINGS_SQL, SALES_DETAIL_SQL, GUIDE_DETAILS_SQL, PAYMENT_SUMMARY_SQL, ROUNDING_SUMMARY_SQL,
+            DEPOSITS_SQL, _assignment_sql(CLOSINGS_SQL))
+
+
+_CLOSINGS, _DETAIL, _GUIDE_DETAILS, _PAYMENTS, _ROUNDING, _DEPOSITS, _PAIRS = _more_sql_parts()
+
+ITEM_SALES_BY_DAY_SQL = f"""
+SELECT item, CAST(opendate AS DATE) AS day, SUM(umquantity) AS umquantity, SUM(amount) AS amount,
+       SUM(discountamount) AS discountamount, count(DISTINCT (localid, pos, opendate, ticketnumber)) AS tickets
+FROM ({_SALE_LINES}) WHERE documenttype = 'sale' AND item IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_SALES_PROFILE_SQL = f"""
+SELECT localid, hour(opendate) AS hour, count(DISTINCT (opendate, localid, pos, ticketnumber)) AS tickets,
+       SUM(amount) AS amount, SUM(discountamount) AS discountamount
+FROM ({_SALE_LINES}) WHERE documenttype = 'sale' GROUP BY 1, 2
+"""
+
+BASKET_SIZE_STATS_SQL = """
+WITH t AS (SELECT DISTINCT opendate, localid, pos, ticketnumber FROM tickets
+           WHERE documenttype = 'sale' AND localid BETWEEN 100 AND 999),
+l AS (SELECT opendate, localid, pos, ticketnumber, count(*) AS n, SUM(signednationalamount) AS a
+      FROM ticketitems GROUP BY ALL)
+SELECT t.localid, CAST(t.opendate AS DATE) AS day, count(*) AS tickets, COALESCE(SUM(l.n), 0) AS lines,
+       COALESCE(SUM(l.n), 0) / count(*) AS avg_lines, AVG(CAST(COALESCE(l.a, 0) AS DOUBLE)) AS avg_amount
+FROM t LEFT JOIN l USING (opendate, localid, pos, ticketnumber) GROUP BY 1, 2
+"""
+
+DISCOUNT_SHARE_BY_ITEM_SQL = f"""
+SELECT item, SUM(grossamount) AS grossamount, SUM(discountamount) AS discountamount,
+       CASE WHEN SUM(grossamount) + SUM(discountamount) <> 0
+            THEN CAST(SUM(discountamount) AS DOUBLE) / CAST(SUM(grossamount) + SUM(discountamount) AS DOUBLE) END
+         AS share
+FROM ({_DETAIL}) GROUP BY item
+"""
+
+TOP_ITEMS_BY_STORE_SQL = f"""
+WITH s AS (SELECT localid, item, SUM(grossamount) AS g, SUM(umquantity) AS q FROM ({_DETAIL}) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY localid ORDER BY g DESC, item ASC) AS rk FROM s)
+SELECT localid, rk AS rank, item, g AS grossamount, q AS umquantity FROM r WHERE rk <= 10
+"""
+
+MULTI_PRICE_DISCOUNTS_SQL = f"""
+SELECT id, opendate, localid, pos, ticketnumber, item, count(DISTINCT unitamount) AS prices,
+       max(discountamount) AS discountamount,
+       max(discountamount) * (count(DISTINCT unitamount) - 1) AS extra_discount
+FROM ({_SALE_LINES}) WHERE discountamount > 0 AND item IS NOT NULL
+GROUP BY id, opendate, localid, pos, ticketnumber, item HAVING count(DISTINCT unitamount) >= 2
+"""
+
+CLOSING_RECONCILIATION_SQL = f"""
+WITH h AS ({_HEADER}), p AS ({_PAYMENTS}), r AS ({_ROUNDING}),
+ids AS (SELECT id FROM h UNION SELECT id FROM p UNION SELECT id FROM r),
+pt AS (SELECT id, SUM(grossamount) AS t FROM p WHERE invoicetype IN ('TEL', 'ICAE') GROUP BY id),
+rt AS (SELECT id, SUM(grossamount) AS r FROM r GROUP BY id)
+SELECT ids.id, COALESCE(h.grossamounttotal, 0) AS sales_gross, COALESCE(pt.t, 0) AS tender_gross,
+       COALESCE(rt.r, 0) AS rounding,
+       COALESCE(pt.t, 0) - COALESCE(h.grossamounttotal, 0) - COALESCE(rt.r, 0) AS difference
+FROM ids LEFT JOIN h ON h.id = ids.id LEFT JOIN pt ON pt.id = ids.id LEFT JOIN rt ON rt.id = ids.id
+"""
+
+CASH_DEPOSIT_GAP_SQL = f"""
+WITH p AS ({_PAYMENTS}), d AS ({_DEPOSITS}),
+ids AS (SELECT id FROM p WHERE paymentid = 1 UNION SELECT id FROM d),
+c AS (SELECT id, SUM(grossamount) AS c FROM p WHERE paymentid = 1 GROUP BY id),
+dd AS (SELECT id, SUM(amount) AS d FROM d GROUP BY id)
+SELECT ids.id, COALESCE(c.c, 0) AS cash, COALESCE(dd.d, 0) AS deposited, COALESCE(c.c, 0) - COALESCE(dd.d, 0) AS gap
+FROM ids LEFT JOIN c ON c.id = ids.id LEFT JOIN dd ON dd.id = ids.id
+"""
+
+PAYMENT_MIX_BY_STORE_MONTH_SQL = f"""
+WITH g AS (SELECT localid, CAST(date_trunc('month', closed) AS DATE) AS month, paymentid, name,
+                  SUM(grossamount) AS grossamount
+           FROM ({_PAYMENTS}) GROUP BY ALL)
+SELECT *, CAST(grossamount AS DOUBLE) / CAST(SUM(grossamount) OVER (PARTITION BY localid, month) AS DOUBLE) AS share
+FROM g
+"""
+
+ROUNDING_BY_STORE_MONTH_SQL = f"""
+SELECT localid, CAST(date_trunc('month', closed) AS DATE) AS month, invoicetype,
+       SUM(grossamount) AS grossamount, count(DISTINCT id) AS closings
+FROM ({_ROUNDING}) GROUP BY ALL
+"""
+
+TENDER_VISIBLE_KEY_COLLISIONS_SQL = f"""
+SELECT id, paymentid, cardtype, invoicetype, count(*) AS rows, SUM(grossamount) AS grossamount
+FROM ({_PAYMENTS}) GROUP BY ALL HAVING count(*) >= 2
+"""
+
+STORE_ITEM_OUTFLOW_SQL = f"""
+WITH s AS (SELECT localid, item, SUM(umquantity) AS sold FROM ({_DETAIL}) GROUP BY 1, 2),
+g AS (SELECT localid, item, SUM(quantity) AS d FROM ({_GUIDE_DETAILS}) GROUP BY 1, 2)
+SELECT COALESCE(s.localid, g.localid) AS localid, COALESCE(s.item, g.item) AS item,
+       COALESCE(s.sold, 0) AS sold, COALESCE(g.d, 0) AS dispatched, COALESCE(s.sold, 0) + COALESCE(g.d, 0) AS total
+FROM s FULL OUTER JOIN g ON s.localid = g.localid AND s.item = g.item
+"""
+
+LATE_TICKETS_AFTER_LOAD_SQL = f"""
+WITH a AS ({_PAIRS}), l AS (SELECT id, min(loadedat) AS loadedat FROM loaded_closings GROUP BY id)
+SELECT a.id, a.opendate, a.localid, a.pos, a.ticketnumber, a.documenttype, a.received, l.loadedat
+FROM a JOIN l ON l.id = a.id WHERE a.received > l.loadedat
+"""
+
+CLOSING_DURATION_STATS_SQL = f"""
+WITH c AS ({_CLOSINGS}), n AS (SELECT id, count(*) AS k FROM ({_ASSIGNMENT}) GROUP BY id)
+SELECT c.localid, c.pos, count(*) AS closings, COALESCE(SUM(n.k), 0) AS tickets,
+       CAST(COALESCE(SUM(n.k), 0) AS DOUBLE) / count(*) AS avg_tickets,
+       AVG(date_diff('second', c.opened, c.closed) / 60.0) AS avg_minutes
+FROM c LEFT JOIN n ON n.id = c.id GROUP BY 1, 2
+"""
+
+REGISTER_DAYS_WITHOUT_CLOSING_SQL = f"""
+WITH t AS (SELECT DISTINCT opendate, localid, pos, ticketnumber FROM tickets WHERE localid BETWEEN 100 AND 999),
+d AS (SELECT localid, pos, CAST(opendate AS DATE) AS day, count(*) AS tickets FROM t GROUP BY 1, 2, 3),
+c AS (SELECT DISTINCT localid, pos, CAST(closed AS DATE) AS day FROM ({_CLOSINGS}))
+SELECT * FROM d
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.localid = d.localid AND c.pos = d.pos AND c.day = d.day)
+"""

@@ -200,3 +200,24 @@ WHERE t.localid BETWEEN 100 AND 999 AND regexp_full_match(t.ticketnumber, '[0-9]
                   WHERE a.opendate = t.opendate AND a.localid = t.localid AND a.pos = t.pos
                     AND a.ticketnumber = t.ticketnumber)
 """
+
+TICKET_NUMBER_GAPS_SQL = f"""
+WITH c AS ({_closings_sql()}), a AS ({TICKET_CLOSING_ASSIGNMENT_SQL}),
+p AS (SELECT a.id, count(DISTINCT CAST(a.ticketnumber AS BIGINT)) AS present
+      FROM a JOIN c ON c.id = a.id
+      WHERE CAST(a.ticketnumber AS BIGINT) > c.ticketnumber_opened GROUP BY a.id),
+g AS (SELECT c.id, greatest(c.ticketnumber_closed - c.ticketnumber_opened, 0) AS expected,
+             COALESCE(p.present, 0) AS present
+      FROM c LEFT JOIN p ON p.id = c.id)
+SELECT id, expected, present, expected - present AS missing FROM g WHERE expected - present > 0
+"""
+
+GUIDE_TICKETS_LOST_ON_BOUNDARY_SQL = f"""
+WITH inc AS (SELECT DISTINCT opendate, localid, pos, ticketnumber
+             FROM ({_assignment_sql(_closings_sql(), "documenttype = 'sale' AND invoicetype = 'DGE'")})),
+exc AS (SELECT DISTINCT opendate, localid, pos, ticketnumber
+        FROM ({_assignment_sql(_closings_sql(), "documenttype = 'sale' AND invoicetype = 'DGE'", False)}))
+SELECT * FROM inc
+WHERE NOT EXISTS (SELECT 1 FROM exc WHERE exc.opendate = inc.opendate AND exc.localid = inc.localid
+                    AND exc.pos = inc.pos AND exc.ticketnumber = inc.ticketnumber)
+"""

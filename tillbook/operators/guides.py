@@ -237,3 +237,9 @@ WHERE d.patent IN (2, 6)
                   WHERE rtrim(upper(x.address), ' ') = rtrim(upper(d.deliveryaddress), ' '))
 GROUP BY 1
 """
+
+GUIDE_TRANSFER_MATRIX_SQL = f"""
+SELECT localid, localiddestino, count(DISTINCT documentnumber) AS guides, SUM(quantity) AS quantity,
+       COALESCE(SUM(amount), 0) AS amount
+FROM ({GUIDE_LINES_SQL}) WHERE patent IN (2, 6) GROUP BY 1, 2
+"""

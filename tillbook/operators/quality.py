@@ -191,3 +191,75 @@ FROM (SELECT DISTINCT * FROM payments) p
 WHERE p.paymentmode IS NULL OR p.paymentmode NOT IN (SELECT id FROM paymentmodes)
 GROUP BY p.paymentmode
 """
+
+DUPLICATE_SOURCE_ROWS_SQL = """
+SELECT 'totals' AS table_name, (SELECT count(*) FROM totals) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM totals)) AS distinct_rows, (SELECT count(*) FROM totals) - (SELECT count(*) FROM (SELECT DISTINCT * FROM totals)) AS repeated
+UNION ALL
+SELECT 'tickets' AS table_name, (SELECT count(*) FROM tickets) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets)) AS distinct_rows, (SELECT count(*) FROM tickets) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets)) AS repeated
+UNION ALL
+SELECT 'ticketitems' AS table_name, (SELECT count(*) FROM ticketitems) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM ticketitems)) AS distinct_rows, (SELECT count(*) FROM ticketitems) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ticketitems)) AS repeated
+UNION ALL
+SELECT 'measure_units' AS table_name, (SELECT count(*) FROM measure_units) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM measure_units)) AS distinct_rows, (SELECT count(*) FROM measure_units) - (SELECT count(*) FROM (SELECT DISTINCT * FROM measure_units)) AS repeated
+UNION ALL
+SELECT 'discounts' AS table_name, (SELECT count(*) FROM discounts) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM discounts)) AS distinct_rows, (SELECT count(*) FROM discounts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM discounts)) AS repeated
+UNION ALL
+SELECT 'payments' AS table_name, (SELECT count(*) FROM payments) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM payments)) AS distinct_rows, (SELECT count(*) FROM payments) - (SELECT count(*) FROM (SELECT DISTINCT * FROM payments)) AS repeated
+UNION ALL
+SELECT 'paymentmodes' AS table_name, (SELECT count(*) FROM paymentmodes) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM paymentmodes)) AS distinct_rows, (SELECT count(*) FROM paymentmodes) - (SELECT count(*) FROM (SELECT DISTINCT * FROM paymentmodes)) AS repeated
+UNION ALL
+SELECT 'sheets' AS table_name, (SELECT count(*) FROM sheets) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM sheets)) AS distinct_rows, (SELECT count(*) FROM sheets) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sheets)) AS repeated
+UNION ALL
+SELECT 'dispatchguide' AS table_name, (SELECT count(*) FROM dispatchguide) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM dispatchguide)) AS distinct_rows, (SELECT count(*) FROM dispatchguide) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dispatchguide)) AS repeated
+UNION ALL
+SELECT 'delivery_addresses' AS table_name, (SELECT count(*) FROM delivery_addresses) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_addresses)) AS distinct_rows, (SELECT count(*) FROM delivery_addresses) - (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_addresses)) AS repeated
+UNION ALL
+SELECT 'loaded_closings' AS table_name, (SELECT count(*) FROM loaded_closings) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM loaded_closings)) AS distinct_rows, (SELECT count(*) FROM loaded_closings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loaded_closings)) AS repeated
+"""
+
+SOURCE_INGEST_VALIDATION_SQL = """
+SELECT * FROM (
+SELECT 'totals' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM totals) - (SELECT count(*) FROM (SELECT DISTINCT * FROM totals)) AS rows
+UNION ALL
+SELECT 'tickets' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM tickets) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets)) AS rows
+UNION ALL
+SELECT 'ticketitems' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM ticketitems) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ticketitems)) AS rows
+UNION ALL
+SELECT 'measure_units' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM measure_units) - (SELECT count(*) FROM (SELECT DISTINCT * FROM measure_units)) AS rows
+UNION ALL
+SELECT 'discounts' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM discounts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM discounts)) AS rows
+UNION ALL
+SELECT 'payments' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM payments) - (SELECT count(*) FROM (SELECT DISTINCT * FROM payments)) AS rows
+UNION ALL
+SELECT 'paymentmodes' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM paymentmodes) - (SELECT count(*) FROM (SELECT DISTINCT * FROM paymentmodes)) AS rows
+UNION ALL
+SELECT 'sheets' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM sheets) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sheets)) AS rows
+UNION ALL
+SELECT 'dispatchguide' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM dispatchguide) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dispatchguide)) AS rows
+UNION ALL
+SELECT 'delivery_addresses' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM delivery_addresses) - (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_addresses)) AS rows
+UNION ALL
+SELECT 'loaded_closings' AS table_name, 'repeated_row' AS reason, (SELECT count(*) FROM loaded_closings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loaded_closings)) AS rows
+UNION ALL
+SELECT 'tickets', 'nonnumeric_ticket', count(*) FROM tickets WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'ticketitems', 'nonnumeric_ticket', count(*) FROM ticketitems WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'discounts', 'nonnumeric_ticket', count(*) FROM discounts WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'payments', 'nonnumeric_ticket', count(*) FROM payments WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'sheets', 'nonnumeric_ticket', count(*) FROM sheets WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'dispatchguide', 'nonnumeric_ticket', count(*) FROM dispatchguide WHERE ticketnumber IS NULL OR NOT regexp_full_match(ticketnumber, '[0-9]+')
+UNION ALL
+SELECT 'ticketitems', 'unknown_measure', count(*) FROM ticketitems
+WHERE measure IS NULL OR measure NOT IN (SELECT id FROM measure_units)
+UNION ALL
+SELECT 'payments', 'unknown_paymentmode', count(*) FROM payments
+WHERE paymentmode IS NULL OR paymentmode NOT IN (SELECT id FROM paymentmodes)
+UNION ALL
+SELECT 'tickets', 'out_of_scope_store', count(*) FROM tickets WHERE NOT (localid BETWEEN 100 AND 999)
+UNION ALL
+SELECT 'totals', 'null_sequence', count(*) FROM totals WHERE subclass = 'postotal' AND ticketsequencenumber IS NULL
+) WHERE rows > 0
+"""

@@ -64,3 +64,12 @@ def heavy_hitter_items(items: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(share >= F.lit(min_share))
         .select("localid", "item", share.alias("share"))
     )
+
+
+# Reference SQL (DuckDB dialect): the exact shares, which this job reports.
+HEAVY_HITTER_ITEMS_SQL = """
+WITH c AS (SELECT localid, item, count(*) AS n FROM ticketitems WHERE item IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT localid, SUM(n) AS total FROM c GROUP BY 1)
+SELECT c.localid, c.item, CAST(c.n AS DOUBLE) / t.total AS share
+FROM c JOIN t ON t.localid = c.localid WHERE CAST(c.n AS DOUBLE) / t.total >= 0.01
+"""

@@ -287,3 +287,65 @@ def upsert_closings(
 
 def tables_of(module: str) -> tuple[str, ...]:
     return MODULE_TABLES[module]
+
+
+# Reference SQL (DuckDB dialect) for loads into a fresh warehouse whose ledger
+# starts as loaded_closings: what each load appends.
+def _load_sql_parts():
+    from tillbook.operators.closings import CLOSINGS_SQL, PENDING_CLOSINGS_SQL
+    from tillbook.operators.guides import GUIDE_DETAILS_SQL, GUIDE_HEADERS_SQL
+    from tillbook.operators.sales import PRODUCT_PRICES_SQL, SALE_LINES_SQL, SALES_DETAIL_SQL, SALES_HEADER_SQL
+    from tillbook.operators.tenders import DEPOSITS_SQL, PAYMENT_SUMMARY_SQL, ROUNDING_SUMMARY_SQL
+
+    return {
+        "closings": CLOSINGS_SQL, "pending": PENDING_CLOSINGS_SQL, "sale_lines": SALE_LINES_SQL,
+        "sales_header": SALES_HEADER_SQL, "sales_detail": SALES_DETAIL_SQL, "product_prices": PRODUCT_PRICES_SQL,
+        "payments": PAYMENT_SUMMARY_SQL, "rounding": ROUNDING_SUMMARY_SQL, "deposits": DEPOSITS_SQL,
+        "guide_headers": GUIDE_HEADERS_SQL, "guide_details": GUIDE_DETAILS_SQL,
+    }
+
+
+_SQL = _load_sql_parts()
+
+
+def _pending_rows(fact_sql: str) -> str:
+    return f"SELECT * FROM ({fact_sql}) f WHERE f.id IN (SELECT id FROM ({_SQL['pending']}))"
+
+
+CLOSING_INCREMENTAL_LOAD_SQL = _SQL["pending"]
+SALES_MODULE_LOAD_SQL = _pending_rows(_SQL["sales_header"])
+PAYMENTS_MODULE_LOAD_SQL = _pending_rows(_SQL["payments"])
+ROUNDING_MODULE_LOAD_SQL = _pending_rows(_SQL["rounding"])
+DEPOSITS_MODULE_LOAD_SQL = _pending_rows(_SQL["deposits"])
+GUIDES_MODULE_LOAD_SQL = _pending_rows(_SQL["guide_headers"])
+
+LOAD_RETRY_AFTER_FAILURE_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, '{m}' AS module, closed FROM ({_SQL['pending']})" for m in MODULES
+)
+
+CASCADE_SKIP_LOAD_SQL = f"""
+WITH s AS (SELECT DISTINCT id FROM ({_SQL['sale_lines']})
+           WHERE documenttype = 'sale' AND id IN (SELECT id FROM ({_SQL['pending']}))),
+pay AS (SELECT DISTINCT id FROM ({_SQL['payments']})),
+dep AS (SELECT DISTINCT id FROM ({_SQL['deposits']}))
+SELECT id, 'sales' AS module FROM s
+UNION ALL SELECT id, 'payments' FROM s
+UNION ALL SELECT id, 'rounding' FROM s WHERE id IN (SELECT id FROM pay)
+UNION ALL SELECT id, 'deposits' FROM s WHERE id IN (SELECT id FROM pay)
+UNION ALL SELECT id, 'guides' FROM s WHERE id IN (SELECT id FROM pay) AND id IN (SELECT id FROM dep)
+"""
+
+_FACT_SQL = {
+    "sales_header": _SQL["sales_header"], "sales_detail": _SQL["sales_detail"],
+    "product_prices": _SQL["product_prices"],
+    "tenders": f"SELECT * FROM ({_SQL['payments']}) UNION ALL SELECT * FROM ({_SQL['rounding']})",
+    "deposits": _SQL["deposits"], "guide_headers": _SQL["guide_headers"], "guide_details": _SQL["guide_details"],
+}
+
+CLOSING_FACT_UPSERT_SQL = f"""
+WITH ids AS (SELECT DISTINCT id FROM loaded_closings WHERE id IN (SELECT id FROM ({_SQL['closings']})))
+""" + "\nUNION ALL\n".join(
+    f"SELECT ids.id, '{t}' AS table_name, count(f.id) AS rows "
+    f"FROM ids LEFT JOIN ({sql}) f ON f.id = ids.id GROUP BY ids.id"
+    for t, sql in _FACT_SQL.items()
+)

@@ -67,3 +67,36 @@ def export_report(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet
             writer.parquet(path)
         written.append(name)
     return written
+
+
+# Reference SQL (DuckDB dialect) for the report's header dataset: one row per
+# closing, zero-filled without sales.
+def _preview_sql_parts():
+    from tillbook.operators.closings import CLOSINGS_SQL
+    from tillbook.operators.sales import CLOSING_KEY_SQL, SALE_LINES_SQL
+
+    return CLOSINGS_SQL, SALE_LINES_SQL, CLOSING_KEY_SQL
+
+
+_CLOSINGS, _SALE_LINES, _CK = _preview_sql_parts()
+
+CLOSING_PREVIEW_REPORT_SQL = f"""
+WITH sl AS ({_SALE_LINES}), c AS ({_CLOSINGS}),
+h AS (SELECT id,
+        SUM(discountamount) FILTER (WHERE documenttype = 'sale') AS ds,
+        SUM(discountamount) FILTER (WHERE documenttype = 'sale-cancel') AS dc,
+        SUM(amount - discountamount) FILTER (WHERE documenttype = 'sale' AND invoicetype = 'TEL') AS gb,
+        SUM(amount - discountamount) FILTER (WHERE documenttype = 'sale' AND invoicetype = 'ICAE') AS gf
+      FROM sl GROUP BY id),
+v AS (SELECT c.id, COALESCE(ds, 0) AS ds, COALESCE(dc, 0) AS dc, COALESCE(gb, 0) AS gb, COALESCE(gf, 0) AS gf
+      FROM c LEFT JOIN h ON h.id = c.id),
+w AS (SELECT *, gb + gf AS gt, CAST(ROUND(gb / 1.19, 3) AS DECIMAL(18,3)) AS nb,
+             CAST(ROUND(gf / 1.19, 3) AS DECIMAL(18,3)) AS nf,
+             CAST(ROUND((gb + gf) / 1.19, 3) AS DECIMAL(18,3)) AS nt FROM v)
+SELECT {_CK}, ds AS discountamountsale, dc AS discountamountsalecancel,
+       gb AS grossamountboleta, gb - nb AS taxamountboleta, nb AS netamountboleta,
+       gf AS grossamountfactura, gf - nf AS taxamountfactura, nf AS netamountfactura,
+       gt AS grossamounttotal, gt - nt AS taxamounttotal, nt AS netamounttotal,
+       '0' AS sendstate, '0' AS sendresponse
+FROM w JOIN c ON c.id = w.id
+"""

@@ -133,7 +133,8 @@ def late_ticket_alerts(
         pairs = assign_to_closing(closings_df, df.select(*TICKET_KEY, "received"))
         late = pairs.join(closings_df.select("id", "closed"), on="id")
         wait = F.timestamp_diff("SECOND", F.col("closed"), F.col("received"))
-        alerts = late.where(wait > seconds).select(
+        deadline = F.col("closed") + F.make_dt_interval(secs=F.lit(seconds))
+        alerts = late.where(F.col("received") > deadline).select(
             "id", *TICKET_KEY, "received", wait.cast("long").alias("delay_seconds")
         )
         table.land_new(alerts, ["id", *TICKET_KEY]).unpersist()
@@ -301,3 +302,47 @@ __all__ = [
     "read_stream", "run_until_caught_up", "LandingTable", "dedup_ticket_feed", "late_ticket_alerts",
     "hourly_store_sales", "register_status", "closing_load_stream", "latest_version",
 ]
+
+
+# Reference SQL (DuckDB dialect): what each stream holds once it has caught up
+# with complete input tables.
+def _stream_sql_parts():
+    from tillbook.operators.assignment import _assignment_sql
+    from tillbook.operators.closings import CLOSINGS_SQL, PENDING_CLOSINGS_SQL
+
+    return CLOSINGS_SQL, PENDING_CLOSINGS_SQL, _assignment_sql(CLOSINGS_SQL)
+
+
+_CLOSINGS_SQL, _PENDING_SQL, _PAIRS_SQL = _stream_sql_parts()
+
+STREAM_TICKET_DEDUP_SQL = "SELECT DISTINCT * FROM tickets"
+
+STREAM_LATE_TICKET_ALERTS_SQL = f"""
+WITH a AS ({_PAIRS_SQL}), c AS ({_CLOSINGS_SQL})
+SELECT a.id, a.opendate, a.localid, a.pos, a.ticketnumber, a.received,
+       CAST(floor(epoch(a.received) - epoch(c.closed)) AS BIGINT) AS delay_seconds
+FROM a JOIN c ON c.id = a.id WHERE a.received > c.closed + INTERVAL 1 HOUR
+"""
+
+STREAM_HOURLY_STORE_SALES_SQL = """
+WITH t AS (SELECT DISTINCT opendate, localid, pos, ticketnumber FROM tickets WHERE documenttype = 'sale'),
+l AS (SELECT opendate, localid, pos, ticketnumber, count(*) AS n, SUM(signednationalamount) AS a
+      FROM ticketitems GROUP BY ALL)
+SELECT t.localid, date_trunc('hour', t.opendate) AS window_start, count(*) AS tickets,
+       COALESCE(SUM(l.n), 0) AS lines, COALESCE(SUM(l.a), 0) AS amount
+FROM t LEFT JOIN l USING (opendate, localid, pos, ticketnumber) GROUP BY 1, 2
+"""
+
+STREAM_REGISTER_STATUS_SQL = """
+WITH z AS (SELECT * FROM totals WHERE subclass = 'postotal'),
+last AS (SELECT localid, pos, max(closed) AS last_closed FROM z GROUP BY 1, 2),
+lz AS (SELECT z.localid, z.pos, last.last_closed, max(z.znumber) AS last_znumber
+       FROM z JOIN last ON z.localid = last.localid AND z.pos = last.pos AND z.closed = last.last_closed
+       GROUP BY 1, 2, 3),
+t AS (SELECT DISTINCT opendate, localid, pos, ticketnumber FROM tickets)
+SELECT lz.*, (SELECT count(*) FROM t WHERE t.localid = lz.localid AND t.pos = lz.pos
+                AND t.opendate > lz.last_closed) AS tickets_since
+FROM lz
+"""
+
+STREAM_CLOSING_LOAD_SQL = _PENDING_SQL
