@@ -82,13 +82,15 @@ def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after):
     assert snapshot(warehouse) == snapshot(clean_warehouse)
 
 
-def test_modules_load_independently(spark, src, clean):
+def test_modules_load_one_after_another(spark, src, clean):
     clean_warehouse, _ = clean
     warehouse = fresh_warehouse(spark)
     run_load(src, warehouse, LoadConfig(modules=("sales",)))
     run_load(src, warehouse, LoadConfig(modules=("deposits",)))
-    assert spark_rows(warehouse.table("deposits")) == []  # ledger already holds these closings
-    assert spark_rows(warehouse.table("sales_header")) == spark_rows(clean_warehouse.table("sales_header"))
+    run_load(src, warehouse, LoadConfig(modules=("sales", "deposits")))
+    for table in ("sales_header", "sales_detail", "product_prices", "deposits", "closings"):
+        assert spark_rows(warehouse.table(table)) == spark_rows(clean_warehouse.table(table))
+    assert spark_rows(warehouse.table("tenders")) == []
 
 
 def test_cascade_rule(spark):

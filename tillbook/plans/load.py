@@ -1,8 +1,9 @@
 """Incremental closing load, its audit and its variants.
 
-A load finds the closings of its scope that are not yet in the ledger
-(`loaded_closings` plus the warehouse's own `closings` table), builds the
-selected modules' facts for all of them at once and appends them:
+A load finds the closings of its scope that still miss one of its modules
+(neither in the source ledger `loaded_closings` nor recorded for that module
+in the warehouse's `load_log`), builds the selected modules' facts for all of
+them at once and appends them:
 
 1. The pending set is checkpointed before any write, so the appends that
    follow cannot change it.
@@ -194,7 +195,16 @@ def run_load(
     hook = after_write or (lambda table, run: None)
 
     found = closing_ops.closings(src.totals, cfg)
-    pending = found.join(ledger_ids(src, warehouse), on="id", how="left_anti")
+    # A closing is pending for a module until load_log records it; closings
+    # of the source ledger were loaded whole by an earlier system.
+    logged = warehouse.table("load_log").where(F.col("module").isin(*cfg.modules))
+    complete = logged.groupBy("id").agg(F.count_distinct("module").alias("_modules")).where(
+        F.col("_modules") == len(cfg.modules)
+    )
+    pending = (
+        found.join(src.loaded_closings.select("id").where(F.col("id").isNotNull()), on="id", how="left_anti")
+        .join(complete.select("id"), on="id", how="left_anti")
+    )
     # Materialise the pending set: later appends to the ledger and the log
     # must not change it.
     staging = warehouse.staging_folder(run_id)
@@ -223,6 +233,7 @@ def run_load(
         hook("load_log", run_id)
         ran.append(todo.select("id", F.lit(module).alias("module")))
 
+    # Every pending closing has now gone through every selected module.
     ledger_new = pending.join(warehouse.table("closings").select("id"), on="id", how="left_anti")
     warehouse.append("closings", ledger_new, run_id)
     hook("closings", run_id)
