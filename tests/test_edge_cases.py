@@ -130,3 +130,25 @@ def test_date_range_keeps_history_for_predecessor(spark):
     cfg = LoadConfig(first_day=dt.date(2024, 3, 5), last_day=dt.date(2024, 3, 5))
     rows = closing_ops.closings(src.totals, cfg).collect()
     assert [(r["id"], r["ticketnumber_opened"]) for r in rows] == [(CLOSING, 10)]
+
+
+def test_two_closings_with_one_id_fail(spark):
+    rows = base_rows()
+    # Same register, same closing second, different opening: one id twice.
+    rows["totals"].append((101, 1, at(9), at(20, 15, 9), 21, 101, "postotal"))
+    with pytest.raises(Exception, match="two closings share one id"):
+        jobs.closings(spark, extract(spark, rows)).collect()
+
+
+def test_report_csv_round_trip(spark):
+    import os
+
+    from tillbook.plans.preview import export_report
+
+    frames = run_preview(Sources(spark, extract(spark, base_rows())), LoadConfig())
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "report")
+    written = export_report(frames, out, fmt="csv")
+    assert set(written) == set(frames)
+    header = frames["header"]
+    back = spark.read.schema(header.schema).option("header", "true").csv(os.path.join(out, "header"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, header.collect()))

@@ -41,14 +41,12 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def discount_totals(discounts: DataFrame) -> DataFrame:
     """Discounts summed per ticket item (exact repeated rows count once).
 
-    Within one ticket item, rows differ only in their amount, so the distinct
-    rows are the distinct amounts.  Hash-partitioning on the ticket item first
-    lets both the deduplication and the sum run without a further shuffle.
+    The distinct step aggregates partially on every partition before its
+    shuffle, so a row re-sent any number of times collapses where it is read
+    and never piles up in one task.
     """
     key = [*TICKET_KEY, "item"]
-    distinct_rows = discounts.select(*key, "discountamount").repartition(*key).dropDuplicates(
-        [*key, "discountamount"]
-    )
+    distinct_rows = discounts.select(*key, "discountamount").distinct()
     grouped = distinct_rows.groupBy(*key).agg(
         money(F.sum("discountamount")).alias("discountamount"),
         F.count(F.lit(1)).alias("rows"),

@@ -128,9 +128,9 @@ def cascade_gates(
     return {"sales": s, "payments": s, "rounding": sp, "deposits": sp, "guides": spd}
 
 
-def _ids_in(warehouse: Warehouse, table: str, module: str) -> DataFrame:
-    """Closing ids that `module` already wrote to `table`."""
-    rows = warehouse.table(table)
+def _ids_in(warehouse: Warehouse, table: str, module: str, days: tuple | None = None) -> DataFrame:
+    """Closing ids that `module` already wrote to `table` (on `days`)."""
+    rows = warehouse.table(table, days)
     if table == "tenders":
         rows = rows.where(_is_rounding_row() if module == "rounding" else ~_is_rounding_row())
     return rows.select("id").distinct()
@@ -140,18 +140,28 @@ def _ids_in(warehouse: Warehouse, table: str, module: str) -> DataFrame:
 TICKET_TABLES: tuple[str, ...] = ("tickets", "ticketitems", "discounts", "payments", "sheets", "dispatchguide")
 
 
+def closing_day_bounds(closings_df: DataFrame) -> tuple | None:
+    """(first opened day, last opened day, first closed day, last closed day)
+    of a set of closings; None when it is empty.  One small aggregate."""
+    row = closings_df.agg(
+        F.min(F.to_date("opened")).alias("lo"), F.max(F.to_date("closed")).alias("hi"),
+        F.min(F.to_date("closed")).alias("closed_lo"),
+    ).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"], row["hi"], row["closed_lo"], row["hi"]
+
+
 def within_closing_days(src: Sources, closings_df: DataFrame) -> Sources:
     """The sources with every ticket table limited to the calendar days the
     given closings span.  The bounds are literals, so they reach the Parquet
     scan (row-group statistics, day partitions) and an incremental load reads
     only the days it loads instead of the whole ticket history."""
-    bounds = closings_df.agg(
-        F.min(F.to_date("opened")).alias("lo"), F.max(F.to_date("closed")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
+    bounds = closing_day_bounds(closings_df)
+    if bounds is None:
         return src
-    lo = dt.datetime.combine(bounds["lo"], dt.time())
-    hi = dt.datetime.combine(bounds["hi"] + dt.timedelta(days=1), dt.time())
+    lo = dt.datetime.combine(bounds[0], dt.time())
+    hi = dt.datetime.combine(bounds[1] + dt.timedelta(days=1), dt.time())
     limited = {
         name: src.table(name).where((F.col("opendate") >= F.lit(lo)) & (F.col("opendate") < F.lit(hi)))
         for name in TICKET_TABLES
@@ -195,9 +205,11 @@ def run_load(
     hook = after_write or (lambda table, run: None)
 
     found = closing_ops.closings(src.totals, cfg)
+    # Facts of the closings in scope sit in these day partitions only.
+    scope_days = (cfg.first_day, cfg.last_day) if cfg.first_day and cfg.last_day else None
     # A closing is pending for a module until load_log records it; closings
     # of the source ledger were loaded whole by an earlier system.
-    logged = warehouse.table("load_log").where(F.col("module").isin(*cfg.modules))
+    logged = warehouse.table("load_log", scope_days).where(F.col("module").isin(*cfg.modules))
     complete = logged.groupBy("id").agg(F.count_distinct("module").alias("_modules")).where(
         F.col("_modules") == len(cfg.modules)
     )
@@ -209,6 +221,8 @@ def run_load(
     # must not change it.
     staging = warehouse.staging_folder(run_id)
     pending = stage(pending, f"{staging}/pending")
+    bounds = closing_day_bounds(pending)
+    days = (bounds[2], bounds[3]) if bounds else None
     src = within_closing_days(src, pending)
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
@@ -220,12 +234,12 @@ def run_load(
         scope = pending
         if module in gates:
             scope = scope.join(gates[module], on="id", how="left_semi")
-        done = warehouse.table("load_log").where(F.col("module") == module).select("id")
+        done = warehouse.table("load_log", days).where(F.col("module") == module).select("id")
         todo = stage(scope.join(done, on="id", how="left_anti"), f"{staging}/todo_{module}")
         todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
         facts = module_facts(module, src, todo, cfg, todo_pairs)
         for table, rows in facts.tables.items():
-            new_rows = rows.join(_ids_in(warehouse, table, module), on="id", how="left_anti")
+            new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
             warehouse.append(table, new_rows, run_id)
             hook(table, run_id)
         facts.release()
@@ -234,7 +248,7 @@ def run_load(
         ran.append(todo.select("id", F.lit(module).alias("module")))
 
     # Every pending closing has now gone through every selected module.
-    ledger_new = pending.join(warehouse.table("closings").select("id"), on="id", how="left_anti")
+    ledger_new = pending.join(warehouse.table("closings", days).select("id"), on="id", how="left_anti")
     warehouse.append("closings", ledger_new, run_id)
     hook("closings", run_id)
 

@@ -85,9 +85,13 @@ class Warehouse:
             reader = reader.option("basePath", self.path(table))
         return reader.parquet(self.path(table))
 
-    def table(self, table: str) -> DataFrame:
-        """The current rows of a table, with its declared columns."""
+    def table(self, table: str, days: tuple | None = None) -> DataFrame:
+        """The current rows of a table, with its declared columns.  `days`
+        (first, last), when given, limits the read to closings closed on those
+        calendar days, which prunes the table's day partitions."""
         raw = self._raw(table)
+        if days is not None and self._exists(table):
+            raw = raw.where(F.col(DAY_COLUMN).between(F.lit(days[0]), F.lit(days[1])))
         if table in FACT_SCHEMAS and self._exists("_replacements"):
             latest = (
                 self._raw("_replacements")
