@@ -152,12 +152,12 @@ def closing_day_bounds(closings_df: DataFrame) -> tuple | None:
     return row["lo"], row["hi"], row["closed_lo"], row["hi"]
 
 
-def within_closing_days(src: Sources, closings_df: DataFrame) -> Sources:
+def within_closing_days(src: Sources, closings_df: DataFrame, bounds: tuple | None = None) -> Sources:
     """The sources with every ticket table limited to the calendar days the
     given closings span.  The bounds are literals, so they reach the Parquet
     scan (row-group statistics, day partitions) and an incremental load reads
     only the days it loads instead of the whole ticket history."""
-    bounds = closing_day_bounds(closings_df)
+    bounds = bounds or closing_day_bounds(closings_df)
     if bounds is None:
         return src
     lo = dt.datetime.combine(bounds[0], dt.time())
@@ -223,7 +223,7 @@ def run_load(
     pending = stage(pending, f"{staging}/pending")
     bounds = closing_day_bounds(pending)
     days = (bounds[2], bounds[3]) if bounds else None
-    src = within_closing_days(src, pending)
+    src = within_closing_days(src, pending, bounds)
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
     assigned = stage(assign_to_closing(pending, src.tickets), f"{staging}/assigned")

@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillbook.config import LoadConfig
 from tillbook.operators.assignment import assign_to_closing
@@ -76,9 +77,14 @@ class LandingTable:
         self.day = day
 
     def read(self) -> DataFrame:
+        """The landed rows with their day column.  Read with the declared
+        schema, so a folder left empty by an interrupted first write reads as
+        an empty table."""
+        columns = self.spark.createDataFrame([], self.schema).schema.fields
+        full = StructType([*columns, StructField(DAY, DateType())])
         if not _is_dir(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).withColumn(DAY, F.lit(None).cast("date"))
-        return self.spark.read.parquet(self.path)
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path)
 
     def land_new(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Append the rows whose `key` (NULLs equal) has not landed yet;
