@@ -46,6 +46,16 @@ def day_key(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def date_and_hour(ts: Column | str) -> tuple[Column, Column]:
+    """Calendar day and 'HH:mm:ss' time of day of a timestamp."""
+    return day_key(ts), hour_text(ts)
+
+
+def default_if_null(col: Column | str, value) -> Column:
+    """The column, or `value` where it is NULL."""
+    return F.coalesce(_col(col), F.lit(value))
+
+
 def hour_text(ts: Column | str) -> Column:
     """Time of day as 'HH:mm:ss' on a 24-hour clock."""
     return F.date_format(_col(ts), "HH:mm:ss")

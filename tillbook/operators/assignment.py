@@ -74,6 +74,24 @@ def assign_to_closing(
     return pairs.distinct().drop("_day")
 
 
+def document_filter(kinds: tuple[str, ...], invoices: tuple[str, ...] | None = None) -> Column:
+    """Tickets of the given document types and, when given, invoice types
+    (exact text).  Sales: 'sale' and 'sale-cancel' receipts and invoices;
+    payments: 'sale' of any invoice type; rounding: 'sale' receipts and
+    invoices; deposits: 'deposit'; guides: 'sale' of type 'DGE'."""
+    cond = F.col("documenttype").isin(*kinds)
+    if invoices is not None:
+        cond = cond & F.col("invoicetype").isin(*invoices)
+    return cond
+
+
+def filter_documents(
+    tickets: DataFrame, kinds: tuple[str, ...], invoices: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Tickets of the given document and invoice types."""
+    return tickets.where(document_filter(kinds, invoices))
+
+
 def pairs_for(
     closings_df: DataFrame,
     tickets: DataFrame,
@@ -154,7 +172,7 @@ def ticket_number_gaps(closings_df: DataFrame, assignment: DataFrame) -> DataFra
 def guide_tickets_lost_on_boundary(closings_df: DataFrame, tickets: DataFrame) -> DataFrame:
     """Guide sale tickets covered with inclusive bounds but by no closing with
     the exclusive bounds that dispatch guides use."""
-    guides = tickets.where((F.col("documenttype") == "sale") & (F.col("invoicetype") == "DGE"))
+    guides = filter_documents(tickets, ("sale",), ("DGE",))
     inclusive = assign_to_closing(closings_df, guides, inclusive=True).select(*TICKET_KEY).distinct()
     exclusive = assign_to_closing(closings_df, guides, inclusive=False).select(*TICKET_KEY)
     return inclusive.join(exclusive, on=list(TICKET_KEY), how="left_anti")

@@ -15,12 +15,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import address_key, day_key, hour_text, whole_amount
+from tillbook.functions.keys import address_key, date_and_hour, whole_amount
 from tillbook.functions.vat import money, vat_net_first
-from tillbook.operators.assignment import pairs_for
+from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
-from tillbook.operators.sales import SALE, conform
+from tillbook.operators.sales import SALE, conform, drop_zero_quantity
 from tillbook.sources.schemas import CLOSING_KEY, TICKET_KEY
 
 GUIDE_INVOICE = "DGE"
@@ -78,6 +78,17 @@ def unresolved_guide_addresses(dispatch: DataFrame, addresses: DataFrame) -> Dat
     return unmatched.groupBy("address").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def attach_guides(lines: DataFrame, sheets: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """Join guide ticket lines to their printed sheet (guide number) and
+    dispatch record on register, ticket number and time, without the store,
+    which those tables lack.  Exact repeated rows of either count once."""
+    sheet_rows = sheets.distinct().select(*GUIDE_JOIN_KEY, "thenumber")
+    dispatch_rows = dispatch.distinct().select(*GUIDE_JOIN_KEY, "patent", "deliveryaddress")
+    return lines.join(sheet_rows, on=list(GUIDE_JOIN_KEY), how="inner").join(
+        dispatch_rows, on=list(GUIDE_JOIN_KEY), how="inner"
+    )
+
+
 def guide_lines(
     closings_df: DataFrame,
     tickets: DataFrame,
@@ -90,25 +101,21 @@ def guide_lines(
     """Dispatched item lines of every closing with guide number, date, hour,
     movement reason and destination site.  Every matching combination of
     line, sheet and dispatch record is a row."""
-    cond = (F.col("documenttype") == SALE) & (F.col("invoicetype") == GUIDE_INVOICE)
+    cond = document_filter((SALE,), (GUIDE_INVOICE,))
     pairs = pairs_for(closings_df, tickets, cond, list(TICKET_KEY), inclusive=False, assigned=assigned)
-    lines = items.select(*TICKET_KEY, "item", "umsignedquantity", "amount")
-    sheet_rows = sheets.distinct().select(*GUIDE_JOIN_KEY, "thenumber")
-    dispatch_rows = dispatch.distinct().select(*GUIDE_JOIN_KEY, "patent", "deliveryaddress")
-    joined = (
-        pairs.join(lines, on=list(TICKET_KEY), how="inner")
-        .join(sheet_rows, on=list(GUIDE_JOIN_KEY), how="inner")
-        .join(dispatch_rows, on=list(GUIDE_JOIN_KEY), how="inner")
+    lines = pairs.join(
+        items.select(*TICKET_KEY, "item", "umsignedquantity", "amount"), on=list(TICKET_KEY), how="inner"
     )
-    resolved = resolve_destination(joined, addresses, own_store="localid")
+    resolved = resolve_destination(attach_guides(lines, sheets, dispatch), addresses, own_store="localid")
+    date, hour = date_and_hour("opendate")
     out = resolved.select(
         "id",
         F.col("thenumber").alias("documentnumber"),
         "item",
         money(F.col("umsignedquantity")).alias("quantity"),
         whole_amount("amount").alias("amount"),
-        day_key("opendate").alias("date"),
-        hour_text("opendate").alias("hour"),
+        date.alias("date"),
+        hour.alias("hour"),
         "patent",
         "localiddestino",
     )
@@ -130,12 +137,8 @@ def guide_headers(lines: DataFrame) -> DataFrame:
 
 def guide_details(lines: DataFrame, rate: Decimal) -> DataFrame:
     """Per closing, guide and item: quantity, amount, net and VAT, numbered
-    1..n across the whole closing by guide number then item.
-
-    Numbering is done in two levels so that no task holds a whole closing:
-    rows are numbered within their guide, and each guide is offset by the row
-    count of the closing's earlier guides, taken from a per-guide summary.
-    """
+    1..n across the whole closing by guide number then item.  Groups netting
+    to zero quantity are dropped."""
     ck = list(CLOSING_KEY)
     valid = lines.where(F.col("documentnumber").isNotNull() & F.col("item").isNotNull())
     net, tax = vat_net_first(money(F.col("amount")), rate)
@@ -143,23 +146,38 @@ def guide_details(lines: DataFrame, rate: Decimal) -> DataFrame:
         *ck, "documentnumber", "item", "quantity", "amount",
         net.alias("netamount"), tax.alias("taxamount"),
     )
-    grouped = per_line.groupBy(*ck, "documentnumber", "item").agg(
+    grouped = drop_zero_quantity(sum_guide_items(per_line), "quantity")
+    return conform(number_guide_lines(grouped), "guide_details")
+
+
+def sum_guide_items(per_line: DataFrame) -> DataFrame:
+    """Quantity, amount, net and VAT per closing, guide and item; the VAT is
+    split per line before summing."""
+    return per_line.groupBy(*CLOSING_KEY, "documentnumber", "item").agg(
         money(F.sum("quantity")).alias("quantity"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"),
         money(F.coalesce(F.sum("netamount"), F.lit(0))).alias("netamount"),
         money(F.coalesce(F.sum("taxamount"), F.lit(0))).alias("taxamount"),
-    ).where(F.col("quantity") != 0)
+    )
+
+
+def number_guide_lines(df: DataFrame) -> DataFrame:
+    """`position` 1..n across each closing, by guide number then item.
+
+    Numbering is done in two levels so that no task holds a whole closing:
+    rows are numbered within their guide, and each guide is offset by the row
+    count of the closing's earlier guides, taken from a per-guide summary.
+    """
     in_guide = Window.partitionBy("id", "documentnumber").orderBy("item")
-    numbered = grouped.withColumn("_n", F.row_number().over(in_guide))
-    sizes = grouped.groupBy("id", "documentnumber").agg(F.count(F.lit(1)).alias("_size"))
+    numbered = df.withColumn("_n", F.row_number().over(in_guide))
+    sizes = df.groupBy("id", "documentnumber").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy("id").orderBy("documentnumber").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    out = numbered.join(offsets.drop("_size"), on=["id", "documentnumber"]).withColumn(
+    return numbered.join(offsets.drop("_size"), on=["id", "documentnumber"]).withColumn(
         "position", (F.col("_offset") + F.col("_n")).cast("int")
-    )
-    return conform(out, "guide_details")
+    ).drop("_n", "_offset")
 
 
 def guide_transfer_matrix(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.keys import line_code
 from tillbook.functions.vat import mean_3dp, money, vat_net_first, vat_tax_first
-from tillbook.operators.assignment import pairs_for
+from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
 from tillbook.sources.schemas import FACT_SCHEMAS, TICKET_KEY
@@ -55,29 +55,18 @@ def discount_totals(discounts: DataFrame) -> DataFrame:
     return grouped.select(*TICKET_KEY, "item", code.alias("line_code"), "discountamount", "rows")
 
 
-def sale_lines(
-    closings_df: DataFrame,
-    tickets: DataFrame,
-    items: DataFrame,
-    measures: DataFrame,
-    discounts: DataFrame,
-    assigned: DataFrame | None = None,
-) -> DataFrame:
-    """Sale and cancellation lines of every closing with discount and payable.
-
-    payable = amount - discount, an exact 0 becoming 1, on sale rows; NULL on
-    cancellation rows.  Lines with a NULL or unknown measure drop out.
-    `assigned` optionally holds the closings' ticket pairs computed once.
-    """
-    cond = F.col("documenttype").isin(SALE, SALE_CANCEL) & F.col("invoicetype").isin(RECEIPT, INVOICE)
-    pairs = pairs_for(
-        closings_df, tickets, cond, [*TICKET_KEY, "document", "documenttype", "invoicetype"], assigned=assigned
-    )
-
+def ticket_lines(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Inner equi-join of (closing, ticket) pairs with their ticket lines."""
     lines = items.select(
         *TICKET_KEY, "item", "description", "measure", "umsignedquantity", "unitamount",
         "signednationalamount",
     )
+    return pairs.join(lines, on=list(TICKET_KEY), how="inner")
+
+
+def with_measure(lines: DataFrame, measures: DataFrame) -> DataFrame:
+    """Attach the unit of measure; a NULL or unknown measure drops the line.
+    The measure table is broadcast once its size is proven small."""
     units = bounded_broadcast(
         measures.select(
             F.col("id").alias("measure"),
@@ -86,8 +75,13 @@ def sale_lines(
             "decimals",
         )
     )
-    joined = pairs.join(lines, on=list(TICKET_KEY), how="inner").join(units, on="measure", how="inner")
-    netted = joined.groupBy(
+    return lines.join(units, on="measure", how="inner")
+
+
+def net_ticket_lines(lines: DataFrame) -> DataFrame:
+    """Net the lines of each closing, ticket, item, description, unit price,
+    invoice type, document type and measure (line voids cancel out)."""
+    return lines.groupBy(
         "id", *TICKET_KEY, "document", "item", "description", "unitamount", "invoicetype",
         "documenttype", "idmeasure", "descripcion", "decimals",
     ).agg(
@@ -95,28 +89,81 @@ def sale_lines(
         money(F.sum("signednationalamount")).alias("amount"),
     )
 
+
+def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Add `discountamount`: the whole discount of the line's ticket item, 0
+    when none.  Every price group of a ticket item receives the whole sum; a
+    NULL item gets no discount."""
     disc = discount_totals(discounts).where(F.col("item").isNotNull()).select(
         *TICKET_KEY, "item", F.col("discountamount").alias("_disc")
     )
-    with_disc = netted.join(disc, on=[*TICKET_KEY, "item"], how="left")
-    discount = F.coalesce(F.col("_disc"), F.lit(Decimal("0.000")))
-    raw = F.col("amount") - discount
+    joined = lines.join(disc, on=[*TICKET_KEY, "item"], how="left")
+    return joined.withColumn(
+        "discountamount", money(F.coalesce(F.col("_disc"), F.lit(Decimal("0.000"))))
+    ).drop("_disc")
+
+
+def payable_amount(lines: DataFrame) -> DataFrame:
+    """Add `payable` = amount - discount on sale rows, an exact 0 reported as
+    1; NULL on cancellation rows."""
+    raw = F.col("amount") - F.col("discountamount")
     payable = F.when(
         F.col("documenttype") == SALE, F.when(raw == 0, F.lit(Decimal("1.000"))).otherwise(raw)
     )
-    out = with_disc.withColumns({"discountamount": money(discount), "payable": money(payable)})
-    return out.select(*SALE_LINES_COLUMNS)
+    return lines.withColumn("payable", money(payable))
 
 
-def _sales_only(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("documenttype") == SALE)
+def sale_lines(
+    closings_df: DataFrame,
+    tickets: DataFrame,
+    items: DataFrame,
+    measures: DataFrame,
+    discounts: DataFrame,
+    assigned: DataFrame | None = None,
+) -> DataFrame:
+    """Sale and cancellation lines of every closing with discount and payable.
+
+    Receipts and invoices of sales and cancellations are assigned to their
+    closings, joined to their lines and measure, netted, and given their
+    discount and payable amount.  `assigned` optionally holds the closings'
+    ticket pairs computed once.
+    """
+    cond = document_filter((SALE, SALE_CANCEL), (RECEIPT, INVOICE))
+    pairs = pairs_for(
+        closings_df, tickets, cond, [*TICKET_KEY, "document", "documenttype", "invoicetype"], assigned=assigned
+    )
+    netted = net_ticket_lines(with_measure(ticket_lines(pairs, items), measures))
+    return payable_amount(attach_discounts(netted, discounts)).select(*SALE_LINES_COLUMNS)
+
+
+def split_sales(lines: DataFrame, kind: str = SALE, invoice: str | None = None) -> DataFrame:
+    """Sale lines of one document type, optionally of one invoice type."""
+    out = lines.where(F.col("documenttype") == kind)
+    if invoice is not None:
+        out = out.where(F.col("invoicetype") == invoice)
+    return out
+
+
+def drop_zero_quantity(df: DataFrame, col: str) -> DataFrame:
+    """Drop groups whose quantity nets to zero; negative quantities stay."""
+    return df.where(F.col(col) != 0)
+
+
+def sum_item_sales(per_line: DataFrame) -> DataFrame:
+    """Sum the per-line values of each closing, item, description and
+    invoice type; an all-NULL sum is 0."""
+    sums = ["umquantity", "discountamount", "grossamount", "taxamount", "netamount",
+            "discounttaxamount", "discountnetamount"]
+    return per_line.groupBy("id", "item", "description", "invoicetype").agg(
+        *[money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in sums]
+    )
 
 
 def sales_detail(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> DataFrame:
     """Per closing, item, description and invoice type: quantity, gross, net
     and VAT of the payable amount and the discount with its VAT split.
     Groups netting to zero quantity are dropped; negative ones stay."""
-    sales = _sales_only(lines).where(F.col("item").isNotNull() & F.col("description").isNotNull())
+    sales = split_sales(lines).where(F.col("item").isNotNull() & F.col("description").isNotNull())
     net, tax = vat_net_first(F.col("payable"), rate)
     dnet, dtax = vat_tax_first(F.col("discountamount"), rate)
     per_line = sales.select(
@@ -124,18 +171,14 @@ def sales_detail(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> Dat
         F.col("payable").alias("grossamount"), tax.alias("taxamount"), net.alias("netamount"),
         dtax.alias("discounttaxamount"), dnet.alias("discountnetamount"),
     )
-    sums = ["umquantity", "discountamount", "grossamount", "taxamount", "netamount",
-            "discounttaxamount", "discountnetamount"]
-    grouped = per_line.groupBy("id", "item", "description", "invoicetype").agg(
-        *[money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in sums]
-    ).where(F.col("umquantity") != 0)
+    grouped = drop_zero_quantity(sum_item_sales(per_line), "umquantity")
     return conform(grouped.join(closing_columns(closings_df), on="id"), "sales_detail")
 
 
 def product_prices(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> DataFrame:
     """Per closing, item and measure: mean unit price, its net and VAT, and the
     mean discount.  Every line group counts once, not weighted by quantity."""
-    sales = _sales_only(lines).where(
+    sales = split_sales(lines).where(
         F.col("item").isNotNull() & F.col("description").isNotNull() & F.col("idmeasure").isNotNull()
     )
     net_unit, tax_unit = vat_net_first(F.col("unitamount"), rate)
@@ -143,10 +186,15 @@ def product_prices(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> D
         "id", "item", "description", "idmeasure", "descripcion", "decimals", "unitamount",
         net_unit.alias("netunitamount"), tax_unit.alias("taxunitamount"), "discountamount",
     )
-    grouped = per_line.groupBy("id", "item", "description", "idmeasure", "descripcion", "decimals").agg(
+    return conform(mean_item_prices(per_line).join(closing_columns(closings_df), on="id"), "product_prices")
+
+
+def mean_item_prices(per_line: DataFrame) -> DataFrame:
+    """Means per closing, item, description and measure, each line group
+    counting once (not weighted by quantity), rounded half to even."""
+    return per_line.groupBy("id", "item", "description", "idmeasure", "descripcion", "decimals").agg(
         *[mean_3dp(F.col(c)).alias(c) for c in ("unitamount", "netunitamount", "taxunitamount", "discountamount")]
     )
-    return conform(grouped.join(closing_columns(closings_df), on="id"), "product_prices")
 
 
 def header_totals(lines: DataFrame) -> DataFrame:

@@ -14,14 +14,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import EXCLUDED_PAYMENT_MODES, ROUNDING_PAYMENT_ID, ROUNDING_PAYMENT_NAME
+from tillbook.functions.keys import default_if_null
 from tillbook.functions.vat import money, vat_tax_first
-from tillbook.operators.assignment import pairs_for
+from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
 from tillbook.operators.lookup import bounded_broadcast
 from tillbook.operators.sales import INVOICE, RECEIPT, SALE, conform
 from tillbook.sources.schemas import TICKET_KEY
 
 
+def valid_payments(payments: DataFrame, modes: DataFrame, excluded: tuple[int, ...] = EXCLUDED_PAYMENT_MODES) -> DataFrame:
+    """Payments with a known mode other than the excluded ones (employee
+    account), with the mode's name.  Manual ticket numbers never reach this
+    step: the interval join only assigns numeric tickets."""
+    known = bounded_broadcast(
+        modes.where(~F.col("id").isin(*excluded)).select(F.col("id").alias("paymentmode"), F.col("name"))
+    )
+    return payments.join(known, on="paymentmode", how="inner")
+
+
+def ticket_payments(pairs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments of the assigned tickets.  Exact repeated payment rows count
+    once; deduplicating after the join, on keys that contain the ticket key,
+    reuses the join's partitioning and collapses copies map-side."""
+    joined = pairs.join(payments, on=list(TICKET_KEY), how="inner")
+    return joined.select(
+        "id", *TICKET_KEY, "invoicetype", "paymentmode", "name", "cardtypespdh4", "amount"
+    ).distinct()
+
+
+def sum_payments(df: DataFrame) -> DataFrame:
+    """Takings per closing, mode, raw card type (NULL and '' apart) and
+    invoice type."""
+    return df.groupBy("id", "paymentmode", "name", "cardtypespdh4", "invoicetype").agg(
+        money(F.sum("amount")).alias("grossamount")
+    )
+
+
+def positive_totals(df: DataFrame, col: str) -> DataFrame:
+    """Keep groups whose total is above zero."""
+    return df.where(F.col(col) > 0)
+
+
 def payment_summary(
     closings_df: DataFrame,
     tickets: DataFrame,
@@ -36,28 +70,15 @@ def payment_summary(
     '', so two rows may look alike.  Unknown modes and excluded modes drop.
     """
     pairs = pairs_for(
-        closings_df, tickets, F.col("documenttype") == SALE, [*TICKET_KEY, "invoicetype"], assigned=assigned
-    )
-    known = bounded_broadcast(
-        modes.where(~F.col("id").isin(*EXCLUDED_PAYMENT_MODES)).select(
-            F.col("id").alias("paymentmode"), F.col("name")
-        )
+        closings_df, tickets, document_filter((SALE,)), [*TICKET_KEY, "invoicetype"], assigned=assigned
     )
-    pays = payments.join(known, on="paymentmode", how="inner")
-    # Exact repeated payment rows count once.  Deduplicating after the join on
-    # keys that contain the ticket key reuses the join's partitioning.
-    joined = pairs.join(pays, on=list(TICKET_KEY), how="inner").select(
-        "id", *TICKET_KEY, "invoicetype", "paymentmode", "name", "cardtypespdh4", "amount"
-    ).distinct()
-    grouped = joined.groupBy("id", "paymentmode", "name", "cardtypespdh4", "invoicetype").agg(
-        money(F.sum("amount")).alias("grossamount")
-    ).where(F.col("grossamount") > 0)
+    grouped = positive_totals(sum_payments(ticket_payments(pairs, valid_payments(payments, modes))), "grossamount")
     net, tax = vat_tax_first(F.col("grossamount"), rate)
     out = grouped.select(
         "id",
         F.col("paymentmode").alias("paymentid"),
         "name",
-        F.coalesce(F.col("cardtypespdh4"), F.lit("")).alias("cardtype"),
+        default_if_null(F.col("cardtypespdh4"), "").alias("cardtype"),
         "invoicetype",
         "grossamount",
         tax.alias("taxamount"),
@@ -68,14 +89,20 @@ def payment_summary(
     return conform(out.join(closing_columns(closings_df), on="id"), "tenders")
 
 
+def sum_rounding(pairs: DataFrame) -> DataFrame:
+    """Cash rounding per closing and invoice type; zero and negative sums
+    stay, all-NULL gives NULL."""
+    return pairs.groupBy("id", "invoicetype").agg(money(F.sum("rounded")).alias("grossamount"))
+
+
 def rounding_summary(
     closings_df: DataFrame, tickets: DataFrame, assigned: DataFrame | None = None
 ) -> DataFrame:
     """Cash rounding per closing and invoice type as a pseudo payment row.
     Zero and negative sums stay; all-NULL rounding gives NULL."""
-    cond = (F.col("documenttype") == SALE) & F.col("invoicetype").isin(RECEIPT, INVOICE)
+    cond = document_filter((SALE,), (RECEIPT, INVOICE))
     pairs = pairs_for(closings_df, tickets, cond, [*TICKET_KEY, "invoicetype", "rounded"], assigned=assigned)
-    grouped = pairs.groupBy("id", "invoicetype").agg(money(F.sum("rounded")).alias("grossamount"))
+    grouped = sum_rounding(pairs)
     out = grouped.select(
         "id",
         F.lit(ROUNDING_PAYMENT_ID).alias("paymentid"),
@@ -109,7 +136,7 @@ def deposits(closings_df: DataFrame, tickets: DataFrame, assigned: DataFrame | N
     """One row per deposit ticket of each closing; a deposit covered by two
     closings appears under both."""
     pairs = pairs_for(
-        closings_df, tickets, F.col("documenttype") == "deposit",
+        closings_df, tickets, document_filter(("deposit",)),
         [*TICKET_KEY, "numerodeposito", "tipodeposito", "montodeposito"], assigned=assigned,
     )
     out = pairs.select(

@@ -32,7 +32,7 @@ from tillbook.operators import guides, sales, tenders
 from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id
-from tillbook.sources.readers import Sources
+from tillbook.sources.readers import Sources, read_ledger
 from tillbook.sources.schemas import MODULE_TABLES
 
 
@@ -213,8 +213,9 @@ def run_load(
     complete = logged.groupBy("id").agg(F.count_distinct("module").alias("_modules")).where(
         F.col("_modules") == len(cfg.modules)
     )
+    source_ledger = read_ledger(src.loaded_closings, cfg.first_day, cfg.last_day)
     pending = (
-        found.join(src.loaded_closings.select("id").where(F.col("id").isNotNull()), on="id", how="left_anti")
+        found.join(source_ledger.select("id").where(F.col("id").isNotNull()), on="id", how="left_anti")
         .join(complete.select("id"), on="id", how="left_anti")
     )
     # Materialise the pending set: later appends to the ledger and the log

@@ -51,6 +51,12 @@ def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None
     return {name: tables[table] for name, table in REPORT_DATASETS if table in tables}
 
 
+def order_closings(df: DataFrame) -> DataFrame:
+    """Report row order: store, register, opening time (a distributed sort,
+    applied only when writing)."""
+    return df.orderBy("localid", "pos", "opened")
+
+
 def export_report(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> list[str]:
     """Write each non-empty dataset to `<folder>/<name>`; returns the names
     written.  Rows are ordered by store, register and opening time."""
@@ -58,7 +64,7 @@ def export_report(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet
     for name, df in frames.items():
         if df.isEmpty():
             continue
-        ordered = df.orderBy("localid", "pos", "opened")
+        ordered = order_closings(df)
         writer = ordered.write.mode("errorifexists")
         path = os.path.join(folder, name)
         if fmt == "csv":

@@ -89,3 +89,15 @@ class Sources:
         merged = dict(self.frames)
         merged.update(frames)
         return Sources(self.spark, self.folder, merged)
+
+
+def read_ledger(ledger: DataFrame, first=None, last=None) -> DataFrame:
+    """Closings already loaded, optionally only those closed on the calendar
+    days first..last (inclusive), as raw timestamp bounds pushed to the scan."""
+    import datetime as dt
+
+    if first is not None:
+        ledger = ledger.where(F.col("closed") >= F.lit(dt.datetime.combine(first, dt.time())))
+    if last is not None:
+        ledger = ledger.where(F.col("closed") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+    return ledger
