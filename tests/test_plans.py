@@ -26,7 +26,8 @@ BATCH_JOBS = [
     "late_tickets_after_load", "closing_duration_stats", "register_days_without_closing",
     "approx_distinct_items_by_store", "approx_ticket_amount_quantiles", "heavy_hitter_items",
     "daily_sales_forecast", "closing_anomaly_scores", "duplicate_source_rows", "orphan_discounts",
-    "description_changes", "unknown_measure_lines", "unknown_payment_modes",
+    "description_changes", "unknown_measure_lines", "unknown_payment_modes", "guide_sheet_reprints",
+    "nonpositive_takings",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")

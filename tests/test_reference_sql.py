@@ -83,6 +83,8 @@ CASES = {
     "tender_visible_key_collisions": (jobs.tender_visible_key_collisions, analytics.TENDER_VISIBLE_KEY_COLLISIONS_SQL),
     "ticket_number_gaps": (jobs.ticket_number_gaps, assignment.TICKET_NUMBER_GAPS_SQL),
     "top_items_by_store": (jobs.top_items_by_store, analytics.TOP_ITEMS_BY_STORE_SQL),
+    "guide_sheet_reprints": (jobs.guide_sheet_reprints, guides.GUIDE_SHEET_REPRINTS_SQL),
+    "nonpositive_takings": (jobs.nonpositive_takings, tenders.NONPOSITIVE_TAKINGS_SQL),
 }
 
 

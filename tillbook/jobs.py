@@ -226,6 +226,17 @@ def guide_transfer_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return guides.guide_transfer_matrix(_guide_lines(_src(spark, folder)))
 
 
+def guide_sheet_reprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Guide tickets printed with several guide numbers."""
+    return guides.guide_sheet_reprints(_src(spark, folder).sheets)
+
+
+def nonpositive_takings(spark: SparkSession, folder: str) -> DataFrame:
+    """Takings groups left out of tenders because refunds make them <= 0."""
+    src = _src(spark, folder)
+    return tenders.nonpositive_takings(_closings(src), src.tickets, src.payments, src.paymentmodes)
+
+
 def store_transfer_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Sites each store's goods reach through chains of transfers."""
     return graph.reachability(graph.transfer_edges(_guide_lines(_src(spark, folder))))

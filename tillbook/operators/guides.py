@@ -89,6 +89,18 @@ def attach_guides(lines: DataFrame, sheets: DataFrame, dispatch: DataFrame) -> D
     )
 
 
+def guide_sheet_reprints(sheets: DataFrame) -> DataFrame:
+    """Guide tickets printed with two or more guide numbers.  Each extra
+    number repeats the ticket's item lines in the guide facts, since every
+    matching sheet is a guide line.  Exact repeated sheet rows count once."""
+    numbers = sheets.select(*GUIDE_JOIN_KEY, "thenumber").distinct()
+    grouped = numbers.groupBy(*GUIDE_JOIN_KEY).agg(
+        F.count(F.lit(1)).alias("guide_numbers"),
+        F.sort_array(F.collect_list("thenumber")).alias("numbers"),
+    )
+    return grouped.where(F.col("guide_numbers") >= 2)
+
+
 def guide_lines(
     closings_df: DataFrame,
     tickets: DataFrame,
@@ -261,3 +273,9 @@ SELECT localid, localiddestino, count(DISTINCT documentnumber) AS guides, SUM(qu
        COALESCE(SUM(amount), 0) AS amount
 FROM ({GUIDE_LINES_SQL}) WHERE patent IN (2, 6) GROUP BY 1, 2
 """
+
+GUIDE_SHEET_REPRINTS_SQL = """
+SELECT opendate, pos, ticketnumber, count(DISTINCT thenumber) AS guide_numbers,
+       list_sort(list(DISTINCT thenumber)) AS numbers
+FROM sheets GROUP BY opendate, pos, ticketnumber HAVING count(DISTINCT thenumber) >= 2
+"""

@@ -89,6 +89,20 @@ def payment_summary(
     return conform(out.join(closing_columns(closings_df), on="id"), "tenders")
 
 
+def nonpositive_takings(
+    closings_df: DataFrame, tickets: DataFrame, payments: DataFrame, modes: DataFrame
+) -> DataFrame:
+    """Takings groups (closing, mode, raw card type, invoice type) that the
+    positive-takings rule leaves out of tenders because refunds bring them to
+    zero or below."""
+    pairs = pairs_for(closings_df, tickets, document_filter((SALE,)), [*TICKET_KEY, "invoicetype"])
+    sums = sum_payments(ticket_payments(pairs, valid_payments(payments, modes)))
+    return sums.where(F.col("grossamount") <= 0).select(
+        "id", F.col("paymentmode").alias("paymentid"), "name", F.col("cardtypespdh4").alias("cardtype"),
+        "invoicetype", "grossamount",
+    )
+
+
 def sum_rounding(pairs: DataFrame) -> DataFrame:
     """Cash rounding per closing and invoice type; zero and negative sums
     stay, all-NULL gives NULL."""
@@ -187,6 +201,19 @@ SELECT {_CK}, g.paymentid, g.name, COALESCE(g.cardtypespdh4, '') AS cardtype, g.
 FROM g JOIN c ON c.id = g.id
 """
 
+NONPOSITIVE_TAKINGS_SQL = f"""
+WITH a AS ({_SALE_PAIRS})
+SELECT a.id, m.id AS paymentid, m.name, p.cardtypespdh4 AS cardtype, a.invoicetype,
+       CAST(SUM(p.amount) AS DECIMAL(18,3)) AS grossamount
+FROM a
+JOIN (SELECT DISTINCT * FROM payments) p
+  ON p.opendate = a.opendate AND p.localid = a.localid AND p.pos = a.pos AND p.ticketnumber = a.ticketnumber
+JOIN paymentmodes m ON m.id = p.paymentmode
+WHERE m.id <> 40
+GROUP BY a.id, m.id, m.name, p.cardtypespdh4, a.invoicetype
+HAVING SUM(p.amount) <= 0
+"""
+
 ROUNDING_SUMMARY_SQL = f"""
 WITH a AS ({_ROUNDING_PAIRS}), c AS ({_CLOSINGS}),
 g AS (SELECT id, invoicetype, SUM(rounded) AS gross FROM a GROUP BY id, invoicetype)
