@@ -152,3 +152,22 @@ def test_report_csv_round_trip(spark):
     header = frames["header"]
     back = spark.read.schema(header.schema).option("header", "true").csv(os.path.join(out, "header"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, header.collect()))
+
+
+def test_refund_groups_leave_tenders_and_show_as_nonpositive(spark):
+    rows = base_rows()
+    # A refund paid back on a card, alone in its card-type group.
+    rows["payments"].append((at(10, 11), 101, 1, "11", 1, "CR", D("-50")))
+    folder = extract(spark, rows)
+    assert all(r["cardtype"] != "CR" for r in jobs.payment_summary(spark, folder).collect())
+    out = [(r["id"], r["paymentid"], r["cardtype"], r["invoicetype"], r["grossamount"])
+           for r in jobs.nonpositive_takings(spark, folder).collect()]
+    assert out == [(CLOSING, 1, "CR", "TEL", D("-50.000"))]
+
+
+def test_guide_sheet_reprints(spark):
+    rows = base_rows()
+    # A reprint: the same sheet row again, and a second guide number.
+    rows["sheets"] += [(at(10, 15), 1, "15", 900), (at(10, 15), 1, "15", 903)]
+    out = jobs.guide_sheet_reprints(spark, extract(spark, rows)).collect()
+    assert [(r["ticketnumber"], r["guide_numbers"], list(r["numbers"])) for r in out] == [("15", 2, [900, 903])]
