@@ -46,6 +46,9 @@ def test_load_appends_pending_closings(spark, src, clean):
     assert spark_rows(result.appended("closings")) == pending
     log = warehouse.table("load_log").collect()
     assert len(log) == len(pending) * len(MODULES)
+    counts = {r["table_name"]: r["rows"] for r in result.counts().collect()}
+    assert counts["closings"] == len(pending) and counts["load_log"] == len(log)
+    assert counts["sales_header"] == warehouse.table("sales_header").count()
 
 
 def test_facts_equal_the_batch_queries_for_pending_closings(spark, src, clean):

@@ -33,7 +33,7 @@ from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id
 from tillbook.sources.readers import Sources, read_ledger
-from tillbook.sources.schemas import MODULE_TABLES
+from tillbook.sources.schemas import FACT_SCHEMAS
 
 
 class LoadInterrupted(RuntimeError):
@@ -187,6 +187,19 @@ class LoadResult:
         """The rows this load appended to `table`."""
         return self.warehouse.rows_of_run(table, self.run_id)
 
+    def counts(self) -> DataFrame:
+        """Rows this load appended, per table (fact tables, ledger, log)."""
+        parts = [
+            self.appended(table).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table_name"), "rows"
+            )
+            for table in (*FACT_SCHEMAS, "load_log", "closings")
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
 
 def run_load(
     src: Sources,
@@ -311,10 +324,6 @@ def upsert_closings(
     return counts
 
 
-def tables_of(module: str) -> tuple[str, ...]:
-    return MODULE_TABLES[module]
-
-
 # Reference SQL (DuckDB dialect) for loads into a fresh warehouse whose ledger
 # starts as loaded_closings: what each load appends.
 def _load_sql_parts():
