@@ -68,7 +68,7 @@ def test_second_run_appends_nothing(spark, src, clean):
     assert snapshot(warehouse) == before
 
 
-@pytest.mark.parametrize("stop_after", [1, 4, 9])
+@pytest.mark.parametrize("stop_after", [1, 4, 8, 9])
 def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after):
     clean_warehouse, _ = clean
     warehouse = fresh_warehouse(spark)

@@ -10,9 +10,9 @@ them at once and appends them:
 2. Per module, closings already in `load_log` for that module are skipped.
    Each fact table append leaves out closings the table already holds, so a
    load that stopped between two appends resumes without writing a row twice.
-3. After a module's tables, `load_log(id, module, closed)` records it for
-   every closing it covered, even those with no rows.
-4. The closings are appended to the ledger last, once every module is done.
+3. After all modules, `load_log(id, module, closed)` records every closing
+   and module covered, even those with no rows.
+4. The closings are appended to the ledger last.
 
 The number of Spark jobs does not depend on the number of closings.
 """
@@ -226,6 +226,9 @@ def run_load(
     complete = logged.groupBy("id").agg(F.count_distinct("module").alias("_modules")).where(
         F.col("_modules") == len(cfg.modules)
     )
+    # Complete means logged for every module and present in the ledger, so a
+    # run stopped between its log and ledger appends still gets its ledger rows.
+    complete = complete.join(warehouse.table("closings", scope_days).select("id"), on="id", how="left_semi")
     source_ledger = read_ledger(src.loaded_closings, cfg.first_day, cfg.last_day)
     pending = (
         found.join(source_ledger.select("id").where(F.col("id").isNotNull()), on="id", how="left_anti")
@@ -257,19 +260,23 @@ def run_load(
             warehouse.append(table, new_rows, run_id)
             hook(table, run_id)
         facts.release()
-        warehouse.append("load_log", todo.select("id", F.lit(module).alias("module"), "closed"), run_id)
-        hook("load_log", run_id)
-        ran.append(todo.select("id", F.lit(module).alias("module")))
+        ran.append(todo.select("id", F.lit(module).alias("module"), "closed"))
+
+    # One log append for all modules of the run.  Should the run stop before
+    # it, the restart recomputes those modules and every fact append above
+    # skips the closings its table already holds, so nothing is written twice.
+    modules_run = pending.sparkSession.createDataFrame([], "id string, module string, closed timestamp_ntz")
+    for part in ran:
+        modules_run = modules_run.unionByName(part)
+    warehouse.append("load_log", modules_run, run_id)
+    hook("load_log", run_id)
 
     # Every pending closing has now gone through every selected module.
     ledger_new = pending.join(warehouse.table("closings", days).select("id"), on="id", how="left_anti")
     warehouse.append("closings", ledger_new, run_id)
     hook("closings", run_id)
 
-    modules_run = pending.sparkSession.createDataFrame([], "id string, module string")
-    for part in ran:
-        modules_run = modules_run.unionByName(part)
-    return LoadResult(run_id, pending, modules_run, warehouse)
+    return LoadResult(run_id, pending, modules_run.select("id", "module"), warehouse)
 
 
 def run_audit(src: Sources, warehouse: Warehouse | None = None, cfg: LoadConfig | None = None) -> DataFrame:

@@ -119,9 +119,9 @@ class Warehouse:
         out = df.select(*cols, F.lit(run_id).alias(RUN_COLUMN)).withColumn(
             DAY_COLUMN, F.to_date(F.col("closed"))
         )
-        # Hash on the closing keeps each closing's rows in one task (and file)
-        # while a busy day still spreads over many tasks.
-        out = out.repartition(DAY_COLUMN, "id")
+        # Cluster rows by day before the partitioned write; adaptive execution
+        # splits a busy day over several tasks and merges small ones.
+        out = out.hint("rebalance", DAY_COLUMN)
         out.write.mode("append").partitionBy(DAY_COLUMN).parquet(self.path(table))
 
     def record_replacements(self, ids: DataFrame, table: str, run_id: str) -> None:
