@@ -70,7 +70,9 @@ def test_hourly_store_sales(spark, split_extract):
     items = _flat(spark, split_extract, "ticketitems")
     per_ticket = analytics.ticket_totals(tickets, items)
     want = tickets.join(per_ticket, list(TICKET_KEY), "left").groupBy(
-        "localid", F.date_trunc("hour", "opendate").cast("timestamp_ntz").alias("window_start")
+        "localid",
+        F.make_timestamp_ntz(F.year("opendate"), F.month("opendate"), F.dayofmonth("opendate"),
+                             F.hour("opendate"), F.lit(0), F.lit(0)).alias("window_start"),
     ).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
@@ -108,7 +110,7 @@ def test_late_alerts_and_stream_load_match_batch(spark, split_extract):
     pairs = jobs.ticket_closing_assignment(spark, flat).join(
         _flat(spark, split_extract, "tickets").select(*TICKET_KEY, "received").distinct(), list(TICKET_KEY))
     want = pairs.join(closings_df.select("id", "closed"), "id").where(
-        F.timestamp_diff("SECOND", "closed", "received") > 3600)
+        F.col("received") > F.col("closed") + F.expr("INTERVAL 1 HOUR"))
     assert spark_rows(alerts.select("id", *TICKET_KEY)) == spark_rows(want.select("id", *TICKET_KEY))
 
     from tillbook.plans.warehouse import Warehouse

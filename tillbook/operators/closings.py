@@ -49,7 +49,7 @@ def filter_days(df: DataFrame, col: str, first: dt.date | None, last: dt.date |
 
 
 def _month(col: str):
-    return F.date_trunc("month", F.col(col))
+    return F.trunc(F.to_date(F.col(col)), "month")
 
 
 def _best_per_opened(z: DataFrame) -> DataFrame:

@@ -172,7 +172,10 @@ def hourly_store_sales(
     """Hourly sale tickets, lines and amount per store, kept correct when
     tickets or lines arrive late: each batch recomputes the hours it touched
     from the landed rows and appends them as the latest version."""
-    hour = F.date_trunc("hour", F.col("opendate")).cast("timestamp_ntz")
+    # Zone-free truncation to the hour: the wall-clock hour of the register.
+    hour = F.make_timestamp_ntz(
+        F.year("opendate"), F.month("opendate"), F.dayofmonth("opendate"), F.hour("opendate"), F.lit(0), F.lit(0)
+    )
     sale_tickets = LandingTable(spark, os.path.join(folder, "sale_tickets"),
                                 "opendate timestamp_ntz, localid int, pos int, ticketnumber string",
                                 F.to_date("opendate"))
