@@ -79,5 +79,16 @@ def whole_amount(col: Column | str) -> Column:
     return _col(col).cast("long")
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal for a date or naive datetime, independent of
+    the session and process time zones (a string cast, folded at planning so
+    that filters on it still reach the scan)."""
+    import datetime as dt
+
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

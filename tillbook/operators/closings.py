@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import SHOP_FIRST, SHOP_LAST, LoadConfig
-from tillbook.functions.keys import closing_id
+from tillbook.functions.keys import closing_id, ntz_literal
 from tillbook.operators.asof import previous_per_key
 from tillbook.sources.schemas import CLOSINGS, REGISTER
 
@@ -42,9 +42,9 @@ def filter_days(df: DataFrame, col: str, first: dt.date | None, last: dt.date |
     """Inclusive calendar-day range on a timestamp column, written as raw
     timestamp bounds so that it is pushed to the scan."""
     if first is not None:
-        df = df.where(F.col(col) >= F.lit(dt.datetime.combine(first, dt.time())))
+        df = df.where(F.col(col) >= ntz_literal(first))
     if last is not None:
-        df = df.where(F.col(col) < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        df = df.where(F.col(col) < ntz_literal(last + dt.timedelta(days=1)))
     return df
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillbook.config import MODULES, ROUNDING_PAYMENT_ID, ROUNDING_PAYMENT_NAME, LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators import guides, sales, tenders
+from tillbook.functions.keys import ntz_literal
 from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id
@@ -160,10 +161,10 @@ def within_closing_days(src: Sources, closings_df: DataFrame, bounds: tuple | No
     bounds = bounds or closing_day_bounds(closings_df)
     if bounds is None:
         return src
-    lo = dt.datetime.combine(bounds[0], dt.time())
-    hi = dt.datetime.combine(bounds[1] + dt.timedelta(days=1), dt.time())
+    lo = ntz_literal(bounds[0])
+    hi = ntz_literal(bounds[1] + dt.timedelta(days=1))
     limited = {
-        name: src.table(name).where((F.col("opendate") >= F.lit(lo)) & (F.col("opendate") < F.lit(hi)))
+        name: src.table(name).where((F.col("opendate") >= lo) & (F.col("opendate") < hi))
         for name in TICKET_TABLES
     }
     return src.with_tables(**limited)

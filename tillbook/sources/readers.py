@@ -96,8 +96,10 @@ def read_ledger(ledger: DataFrame, first=None, last=None) -> DataFrame:
     days first..last (inclusive), as raw timestamp bounds pushed to the scan."""
     import datetime as dt
 
+    from tillbook.functions.keys import ntz_literal
+
     if first is not None:
-        ledger = ledger.where(F.col("closed") >= F.lit(dt.datetime.combine(first, dt.time())))
+        ledger = ledger.where(F.col("closed") >= ntz_literal(first))
     if last is not None:
-        ledger = ledger.where(F.col("closed") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        ledger = ledger.where(F.col("closed") < ntz_literal(last + dt.timedelta(days=1)))
     return ledger
