@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +41,16 @@ def new_run_id() -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data: the
-    session's `spark.checkpoint.dir`."""
+    session's `spark.checkpoint.dir`.
+
+    A session with a local master, which has no other machines to share with,
+    gets a new temporary folder if that is unset; on a cluster this is an error."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return folder
