@@ -256,14 +256,10 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
     """(id, part) for every id in `links` (a, b): the smallest id it is connected to.
 
     Alternates two steps, each of which hangs ids on the smallest one they know:
-    neighbours above an id, then neighbours below it.  What remains when nothing
-    changes is one star per component.  Rounds are stored in `folder`."""
+    neighbours above an id, then neighbours below it, until only one star per
+    component remains.  Rounds are stored in `folder`."""
 
-    def state(edges):
-        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    step, before = 0, None
+    edges, step = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), 0
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
@@ -272,10 +268,11 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stage(small.union(lowest.select("a", "low")).distinct(), f"{folder}/small-{step}")
-        after = state(edges)
-        if after == before:
+        # In a star, ids hang on one other, which hangs on none.
+        hung = edges.select("a", F.lit(1).alias("n")).union(edges.select("b").distinct().select("b", F.lit(1)))
+        if hung.groupBy("a").agg(F.sum("n").alias("n")).where("n > 1").isEmpty():
             break
-        step, before = step + 1, after
+        step += 1
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("part")).union(roots.select("b", "b"))
 
@@ -295,7 +292,7 @@ def group_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("keys", "counts", "low"))),
         f"{folder}/points",
     )
-    links = parts = None
+    parts = None
     wave, near, far = 0, 0, 0
     while True:
         placed = points.withColumn("part", F.col("id")) if parts is None else (
@@ -315,9 +312,9 @@ def group_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         pairs = stage(candidate_pairs(rows.drop("size"), near, far), f"{at}/pairs")
         if not pairs.isEmpty():
             found = stage(verify_pairs(pairs, docs, id_col, text_col, at), f"{at}/links")
-            links = found if links is None else links.union(found)
             if not found.isEmpty():
-                parts = stage(connect(links, at), f"{at}/parts")
+                known = found if parts is None else found.union(parts.where("id <> part").select("id", "part"))
+                parts = stage(connect(known, at), f"{at}/parts")
         if far and largest <= far * LEAF:
             break
         wave, near, far = wave + 1, far, max(2, far * REACH)
