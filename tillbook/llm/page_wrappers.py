@@ -76,7 +76,8 @@ def _tag(token: str) -> tuple[bool, str, str, bool, bool]:
     marks = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(token)}
     named = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
     words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
-    kinds = marks.get("class", "").split()
+    # Numbers in names tell pages apart, not parts of the template.
+    kinds = [k for k in f"{marks.get('class', '')} {marks.get('id', '')}".split() if not re.search(r"\d", k)]
     article = name == "article" or marks.get("itemprop") == "articleBody"
     furniture = name in FURNITURE or bool(words & FURNITURE_WORDS) and name not in ("html", "body", "main")
     return False, name, ".".join([name, *kinds]), furniture, article and not furniture
