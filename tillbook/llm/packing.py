@@ -27,7 +27,7 @@ _CACHED = 400_000  # parts whose ids a worker remembers
 _BLOCK = 1 << 20  # token ids handed over at a time
 
 
-class ByteLevelEncoder:
+class ByteLevelEncoder(dict):
     """Ids of whole texts, as little-endian 32-bit integers in bytes.
 
     Merges never cross the parts of a text, so each distinct part is encoded
@@ -36,21 +36,20 @@ class ByteLevelEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _CACHED:
+            self.clear()
+        self[part] = ids = self._ids(part)
+        return ids
+
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return self._ids(text)
-        parts = SPLIT.findall(text)
-        known = self.known
-        if len(known) > _CACHED:
-            known.clear()
-        for part in set(parts).difference(known):
-            known[part] = self._ids(part)
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
 
 
 @cache
