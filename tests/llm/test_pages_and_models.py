@@ -23,7 +23,7 @@ from tillbook.llm import jobs, language, nearest_vectors, ngram_join, packing, p
 
 def test_packing_is_a_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
-    texts = TEXTS + ["it's <|endoftext|> here", "  two  spaces \n\n", "1234 l'été"]
+    texts = TEXTS + ["it's <|endoftext|> here", "  two  spaces \n\n", "1234 l'été", "x" + " " * 1_500_000 + "y"]
     texts += [r["text"] for r in sf_documents(spark).limit(50).collect()]
     pieces = defaultdict(list)
     rows = packing.pack_documents(documents(spark, texts), jobs.vocabulary()).collect()

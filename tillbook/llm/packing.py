@@ -8,48 +8,53 @@ padded and no sequence crosses documents.
 
 from __future__ import annotations
 
+import re
+from array import array
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: The fast encoder runs out of stack on very long runs of white space.
+LONG_SPACE = re.compile(r"\s{1000}")
+
 MAX_LENGTH = 1024
 END_OF_DOCUMENT = 0
 
 #: How byte-level vocabularies split a text before merging: contractions,
 #: words, numbers and punctuation with the space before them, white space.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_CACHED = 400_000  # parts whose ids a worker remembers
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BLOCK = 1 << 20  # token ids handed over at a time
 
 
-class ByteLevelEncoder(dict):
-    """Ids of whole texts, as little-endian 32-bit integers in bytes.
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids by bytes.  Vocabulary files write printable bytes as their own
+    character and the others, in order, as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
+
 
-    Merges never cross the parts of a text, so each distinct part is encoded
-    once and remembered; prose repeats most of its words."""
+class ByteLevelEncoder:
+    """Ids of whole texts, as little-endian 32-bit integers in bytes."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= _CACHED:
-            self.clear()
-        self[part] = ids = self._ids(part)
-        return ids
+        words = {t: i for t, i in self.tokenizer.get_vocab().items() if t not in self.special}
+        # The same merges as the tokenizer's, several times as fast.
+        self.merge = tiktoken.Encoding(
+            "documents", pat_str=SPLIT, mergeable_ranks=merge_ranks(words), special_tokens={}
+        ).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
-            return self._ids(text)
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+        if LONG_SPACE.search(text) or any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.merge(text)).tobytes()
 
 
 @cache
@@ -78,7 +83,7 @@ def pack_documents(
     columns of `docs` are not read.  `max_length` must be a power of two."""
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    end = array("I", [END_OF_DOCUMENT]).tobytes()
 
     def table(rows, batch):
         doc, start, length, ids, tokens = zip(*rows) if rows else [()] * 5
