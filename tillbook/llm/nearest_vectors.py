@@ -26,7 +26,7 @@ PROJECTIONS = 48
 #: them.  Fewer than 70 % of 48 windows happens to 1 in 500 such vectors.
 WIDTH = 1.5
 THRESHOLD = 0.7
-GROWTH = 1.3
+GROWTH = 1.1
 FIRST_RADIUS = 0.1
 BLOCK = 16_384  # vectors in a block, on average
 QUERIES = 4_096  # queries that a block answers in one task, on average
@@ -47,18 +47,21 @@ class CollisionIndex:
         values = units @ directions
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(values.T, self.order, axis=1)
+        self.radius = FIRST_RADIUS
 
     def search(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indices and cosines of vectors verified for a unit query, where
+        """Indices and cosines of the `k` nearest vectors verified for a unit
+        query, and of those that tie with them, where
         `own` marks those that may not be returned.
 
-        Ends when `k` of them are within the radius, or all have been verified."""
+        Ends when `k` of them are within the radius, or all have been verified.
+        Starts a little under the radius at which the last search ended."""
         centre = query @ self.directions
         lines = range(len(self.values))
         low = np.array([np.searchsorted(self.values[i], centre[i]) for i in lines])
         high = low.copy()
         hits = np.zeros(len(self.units), np.int16)
-        needed, radius = int(THRESHOLD * len(self.values)), FIRST_RADIUS
+        needed, radius = int(THRESHOLD * len(self.values)), self.radius
         seen = own.copy()
         found, cosines = np.zeros(0, np.int64), np.zeros(0)
         while True:
@@ -70,11 +73,18 @@ class CollisionIndex:
                 low[i], high[i] = min(left, low[i]), max(right, high[i])
             new = np.flatnonzero((hits >= needed) & ~seen)
             seen[new] = True
-            found, cosines = np.r_[found, new], np.r_[cosines, _dots(self.units[new], query)]
+            # All products at once cost less than copying most vectors.
+            fresh = (self.units @ query)[new] if 8 * len(new) > len(seen) else self.units[new] @ query
+            found, cosines = np.r_[found, new], np.r_[cosines, fresh]
             near = np.count_nonzero(cosines >= 1 - radius * radius / 2)
             if near >= k or seen.all():
-                return found, cosines
+                break
             radius *= GROWTH
+        self.radius = max(FIRST_RADIUS, radius / GROWTH**2)
+        if len(found) > k:  # only the best are worth exact cosines
+            best = cosines >= np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9
+            found = found[best]
+        return found, _dots(self.units[found], query)
 
 
 def _usable(id_col: str, vector_col: str):
