@@ -33,7 +33,7 @@ from tillbook.plans.staging import stage
 
 WORDS = 5
 KEYS = 12
-GROUPS = 64
+GROUPS = 256
 LEAF = 16
 #: Smallest similarity, in hundredths.
 SIMILARITY = 75
@@ -43,7 +43,7 @@ SLOTS = 1 << 24  # bits of the filter for documents to verify, at most 2 MB
 
 #: Group counts are stored in a byte, rounded up to one of these levels, so
 #: that sums of minima still bound the overlap.
-LEVELS = np.unique(np.r_[np.arange(128), np.ceil(128 * 1.2 ** np.arange(1, 129))]).astype(np.int64)
+LEVELS = np.unique(np.r_[np.arange(128), np.ceil(128 * 1.13 ** np.arange(1, 129))]).astype(np.int32)
 _END = np.iinfo(np.int64).max  # fills up short key lists
 
 
@@ -127,7 +127,7 @@ class _Points:
         group counts, and have no lower key under which they meet too."""
         keep = self.part[i] != self.part[j]
         i, j = i[keep], j[keep]
-        shared = np.minimum(self.counts[i], self.counts[j]).sum(axis=1)
+        shared = np.minimum(self.counts[i], self.counts[j]).sum(axis=1, dtype=np.int64)
         shared = np.minimum(shared, np.minimum(self.n[i], self.n[j]))
         close = (100 + SIMILARITY) * shared >= SIMILARITY * (self.n[i] + self.n[j])
         i, j = i[close], j[close]
@@ -155,7 +155,7 @@ def _leaf_wave(points: _Points, near: int, far: int):
         a = a[100 * most[a] >= SIMILARITY * least[a + apart]]
         if not len(a):
             return  # sizes only grow further apart
-        shared = np.minimum(corner[a], corner[a + apart]).sum(axis=1)
+        shared = np.minimum(corner[a], corner[a + apart]).sum(axis=1, dtype=np.int64)
         a = a[(100 + SIMILARITY) * shared >= SIMILARITY * (least[a] + least[a + apart])]
         for some in np.array_split(a, len(a) // 256 + 1):
             i = (some[:, None] * LEAF + inner).ravel()
