@@ -111,6 +111,6 @@ def test_models_run_over_whole_tables(spark, folder):
     stores = jobs.daily_store_sales(spark, folder).select("localid").distinct().count()
     assert len(forecast) == 14 * stores and forecast.forecast_gross.notna().all()
     scores = jobs.closing_anomaly_scores(spark, folder)
-    assert scores.count() == jobs.sales_header(spark, folder).count()
+    assert scores.count() == jobs.closings(spark, folder).count()
     clusters = jobs.store_mix_clusters(spark, folder).toPandas()
     assert set(clusters.localid) == set(pd.unique(_pd(spark, folder, "ticketitems").localid))

@@ -20,6 +20,7 @@ from tillbook.operators import analytics, assignment, closings as closing_ops, g
 from tillbook.operators import quality, sales, sketches, tenders
 from tillbook.plans.load import LoadInterrupted, run_load, upsert_closings
 from tillbook.plans.preview import export_report, run_preview
+from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id, shared_folder
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import FACT_SCHEMAS
@@ -387,8 +388,10 @@ def closing_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Robust anomaly scores of every closing."""
     src = _src(spark, folder)
     features = models.closing_features(
-        _sales_header(src), _payment_summary(src), _rounding_summary(src), _deposits(src)
+        _closings(src), _sales_header(src), _payment_summary(src), _rounding_summary(src), _deposits(src)
     )
+    # Medians, deviations and scores all read the features: compute them once.
+    features = stage(features, os.path.join(shared_folder(spark), f"features-{new_run_id()}"))
     return models.closing_anomaly_scores(features)
 
 
@@ -412,7 +415,7 @@ def source_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
     rejected = quality.quarantine(quality.source_tables(_src(spark, folder)))
     path = os.path.join(shared_folder(spark), f"quarantine-{new_run_id()}")
     rejected.write.partitionBy("table_name", "reason").parquet(path)
-    return quality.rejection_counts(spark.read.parquet(path))
+    return quality.rejection_counts(spark.read.schema(rejected.schema).parquet(path))
 
 
 def orphan_discounts(spark: SparkSession, folder: str) -> DataFrame:

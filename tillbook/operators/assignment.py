@@ -140,7 +140,7 @@ def boundary_tickets(assignment: DataFrame) -> DataFrame:
 def unassigned_tickets(assignment: DataFrame, tickets: DataFrame) -> DataFrame:
     """Shop tickets with a numeric number that no closing covers."""
     t = (
-        numbered_tickets(tickets)
+        tickets.where(F.col("ticketnumber").rlike("^[0-9]+$"))  # of any length
         .where(F.col("localid").between(100, 999))
         .dropDuplicates(list(TICKET_KEY))
         .select(*TICKET_KEY, "documenttype", "invoicetype")

@@ -28,7 +28,7 @@ def transfer_edges(guide_lines_df: DataFrame) -> DataFrame:
     )
 
 
-def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """(source, target, hops) for every pair joined by a directed path."""
     edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     reached = edges.where(F.col("src") != F.col("dst")).select(
@@ -37,8 +37,6 @@ def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     frontier = reached
     hops = 1
     while True:
-        if max_rounds is not None and hops >= max_rounds:
-            break
         step = (
             frontier.join(edges, frontier["target"] == edges["src"])
             .select(F.col("source"), F.col("dst").alias("target"))

@@ -19,7 +19,6 @@ from tillbook.functions.keys import address_key, date_and_hour, whole_amount
 from tillbook.functions.vat import money, vat_net_first
 from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
-from tillbook.operators.lookup import bounded_broadcast
 from tillbook.operators.sales import SALE, conform, drop_zero_quantity
 from tillbook.sources.schemas import CLOSING_KEY, TICKET_KEY
 
@@ -44,7 +43,7 @@ def resolve_destination(df: DataFrame, addresses: DataFrame, own_store: str | No
 
     Two sites matching a used address fail the job.
     """
-    index = bounded_broadcast(address_index(addresses))
+    index = address_index(addresses)
     is_transfer = F.col("patent").isin(*TRANSFER_PATENTS)
     keyed = df.withColumn("_addr", F.when(is_transfer, address_key("deliveryaddress")))
     joined = keyed.join(index, on="_addr", how="left")
@@ -74,7 +73,7 @@ def unresolved_guide_addresses(dispatch: DataFrame, addresses: DataFrame) -> Dat
         address_key("deliveryaddress").alias("address")
     )
     known = addresses.select(address_key("address").alias("address")).distinct()
-    unmatched = transfers.join(bounded_broadcast(known), on="address", how="left_anti")
+    unmatched = transfers.join(known, on="address", how="left_anti")
     return unmatched.groupBy("address").agg(F.count(F.lit(1)).alias("rows"))
 
 

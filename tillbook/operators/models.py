@@ -1,7 +1,7 @@
 """Forecasts, anomaly scores and store segments built on the closing facts.
 
 * daily_sales_forecast: seasonal profile per store and weekday over the
-  recent history, projected over the next days.
+  whole history, weighted by age, projected over the next days.
 * closing_anomaly_scores: robust z-scores (median and MAD per register) of
   each closing's sales, discount, cancellation, rounding and cash-gap figures.
 * store_mix_clusters: k-means over each store's item and payment-mode mix.
@@ -12,7 +12,7 @@ ML, which trains on the per-store feature vectors (one row per store).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import day_key
@@ -21,37 +21,41 @@ from tillbook.sources.schemas import REGISTER, TICKET_KEY
 
 # Median absolute deviation to standard deviation under normality.
 MAD_SCALE = 1.4826
+# Mean absolute deviation to standard deviation under normality.
+MEAN_SCALE = 1.2533
+# Length of the vectors that a store's shares are hashed into.
+MIX_SLOTS = 1024
 
 
-def daily_sales_forecast(daily: DataFrame, horizon: int = 14, lookback_days: int = 56) -> DataFrame:
+def daily_sales_forecast(daily: DataFrame, horizon: int = 14, half_life: int = 28) -> DataFrame:
     """Forecast each store's daily gross sales for `horizon` days after its
     last day of history.
 
     daily: localid, day, grossamount (one row per store and day with sales).
-    The forecast for a day is the store's mean gross on the same weekday over
-    the last `lookback_days` days of its history, scaled by the ratio of the
-    last four weeks to that whole window (a simple level adjustment); when a
-    weekday has no history the store's overall recent daily mean is used.
+    All history counts, a day `half_life` days before the last one half as much
+    as that.  The forecast is the store's weighted mean gross of the same weekday
+    (of all days, where the weekday has no history), scaled by how the mean of
+    recent days, which forgets four times as fast, compares to the whole.
     """
     hist = daily.select("localid", "day", F.col("grossamount").cast("double").alias("gross"))
     last = hist.groupBy("localid").agg(F.max("day").alias("last_day"))
-    recent = hist.join(last, on="localid").where(
-        F.col("day") > F.date_sub(F.col("last_day"), lookback_days)
+    age = F.datediff("last_day", "day")
+    weighted = hist.join(last, on="localid").withColumns(
+        {"w": F.pow(F.lit(0.5), age / half_life), "w_recent": F.pow(F.lit(0.5), 4 * age / half_life)}
     )
-    weekday = recent.groupBy("localid", F.dayofweek("day").alias("dow")).agg(
-        F.avg("gross").alias("dow_mean")
-    )
-    level = recent.groupBy("localid", "last_day").agg(
-        F.avg("gross").alias("window_mean"),
-        F.avg(F.when(F.col("day") > F.date_sub(F.col("last_day"), 28), F.col("gross"))).alias("recent_mean"),
-        F.count(F.lit(1)).alias("history_days"),
+
+    def mean(weight: str):
+        return F.sum(F.col("gross") * F.col(weight)) / F.sum(weight)
+
+    weekday = weighted.groupBy("localid", F.dayofweek("day").alias("dow")).agg(mean("w").alias("dow_mean"))
+    level = weighted.groupBy("localid", "last_day").agg(
+        mean("w").alias("window_mean"), mean("w_recent").alias("recent_mean"), F.count(F.lit(1)).alias("history_days")
     )
-    future = level.select(
-        "localid", "last_day", "window_mean", "recent_mean", "history_days",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"),
+    future = level.withColumn(
+        "day", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon)))
     ).withColumn("dow", F.dayofweek("day"))
     joined = future.join(weekday, on=["localid", "dow"], how="left")
-    ratio = F.when(F.col("window_mean") > 0, F.coalesce(F.col("recent_mean"), F.col("window_mean")) / F.col("window_mean")).otherwise(F.lit(1.0))
+    ratio = F.when(F.col("window_mean") > 0, F.col("recent_mean") / F.col("window_mean")).otherwise(F.lit(1.0))
     base = F.coalesce(F.col("dow_mean"), F.col("window_mean"))
     return joined.select(
         "localid",
@@ -65,25 +69,30 @@ def daily_sales_forecast(daily: DataFrame, horizon: int = 14, lookback_days: int
 
 
 def closing_features(
+    closings_df: DataFrame,
     header: DataFrame,
     payments_rows: DataFrame,
     rounding_rows: DataFrame,
     deposit_rows: DataFrame,
 ) -> DataFrame:
     """Per closing: gross sales, discount share, cancellation discount,
-    rounding and cash gap (cash takings minus deposits)."""
+    rounding and cash gap (cash takings minus deposits).  Closings without any
+    of these count 0 there."""
     cash = payments_rows.where(F.col("paymentid") == 1).groupBy("id").agg(
         F.sum("grossamount").alias("_cash")
     )
     rounding = rounding_rows.groupBy("id").agg(F.sum("grossamount").alias("_rounding"))
     deposited = deposit_rows.groupBy("id").agg(F.sum("amount").alias("_deposited"))
-    base = header.select(
+    money = ("grossamounttotal", "discountamountsale", "discountamountsalecancel")
+    base = closings_df.select("id", "localid", "pos", "closed").join(
+        header.select("id", *money), on="id", how="left"
+    ).na.fill(0, list(money)).select(
         "id", "localid", "pos", "closed",
         F.col("grossamounttotal").cast("double").alias("gross"),
         F.when(
             (F.col("grossamounttotal") + F.col("discountamountsale")) != 0,
             F.col("discountamountsale") / (F.col("grossamounttotal") + F.col("discountamountsale")),
-        ).cast("double").alias("discount_share"),
+        ).otherwise(F.lit(0)).cast("double").alias("discount_share"),
         F.col("discountamountsalecancel").cast("double").alias("cancel_discount"),
     )
     out = base.join(cash, on="id", how="left").join(rounding, on="id", how="left").join(
@@ -115,12 +124,16 @@ def closing_anomaly_scores(features: DataFrame) -> DataFrame:
         *REGISTER, *[F.abs(F.col(c) - F.col(f"_med_{c}")).alias(f"_dev_{c}") for c in FEATURES]
     )
     mads = deviations.groupBy(*REGISTER).agg(
-        *[F.percentile_approx(f"_dev_{c}", 0.5, 10_000).alias(f"_mad_{c}") for c in FEATURES]
+        *[F.percentile_approx(f"_dev_{c}", 0.5, 10_000).alias(f"_mad_{c}") for c in FEATURES],
+        *[F.avg(f"_dev_{c}").alias(f"_mean_{c}") for c in FEATURES],
     )
     scored = with_med.join(mads, on=list(REGISTER))
     z = {}
     for c in FEATURES:
-        scale = F.col(f"_mad_{c}") * F.lit(MAD_SCALE)
+        # Where most closings are alike, the mean deviation still tells a rare one.
+        scale = F.when(F.col(f"_mad_{c}") > 0, F.col(f"_mad_{c}") * MAD_SCALE).otherwise(
+            F.col(f"_mean_{c}") * MEAN_SCALE
+        )
         z[f"z_{c}"] = F.when(scale > 0, (F.col(c) - F.col(f"_med_{c}")) / scale).otherwise(F.lit(0.0))
     scored = scored.withColumns(z)
     score = F.greatest(*[F.abs(F.col(f"z_{c}")) for c in FEATURES])
@@ -130,22 +143,18 @@ def closing_anomaly_scores(features: DataFrame) -> DataFrame:
     )
 
 
-def store_mix_features(tickets: DataFrame, items: DataFrame, payments: DataFrame, top_items: int = 20) -> DataFrame:
-    """Per store: share of lines of the chain's `top_items` most common items,
+def store_mix_features(tickets: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per store: share of lines of every item,
     share of takings per payment mode and mean lines per sale ticket."""
     lines = items.where(F.col("item").isNotNull())
-    common = lines.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
-    # Top-N by a sort with a limit: partial top-N per partition, then a merge.
-    top = common.orderBy(F.col("_n").desc(), F.col("item")).limit(top_items).select(
-        "item", F.concat(F.lit("item_"), F.col("item")).alias("feature")
-    )
     store_lines = lines.groupBy("localid").agg(F.count(F.lit(1)).alias("_lines"))
-    item_mix = lines.join(F.broadcast(top), on="item").groupBy("localid", "feature").agg(
+    item_mix = lines.groupBy("localid", F.concat(F.lit("item_"), "item").alias("feature")).agg(
         F.count(F.lit(1)).alias("_k")
     ).join(store_lines, on="localid").select("localid", "feature", (F.col("_k") / F.col("_lines")).alias("value"))
 
     sale_keys = tickets.where(F.col("documenttype") == SALE).select(*TICKET_KEY).distinct()
-    pays = payments.where(F.col("amount") > 0).join(sale_keys, on=list(TICKET_KEY), how="left_semi")
+    # Registers send some payment rows again; equal rows count once.
+    pays = payments.where(F.col("amount") > 0).distinct().join(sale_keys, on=list(TICKET_KEY), how="left_semi")
     store_pay = pays.groupBy("localid").agg(F.sum("amount").alias("_total"))
     pay_mix = pays.groupBy("localid", F.format_string("mode_%d", F.col("paymentmode")).alias("feature")).agg(
         F.sum("amount").alias("_amt")
@@ -162,40 +171,50 @@ def store_mix_features(tickets: DataFrame, items: DataFrame, payments: DataFrame
 
 
 def store_mix_clusters(features_long: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster stores with k-means over their standardised feature vectors.
+    """Cluster stores with k-means over their feature vectors.
 
-    features_long: localid, feature, value (one row per store and feature).
-    Returns localid, cluster, distance to the cluster centre and the store's
-    three most distinctive features (largest standardised values).
+    features_long: localid, feature, value (one row per store and feature; a
+    missing one is 0).  Values are scaled by each feature's deviation over all
+    stores and hashed into vectors of a fixed length, so any number of items
+    counts.  Returns localid, cluster, distance to the cluster centre and the
+    store's three most distinctive features (largest standardised values).
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    names = sorted(r["feature"] for r in features_long.select("feature").distinct().collect())
-    wide = features_long.groupBy("localid").pivot("feature", names).agg(F.first("value")).na.fill(0.0)
-    assembled = VectorAssembler(inputCols=names, outputCol="_raw").transform(wide)
-    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
-    scaled = scaler.transform(assembled)
-    n_stores = scaled.count()
-    k = max(1, min(k, n_stores))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    clustered = model.transform(scaled)
-    centres = model.clusterCenters()
-    centre_rows = [(i, [float(x) for x in c]) for i, c in enumerate(centres)]
-    spark = features_long.sparkSession
-    centre_df = spark.createDataFrame(centre_rows, "cluster int, centre array<double>")
-    from pyspark.ml.functions import vector_to_array
-
-    arr = clustered.withColumn("_v", vector_to_array("features")).join(F.broadcast(centre_df), on="cluster")
-    dist = F.sqrt(F.aggregate(F.zip_with("_v", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
-    named = F.arrays_zip(F.col("_v").alias("z"), F.array(*[F.lit(n) for n in names]).alias("name"))
-    top3 = F.slice(
-        F.sort_array(F.transform(named, lambda s: F.struct((-s["z"]).alias("k"), s["name"].alias("n"))), True),
-        1, 3,
-    )
-    return arr.select(
-        "localid",
-        F.col("cluster").cast("int").alias("cluster"),
-        F.round(dist, 4).alias("distance"),
-        F.transform(top3, lambda s: s.getField("n")).alias("top_features"),
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    stores = features_long.select("localid").distinct().agg(F.count("*").alias("_stores"))
+    mean = F.col("_sum") / F.col("_stores")
+    spread = features_long.groupBy("feature").agg(
+        F.sum("value").alias("_sum"), F.sum(F.col("value") * F.col("value")).alias("_squares")
+    ).join(F.broadcast(stores)).select(
+        "feature", mean.alias("_mean"),
+        F.sqrt(F.greatest(F.col("_squares") / F.col("_stores") - mean * mean, F.lit(0.0))).alias("_std"),
+    ).where(F.col("_std") > 1e-12)
+    scaled = features_long.join(spread, on="feature").select(
+        "localid", "feature", (F.col("value") / F.col("_std")).alias("x"),
+        ((F.col("value") - F.col("_mean")) / F.col("_std")).alias("z"),
+    )
+    sign = F.when(F.hash("feature") % 2 == 0, 1.0).otherwise(-1.0)
+    slots = scaled.groupBy("localid", F.pmod(F.xxhash64("feature"), F.lit(MIX_SLOTS)).alias("slot")).agg(
+        F.sum(F.col("x") * sign).alias("x")
+    )
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "x")))
+    vectors = features_long.select("localid").distinct().join(
+        slots.groupBy("localid").agg(by_slot.alias("_slots")), on="localid", how="left"
+    ).select("localid", array_to_vector(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.lit(MIX_SLOTS - 1).cast("long")),
+        lambda i: F.coalesce(F.try_element_at("_slots", i), F.lit(0.0)),
+    )).alias("features"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    centre_df = features_long.sparkSession.createDataFrame(centres, "cluster int, centre array<double>")
+    placed = model.transform(vectors).withColumn("_v", vector_to_array("features")).join(F.broadcast(centre_df), on="cluster")
+    squares = F.aggregate(F.zip_with("_v", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    largest_first = Window.partitionBy("localid").orderBy(F.desc("z"), "feature")
+    top = scaled.withColumn("n", F.row_number().over(largest_first)).where(F.col("n") <= 3).groupBy("localid").agg(
+        F.array_sort(F.collect_list(F.struct("n", "feature")))["feature"].alias("top_features")
+    )
+    return placed.join(top, on="localid", how="left").select(
+        "localid", F.col("cluster").cast("int").alias("cluster"), F.round(F.sqrt(squares), 4).alias("distance"),
+        "top_features",
     )

@@ -18,7 +18,6 @@ from tillbook.functions.keys import line_code
 from tillbook.functions.vat import mean_3dp, money, vat_net_first, vat_tax_first
 from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
-from tillbook.operators.lookup import bounded_broadcast
 from tillbook.sources.schemas import FACT_SCHEMAS, TICKET_KEY
 
 SALE = "sale"
@@ -67,7 +66,7 @@ def ticket_lines(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def with_measure(lines: DataFrame, measures: DataFrame) -> DataFrame:
     """Attach the unit of measure; a NULL or unknown measure drops the line.
     The measure table is broadcast once its size is proven small."""
-    units = bounded_broadcast(
+    units = (
         measures.select(
             F.col("id").alias("measure"),
             F.col("id").alias("idmeasure"),

@@ -18,7 +18,6 @@ from tillbook.functions.keys import default_if_null
 from tillbook.functions.vat import money, vat_tax_first
 from tillbook.operators.assignment import document_filter, pairs_for
 from tillbook.operators.closings import closing_columns
-from tillbook.operators.lookup import bounded_broadcast
 from tillbook.operators.sales import INVOICE, RECEIPT, SALE, conform
 from tillbook.sources.schemas import TICKET_KEY
 
@@ -27,7 +26,7 @@ def valid_payments(payments: DataFrame, modes: DataFrame, excluded: tuple[int, .
     """Payments with a known mode other than the excluded ones (employee
     account), with the mode's name.  Manual ticket numbers never reach this
     step: the interval join only assigns numeric tickets."""
-    known = bounded_broadcast(
+    known = (
         modes.where(~F.col("id").isin(*excluded)).select(F.col("id").alias("paymentmode"), F.col("name"))
     )
     return payments.join(known, on="paymentmode", how="inner")

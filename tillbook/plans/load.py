@@ -23,6 +23,8 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from tillbook.operators import guides, sales, tenders
 from tillbook.functions.keys import ntz_literal
 from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import stage
-from tillbook.plans.warehouse import Warehouse, new_run_id
+from tillbook.plans.warehouse import REPLACING, Warehouse, new_run_id
 from tillbook.sources.readers import Sources, read_ledger
 from tillbook.sources.schemas import FACT_SCHEMAS
 
@@ -240,7 +242,9 @@ def run_load(
     staging = warehouse.staging_folder(run_id)
     pending = stage(pending, f"{staging}/pending")
     bounds = closing_day_bounds(pending)
-    days = (bounds[2], bounds[3]) if bounds else None
+    if bounds is None:
+        return LoadResult(run_id, pending, pending.select("id", F.lit("").alias("module")), warehouse)
+    days = (bounds[2], bounds[3])
     src = within_closing_days(src, pending, bounds)
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
@@ -248,28 +252,31 @@ def run_load(
     gates = cascade_gates(src, pending, cfg, staging, assigned) if cfg.cascade_skip else {}
 
     ran: list[DataFrame] = []
+    settled: list[DataFrame] = []
     for module in cfg.modules:
-        scope = pending
-        if module in gates:
-            scope = scope.join(gates[module], on="id", how="left_semi")
         done = warehouse.table("load_log", days).where(F.col("module") == module).select("id")
-        todo = stage(scope.join(done, on="id", how="left_anti"), f"{staging}/todo_{module}")
+        unsettled = pending.join(done, on="id", how="left_anti")
+        # A closing that the cascade rule keeps from a module is settled for it too.
+        settled.append(unsettled.select("id", F.lit(module).alias("module"), "closed"))
+        if module in gates:
+            unsettled = unsettled.join(gates[module], on="id", how="left_semi")
+        todo = stage(unsettled, f"{staging}/todo_{module}")
         todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
         facts = module_facts(module, src, todo, cfg, todo_pairs)
-        for table, rows in facts.tables.items():
-            new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
-            warehouse.append(table, new_rows, run_id)
-            hook(table, run_id)
-        facts.release()
+        try:
+            for table, rows in facts.tables.items():
+                new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
+                warehouse.append(table, new_rows, run_id)
+                hook(table, run_id)
+        finally:
+            facts.release()
         ran.append(todo.select("id", F.lit(module).alias("module"), "closed"))
 
     # One log append for all modules of the run.  Should the run stop before
     # it, the restart recomputes those modules and every fact append above
     # skips the closings its table already holds, so nothing is written twice.
-    modules_run = pending.sparkSession.createDataFrame([], "id string, module string, closed timestamp_ntz")
-    for part in ran:
-        modules_run = modules_run.unionByName(part)
-    warehouse.append("load_log", modules_run, run_id)
+    modules_run = reduce(DataFrame.unionByName, ran)
+    warehouse.append("load_log", reduce(DataFrame.unionByName, settled), run_id)
     hook("load_log", run_id)
 
     # Every pending closing has now gone through every selected module.
@@ -295,14 +302,17 @@ def upsert_closings(
     warehouse: Warehouse,
     ids: DataFrame,
     cfg: LoadConfig | None = None,
+    after_write: WriteHook | None = None,
 ) -> DataFrame:
     """Recompute the seven fact tables for the given closing ids and make the
-    new rows current, replacing (not duplicating) their earlier facts.
+    new rows current, replacing (not duplicating) their earlier facts.  Until
+    the last write, which records all replacements, readers see the earlier ones.
 
     Returns one row per id and table with the rows the table now holds.
     """
     cfg = cfg or LoadConfig()
-    run_id = new_run_id()
+    run_id = new_run_id() + REPLACING
+    hook = after_write or (lambda table, run: None)
     found = closing_ops.closings(src.totals, LoadConfig(vat_rate=cfg.vat_rate))
     staging = warehouse.staging_folder(run_id)
     targets = stage(found.join(ids.select("id").distinct(), on="id", how="left_semi"), f"{staging}/targets")
@@ -311,12 +321,15 @@ def upsert_closings(
     tables_written: list[str] = []
     for module in MODULES:
         facts = module_facts(module, src, targets, cfg, assigned)
-        for table, rows in facts.tables.items():
-            warehouse.append(table, rows, run_id)
-            if table not in tables_written:
-                tables_written.append(table)
-    for table in tables_written:
-        warehouse.record_replacements(targets, table, run_id)
+        try:
+            for table, rows in facts.tables.items():
+                warehouse.append(table, rows, run_id)
+                hook(table, run_id)
+                if table not in tables_written:
+                    tables_written.append(table)
+        finally:
+            facts.release()
+    warehouse.record_replacements(targets, tables_written, run_id)
     counts = None
     for table in tables_written:
         per_id = warehouse.table(table).join(targets.select("id"), on="id", how="left_semi").groupBy("id").agg(

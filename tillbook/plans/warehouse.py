@@ -5,8 +5,8 @@ reader that filters on closing days prunes partitions.  Every appended row
 carries the id of the run that wrote it (`_run`).  Replacing a closing's facts
 (after source corrections) appends the new rows plus a record in
 `_replacements` naming the run whose rows are now current for that closing and
-table; readers keep, for a replaced closing, only the rows of that run.  No
-file is ever rewritten or removed, so an interrupted write can always be
+table; readers keep, for a replaced closing, only the rows of that run, and
+ignore the rows of a replacing run until its record is written.  No file is ever rewritten or removed, so an interrupted write can always be
 retried.
 
 The folder should be on storage shared by the whole cluster.
@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillbook.sources.schemas import CLOSINGS, FACT_SCHEMAS, LOAD_LOG
 
@@ -32,6 +32,8 @@ REPLACEMENTS = StructType(
 )
 DAY_COLUMN = "closed_day"
 RUN_COLUMN = "_run"
+# Ends the ids of runs whose rows count only once they are recorded as replacements.
+REPLACING = "-replacing"
 
 
 def new_run_id() -> str:
@@ -85,7 +87,9 @@ class Warehouse:
         if table == "_replacements":
             full = REPLACEMENTS
         else:
-            full = StructType(list(TABLE_SCHEMAS[table].fields) + [StructField(RUN_COLUMN, StringType())])
+            # The day is declared, as a table that only got empty appends has no day folders.
+            own = [StructField(RUN_COLUMN, StringType()), StructField(DAY_COLUMN, DateType())]
+            full = StructType(list(TABLE_SCHEMAS[table].fields) + own)
         if not self._exists(table):
             return self.spark.createDataFrame([], full)
         reader = self.spark.read.schema(full)
@@ -98,9 +102,9 @@ class Warehouse:
         (first, last), when given, limits the read to closings closed on those
         calendar days, which prunes the table's day partitions."""
         raw = self._raw(table)
-        if days is not None and self._exists(table):
+        if days is not None:
             raw = raw.where(F.col(DAY_COLUMN).between(F.lit(days[0]), F.lit(days[1])))
-        if table in FACT_SCHEMAS and self._exists("_replacements"):
+        if table in FACT_SCHEMAS:
             latest = (
                 self._raw("_replacements")
                 .where(F.col("table_name") == table)
@@ -108,7 +112,8 @@ class Warehouse:
                 .agg(F.max(RUN_COLUMN).alias("_current"))
             )
             raw = raw.join(latest, on="id", how="left").where(
-                F.col("_current").isNull() | (F.col(RUN_COLUMN) == F.col("_current"))
+                F.when(F.col("_current").isNull(), ~F.col(RUN_COLUMN).endswith(REPLACING))
+                .otherwise(F.col(RUN_COLUMN) == F.col("_current"))
             )
         return raw.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
 
@@ -132,9 +137,10 @@ class Warehouse:
         out = out.hint("rebalance", DAY_COLUMN)
         out.write.mode("append").partitionBy(DAY_COLUMN).parquet(self.path(table))
 
-    def record_replacements(self, ids: DataFrame, table: str, run_id: str) -> None:
-        """Mark the rows of `run_id` as the current facts of `ids` in `table`."""
+    def record_replacements(self, ids: DataFrame, tables: list[str], run_id: str) -> None:
+        """Mark the rows of `run_id` as the current facts of `ids` in all of
+        `tables`, by one write: readers see all of them replaced or none."""
         rows = ids.select("id").distinct().select(
-            "id", F.lit(table).alias("table_name"), F.lit(run_id).alias(RUN_COLUMN)
+            "id", F.explode(F.array(*map(F.lit, tables))).alias("table_name"), F.lit(run_id).alias(RUN_COLUMN)
         )
         rows.write.mode("append").parquet(self.path("_replacements"))
