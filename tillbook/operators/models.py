@@ -205,6 +205,8 @@ def store_mix_clusters(features_long: DataFrame, k: int = 4, seed: int = 7) -> D
         F.sequence(F.lit(0).cast("long"), F.lit(MIX_SLOTS - 1).cast("long")),
         lambda i: F.coalesce(F.try_element_at("_slots", i), F.lit(0.0)),
     )).alias("features"))
+    # K-means needs as many different stores as clusters.
+    k = max(1, min(k, vectors.select("features").distinct().count()))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     centre_df = features_long.sparkSession.createDataFrame(centres, "cluster int, centre array<double>")
