@@ -87,3 +87,23 @@ def test_closing_day_filter_reaches_the_totals_scan(spark):
     cfg = LoadConfig(first_day=dt.date(2024, 10, 5), last_day=dt.date(2024, 10, 6), store=100)
     plan = plan_text(closing_ops.closings(src.totals, cfg))
     assert "EqualTo(localid,100)" in plan
+
+
+def test_an_old_closing_does_not_widen_the_ticket_scan(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    found = spark.sql(
+        "SELECT timestamp_ntz'2024-01-02 08:00:00' AS opened, timestamp_ntz'2024-01-03 01:00:00' AS closed"
+        " UNION ALL SELECT timestamp_ntz'2024-10-05 08:00:00', timestamp_ntz'2024-10-05 22:00:00'"
+    )
+    days = within_closing_days(src.with_tables(tickets=spark.sql(
+        "SELECT timestamp_ntz'2024-01-01 12:00:00' + make_dt_interval(id) AS opendate FROM range(366)"
+    )), found).tickets
+    assert sorted(str(r[0])[:10] for r in days.collect()) == ["2024-01-02", "2024-01-03", "2024-10-05"]
+
+
+def test_numbering_guide_lines_reads_the_ticket_lines_once(spark):
+    from tillbook import jobs
+
+    plan = jobs.guide_details(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves().mkString("\n").split("\n")
+    assert sum("umsignedquantity" in leaf for leaf in leaves) == 1

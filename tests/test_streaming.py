@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, spark_rows
 from tillbook import jobs
 from tillbook.operators import analytics
+from tillbook.plans.load import run_load
+from tillbook.plans.warehouse import Warehouse
 from tillbook.sources.readers import Sources
-from tillbook.sources.schemas import SOURCE_SCHEMAS, TICKET_KEY
+from tillbook.sources.schemas import FACT_SCHEMAS, SOURCE_SCHEMAS, TICKET_KEY
 from tillbook.streaming import feeds
 
 
@@ -96,7 +98,7 @@ def test_register_status(spark, split_extract):
     assert spark_rows(out) == spark_rows(want)
 
 
-def test_late_alerts_and_stream_load_match_batch(spark, split_extract):
+def test_late_alerts_match_batch(spark, split_extract):
     flat = tempfile.mkdtemp(prefix="run-")
     for table in SOURCE_SCHEMAS:
         _flat_or_file = os.path.join(split_extract, f"{table}.parquet")
@@ -113,14 +115,39 @@ def test_late_alerts_and_stream_load_match_batch(spark, split_extract):
         F.col("received") > F.col("closed") + F.expr("INTERVAL 1 HOUR"))
     assert spark_rows(alerts.select("id", *TICKET_KEY)) == spark_rows(want.select("id", *TICKET_KEY))
 
-    from tillbook.plans.warehouse import Warehouse
 
-    run2 = tempfile.mkdtemp(prefix="run-")
-    ledger = feeds.closing_load_stream(
-        spark, Sources(spark, flat), stream(spark, split_extract, "totals"),
-        Warehouse(spark, os.path.join(run2, "w")), os.path.join(run2, "totals"), os.path.join(run2, "cp"),
-    )
-    # Closings whose predecessor arrived in an earlier batch are complete; every
-    # pending closing is appended exactly once.
-    assert sorted(r["id"] for r in ledger.collect()) == sorted(
-        r["id"] for r in jobs.pending_closings(spark, flat).collect())
+def test_closing_load_equals_the_batch_load_whatever_the_order(spark):
+    """Closing records arrive newest first, one file a batch, and tickets after them."""
+    src = Sources(spark, data_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="run-")
+    for table in SOURCE_SCHEMAS:
+        df = src.table(table)
+        if table == "totals":
+            days = sorted(r[0] for r in df.select(F.to_date("closed")).distinct().collect() if r[0])
+            middle = F.lit(days[len(days) // 2])
+            late = F.coalesce(F.to_date("closed") >= middle, F.lit(True))
+            for i, part in enumerate([df.where(late), df.where(~late)]):
+                part.coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet", f"part={i}"))
+        else:
+            df.coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet", "part=0"))
+    streams = {t: stream(spark, folder, t) for t in SOURCE_SCHEMAS if t != "loaded_closings"}
+    run = tempfile.mkdtemp(prefix="run-")
+    streamed, batch = Warehouse(spark, os.path.join(run, "w")), Warehouse(spark, os.path.join(run, "b"))
+    for _ in range(2):  # the second run finds nothing new
+        feeds.closing_load_stream(spark, streams, src.loaded_closings, streamed, os.path.join(run, "landed"))
+    run_load(src, batch)
+    for table in ("closings", *FACT_SCHEMAS):
+        assert spark_rows(streamed.table(table)) == spark_rows(batch.table(table)), table
+
+
+def test_batches_read_landed_rows_of_their_days_only(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "landed")
+    table = feeds.LandingTable(spark, path, "ts timestamp_ntz, n int", F.to_date("ts"))
+    rows = spark.sql("SELECT timestamp_ntz'2024-03-01 10:00:00' + make_dt_interval(id) AS ts, int(id) AS n FROM range(9)")
+    table.land_new(rows, ["n"])
+    table.land_new(rows, ["n"])
+    one_day = rows.where("n = 4").withColumn(feeds.DAY, F.to_date("ts"))
+    found = table.read().where(feeds.on_days_of(one_day))
+    assert table.read().count() == 9 and [r["n"] for r in found.collect()] == [4]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_day" in plan

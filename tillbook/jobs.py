@@ -23,7 +23,7 @@ from tillbook.plans.preview import export_report, run_preview
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import Warehouse, new_run_id, shared_folder
 from tillbook.sources.readers import Sources
-from tillbook.sources.schemas import FACT_SCHEMAS
+from tillbook.sources.schemas import FACT_SCHEMAS, SOURCE_SCHEMAS
 from tillbook.streaming import feeds
 
 DEFAULT = LoadConfig()
@@ -290,7 +290,8 @@ def basket_size_stats(spark: SparkSession, folder: str) -> DataFrame:
 def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Item pairs bought together on at least 50 baskets."""
     src = _src(spark, folder)
-    return analytics.item_pair_affinity(src.tickets, src.ticketitems)
+    baskets = analytics.basket_items(src.tickets, src.ticketitems)
+    return analytics.item_pair_affinity(stage(baskets, os.path.join(shared_folder(spark), f"baskets-{new_run_id()}")))
 
 
 def discount_share_by_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,10 +567,9 @@ def stream_register_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closing_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Continuous load as closing records arrive; the ledger rows appended."""
+    """Land all source tables from their streams and load the new closings; the ledger rows appended."""
     run = _stream_folder(spark, "closing-stream")
-    totals = feeds.read_stream(spark, folder, "totals")
-    warehouse = Warehouse(spark, os.path.join(run, "warehouse"))
+    streams = {t: feeds.read_stream(spark, folder, t) for t in SOURCE_SCHEMAS if t != "loaded_closings"}
     return feeds.closing_load_stream(
-        spark, _src(spark, folder), totals, warehouse, os.path.join(run, "totals"), os.path.join(run, "_checkpoint")
+        spark, streams, _src(spark, folder).loaded_closings, Warehouse(spark, os.path.join(run, "warehouse")), run
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import SHOP_FIRST, SHOP_LAST
@@ -129,28 +129,19 @@ def store_item_outflow(detail: DataFrame, guide_detail: DataFrame) -> DataFrame:
 
 def closing_reconciliation(header: DataFrame, payments_rows: DataFrame, rounding_rows: DataFrame) -> DataFrame:
     """Per closing: reported sales against takings and rounding."""
-    sales = header.select("id", F.col("grossamounttotal").alias("_sales"))
-    takings = payments_rows.where(F.col("invoicetype").isin(RECEIPT, INVOICE)).groupBy("id").agg(
-        F.sum("grossamount").alias("_takings")
-    )
-    pay_ids = payments_rows.select("id").distinct()
-    rounding = rounding_rows.groupBy("id").agg(F.sum("grossamount").alias("_rounding"))
-    ids = sales.select("id").union(pay_ids).union(rounding.select("id")).distinct()
-    out = (
-        ids.join(sales, on="id", how="left")
-        .join(takings, on="id", how="left")
-        .join(rounding, on="id", how="left")
-    )
-    sales_gross = _zero_if_null(F.col("_sales"))
-    tender_gross = _zero_if_null(F.col("_takings"))
-    rounding_total = _zero_if_null(F.col("_rounding"))
-    return out.select(
-        "id",
-        money(sales_gross).alias("sales_gross"),
-        money(tender_gross).alias("tender_gross"),
-        money(rounding_total).alias("rounding"),
-        money(tender_gross - sales_gross - rounding_total).alias("difference"),
+    amounts = ("sales_gross", "tender_gross", "rounding")
+
+    def part(rows: DataFrame, name: str, amount: Column) -> DataFrame:
+        return rows.select("id", *(money(amount if a == name else F.lit(None)).alias(a) for a in amounts))
+
+    taken = F.when(F.col("invoicetype").isin(RECEIPT, INVOICE), F.col("grossamount"))
+    parts = (
+        part(header, "sales_gross", F.col("grossamounttotal"))
+        .unionByName(part(payments_rows, "tender_gross", taken))
+        .unionByName(part(rounding_rows, "rounding", F.col("grossamount")))
     )
+    sums = parts.groupBy("id").agg(*(money(_zero_if_null(F.sum(a))).alias(a) for a in amounts))
+    return sums.withColumn("difference", money(F.col("tender_gross") - F.col("sales_gross") - F.col("rounding")))
 
 
 def cash_deposit_gap(payments_rows: DataFrame, deposit_rows: DataFrame) -> DataFrame:
@@ -249,20 +240,25 @@ def basket_size_stats(tickets: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def item_pair_affinity(tickets: DataFrame, items: DataFrame, min_together: int = 50) -> DataFrame:
-    """Pairs of items bought together on at least `min_together` baskets.
-
-    Apriori pruning: a pair can reach the threshold only if both items do, so
-    candidate pairs are formed only between frequent items of the same basket
-    (a ticket, whose size is physically bounded), never across baskets.
-    """
+def basket_items(tickets: DataFrame, items: DataFrame) -> DataFrame:
+    """The items of every sale ticket, each once per ticket."""
     baskets = distinct_tickets(tickets.where(F.col("documenttype") == SALE)).select(*TICKET_KEY)
-    basket_items = (
+    return (
         items.where(F.col("item").isNotNull() & (F.col("umsignedquantity") > 0))
         .select(*TICKET_KEY, "item")
         .join(baskets, on=list(TICKET_KEY), how="left_semi")
         .distinct()
     )
+
+
+def item_pair_affinity(basket_items: DataFrame, min_together: int = 50) -> DataFrame:
+    """Pairs of items bought together on at least `min_together` baskets.
+    `basket_items` is read several times and is best stored first.
+
+    Apriori pruning: a pair can reach the threshold only if both items do, so
+    candidate pairs are formed only between frequent items of the same basket
+    (a ticket, whose size is physically bounded), never across baskets.
+    """
     counts = basket_items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     # N as a scalar subquery, evaluated once by Spark.
     n_baskets = basket_items.select(*TICKET_KEY).distinct().agg(F.count(F.lit(1))).scalar()

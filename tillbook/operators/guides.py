@@ -173,22 +173,11 @@ def sum_guide_items(per_line: DataFrame) -> DataFrame:
 
 
 def number_guide_lines(df: DataFrame) -> DataFrame:
-    """`position` 1..n across each closing, by guide number then item.
-
-    Numbering is done in two levels so that no task holds a whole closing:
-    rows are numbered within their guide, and each guide is offset by the row
-    count of the closing's earlier guides, taken from a per-guide summary.
-    """
-    in_guide = Window.partitionBy("id", "documentnumber").orderBy("item")
-    numbered = df.withColumn("_n", F.row_number().over(in_guide))
-    sizes = df.groupBy("id", "documentnumber").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("id").orderBy("documentnumber").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    return numbered.join(offsets.drop("_size"), on=["id", "documentnumber"]).withColumn(
-        "position", (F.col("_offset") + F.col("_n")).cast("int")
-    ).drop("_n", "_offset")
+    """`position` 1..n across each closing, by guide number then item.  A
+    closing holds the guides of one register between two Z reports, so its
+    window is small."""
+    in_closing = Window.partitionBy("id").orderBy("documentnumber", "item")
+    return df.withColumn("position", F.row_number().over(in_closing))
 
 
 def guide_transfer_matrix(lines: DataFrame) -> DataFrame:

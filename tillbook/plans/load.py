@@ -46,68 +46,51 @@ class LoadInterrupted(RuntimeError):
 WriteHook = Callable[[str, str], None]
 
 
-@dataclass
-class ModuleFacts:
-    """The fact tables one module builds for a set of closings, and the
-    intermediate results cached while they are written."""
-
-    tables: dict[str, DataFrame]
-    cached: list[DataFrame]
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
-
-
 def _is_rounding_row():
     return (F.col("paymentid") == ROUNDING_PAYMENT_ID) & (F.col("name") == ROUNDING_PAYMENT_NAME)
 
 
 def module_facts(
-    module: str, src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame | None = None
-) -> ModuleFacts:
-    """Build one module's facts for the given closings.  `assigned` holds
-    their (closing, ticket) pairs when already computed."""
+    module: str, src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame, staging: str
+) -> dict[str, DataFrame]:
+    """One module's fact tables for the given closings.  `assigned` holds their
+    (closing, ticket) pairs.  Lines that several tables are built from are
+    stored under `staging`."""
     rate = cfg.vat_rate
+    preview = cfg.profile == "preview"
     if module == "sales":
-        lines = sales.sale_lines(
-            closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
-        )
-        lines = lines.persist()
-        header = (
-            sales.preview_sales_header(closings_df, lines, rate)
-            if cfg.profile == "preview"
-            else sales.sales_header(closings_df, lines, rate)
-        )
-        return ModuleFacts(
-            {
-                "sales_detail": sales.sales_detail(closings_df, lines, rate),
-                "product_prices": sales.product_prices(closings_df, lines, rate),
-                "sales_header": header,
-            },
-            [lines],
+        lines = stage(
+            sales.sale_lines(
+                closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
+            ),
+            f"{staging}/sale_lines",
         )
+        header = sales.preview_sales_header if preview else sales.sales_header
+        return {
+            "sales_detail": sales.sales_detail(closings_df, lines, rate),
+            "product_prices": sales.product_prices(closings_df, lines, rate),
+            "sales_header": header(closings_df, lines, rate),
+        }
     if module == "payments":
-        rows = tenders.payment_summary(
-            closings_df, src.tickets, src.payments, src.paymentmodes, rate, assigned
-        )
-        return ModuleFacts({"tenders": rows}, [])
+        return {
+            "tenders": tenders.payment_summary(
+                closings_df, src.tickets, src.payments, src.paymentmodes, rate, assigned
+            )
+        }
     if module == "rounding":
         rows = tenders.rounding_summary(closings_df, src.tickets, assigned)
-        if cfg.profile == "preview":
-            rows = tenders.drop_zero_rounding(rows)
-        return ModuleFacts({"tenders": rows}, [])
+        return {"tenders": tenders.drop_zero_rounding(rows) if preview else rows}
     if module == "deposits":
-        return ModuleFacts({"deposits": tenders.deposits(closings_df, src.tickets, assigned)}, [])
+        return {"deposits": tenders.deposits(closings_df, src.tickets, assigned)}
     if module == "guides":
-        lines = guides.guide_lines(
-            closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses,
-            assigned,
-        ).persist()
-        return ModuleFacts(
-            {"guide_headers": guides.guide_headers(lines), "guide_details": guides.guide_details(lines, rate)},
-            [lines],
+        lines = stage(
+            guides.guide_lines(
+                closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses,
+                assigned,
+            ),
+            f"{staging}/guide_lines",
         )
+        return {"guide_headers": guides.guide_headers(lines), "guide_details": guides.guide_details(lines, rate)}
     raise ValueError(f"unknown module {module!r}")
 
 
@@ -143,33 +126,40 @@ def _ids_in(warehouse: Warehouse, table: str, module: str, days: tuple | None =
 TICKET_TABLES: tuple[str, ...] = ("tickets", "ticketitems", "discounts", "payments", "sheets", "dispatchguide")
 
 
-def closing_day_bounds(closings_df: DataFrame) -> tuple | None:
-    """(first opened day, last opened day, first closed day, last closed day)
-    of a set of closings; None when it is empty.  One small aggregate."""
-    row = closings_df.agg(
-        F.min(F.to_date("opened")).alias("lo"), F.max(F.to_date("closed")).alias("hi"),
-        F.min(F.to_date("closed")).alias("closed_lo"),
-    ).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"], row["closed_lo"], row["hi"]
+# Days between two closings below which their tickets are read in one stretch.
+READ_GAP = dt.timedelta(days=7)
+
+
+def closing_days(closings_df: DataFrame) -> list[tuple[dt.date, dt.date]]:
+    """The distinct (opened day, closed day) of a set of closings: a few per
+    calendar day, however many closings there are."""
+    days = closings_df.select(F.to_date("opened").alias("lo"), F.to_date("closed").alias("hi")).dropna().distinct()
+    return sorted((r["lo"], r["hi"]) for r in days.collect())
 
 
-def within_closing_days(src: Sources, closings_df: DataFrame, bounds: tuple | None = None) -> Sources:
+def _stretches(days: list[tuple[dt.date, dt.date]]) -> list[tuple[dt.date, dt.date]]:
+    """Sorted day ranges, those that overlap or nearly touch joined."""
+    out: list[tuple[dt.date, dt.date]] = []
+    for lo, hi in days:
+        if out and lo - out[-1][1] <= READ_GAP:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def within_closing_days(
+    src: Sources, closings_df: DataFrame, days: list[tuple[dt.date, dt.date]] | None = None
+) -> Sources:
     """The sources with every ticket table limited to the calendar days the
-    given closings span.  The bounds are literals, so they reach the Parquet
-    scan (row-group statistics, day partitions) and an incremental load reads
-    only the days it loads instead of the whole ticket history."""
-    bounds = bounds or closing_day_bounds(closings_df)
-    if bounds is None:
-        return src
-    lo = ntz_literal(bounds[0])
-    hi = ntz_literal(bounds[1] + dt.timedelta(days=1))
-    limited = {
-        name: src.table(name).where((F.col("opendate") >= lo) & (F.col("opendate") < hi))
-        for name in TICKET_TABLES
-    }
-    return src.with_tables(**limited)
+    given closings span.  The days are literals, so they reach the Parquet scan
+    (row-group statistics, day partitions): an incremental load reads the days
+    it loads, and one old closing adds its own days, not all those since."""
+    wanted = F.lit(False)
+    for lo, hi in _stretches(closing_days(closings_df) if days is None else days):
+        day = (F.col("opendate") >= ntz_literal(lo)) & (F.col("opendate") < ntz_literal(hi + dt.timedelta(days=1)))
+        wanted = wanted | day
+    return src.with_tables(**{name: src.table(name).where(wanted) for name in TICKET_TABLES})
 
 
 def ledger_ids(src: Sources, warehouse: Warehouse) -> DataFrame:
@@ -241,11 +231,12 @@ def run_load(
     # must not change it.
     staging = warehouse.staging_folder(run_id)
     pending = stage(pending, f"{staging}/pending")
-    bounds = closing_day_bounds(pending)
-    if bounds is None:
+    spans = closing_days(pending)
+    if not spans:
         return LoadResult(run_id, pending, pending.select("id", F.lit("").alias("module")), warehouse)
-    days = (bounds[2], bounds[3])
-    src = within_closing_days(src, pending, bounds)
+    closed_days = [closed for _, closed in spans]
+    days = (min(closed_days), max(closed_days))
+    src = within_closing_days(src, pending, spans)
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
     assigned = stage(assign_to_closing(pending, src.tickets), f"{staging}/assigned")
@@ -262,14 +253,10 @@ def run_load(
             unsettled = unsettled.join(gates[module], on="id", how="left_semi")
         todo = stage(unsettled, f"{staging}/todo_{module}")
         todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
-        facts = module_facts(module, src, todo, cfg, todo_pairs)
-        try:
-            for table, rows in facts.tables.items():
-                new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
-                warehouse.append(table, new_rows, run_id)
-                hook(table, run_id)
-        finally:
-            facts.release()
+        for table, rows in module_facts(module, src, todo, cfg, todo_pairs, staging).items():
+            new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
+            warehouse.append(table, new_rows, run_id)
+            hook(table, run_id)
         ran.append(todo.select("id", F.lit(module).alias("module"), "closed"))
 
     # One log append for all modules of the run.  Should the run stop before
@@ -320,15 +307,11 @@ def upsert_closings(
     assigned = stage(assign_to_closing(targets, src.tickets), f"{staging}/assigned")
     tables_written: list[str] = []
     for module in MODULES:
-        facts = module_facts(module, src, targets, cfg, assigned)
-        try:
-            for table, rows in facts.tables.items():
-                warehouse.append(table, rows, run_id)
-                hook(table, run_id)
-                if table not in tables_written:
-                    tables_written.append(table)
-        finally:
-            facts.release()
+        for table, rows in module_facts(module, src, targets, cfg, assigned, staging).items():
+            warehouse.append(table, rows, run_id)
+            hook(table, run_id)
+            if table not in tables_written:
+                tables_written.append(table)
     warehouse.record_replacements(targets, tables_written, run_id)
     counts = None
     for table in tables_written:

@@ -36,8 +36,8 @@ REPORT_DATASETS: tuple[tuple[str, str], ...] = (
 
 def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None = None) -> dict[str, DataFrame]:
     """The seven report datasets of a scope, as DataFrames (nothing written
-    but the shared ticket assignment, staged under `staging`, by default a
-    new folder under spark.checkpoint.dir)."""
+    but inputs they share, staged under `staging`, by default a new folder
+    under spark.checkpoint.dir)."""
     cfg = replace(cfg or LoadConfig(), profile="preview")
     staging = staging or os.path.join(shared_folder(src.spark), f"preview-staging-{new_run_id()}")
     found = stage(closing_ops.closings(src.totals, cfg), os.path.join(staging, "closings"))
@@ -45,8 +45,7 @@ def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None
     assigned = stage(assign_to_closing(found, src.tickets), os.path.join(staging, "assigned"))
     tables: dict[str, DataFrame] = {}
     for module in cfg.modules:
-        facts = module_facts(module, src, found, cfg, assigned)
-        for table, rows in facts.tables.items():
+        for table, rows in module_facts(module, src, found, cfg, assigned, staging).items():
             tables[table] = rows if table not in tables else tables[table].unionByName(rows)
     return {name: tables[table] for name, table in REPORT_DATASETS if table in tables}
 
@@ -61,7 +60,10 @@ def export_report(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet
     """Write each non-empty dataset to `<folder>/<name>`; returns the names
     written.  Rows are ordered by store, register and opening time."""
     written = []
+    run = f"report-staging-{new_run_id()}"
     for name, df in frames.items():
+        # Looking for rows, sampling for the sort and writing each read the rows.
+        df = stage(df, os.path.join(shared_folder(df.sparkSession), run, name))
         if df.isEmpty():
             continue
         ordered = order_closings(df)

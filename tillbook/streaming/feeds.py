@@ -67,6 +67,14 @@ def run_until_caught_up(stream: DataFrame, batch: Callable[[DataFrame, int], Non
     query.awaitTermination()
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """Whether a landed row lies on a day of `rows`.  The days of a batch are few
+    and become literals, so other days' partitions are not read."""
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    known = F.col(DAY).isin([d for d in days if d is not None])
+    return known | F.col(DAY).isNull() if None in days else known
+
+
 class LandingTable:
     """An append-only Parquet table partitioned by day, written per batch."""
 
@@ -86,18 +94,17 @@ class LandingTable:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 
-    def land_new(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Append the rows whose `key` (NULLs equal) has not landed yet;
-        returns them.  Replaying the same rows appends nothing."""
+    def land_new(self, rows: DataFrame, key: list[str]) -> None:
+        """Append the rows whose `key` (NULLs equal) has not landed yet.
+        Replaying the same rows appends nothing."""
         staged = rows.withColumn(DAY, self.day).dropDuplicates([DAY, *key])
-        landed = self.read().select(DAY, *key)
+        landed = self.read().where(on_days_of(staged)).select(DAY, *key)
         cond = reduce(
             lambda a, b: a & b,
             [staged[c].eqNullSafe(landed[c]) for c in [DAY, *key]],
         )
-        new = staged.join(landed, on=cond, how="left_anti").persist()
+        new = staged.join(landed, on=cond, how="left_anti")
         new.write.mode("append").partitionBy(DAY).parquet(self.path)
-        return new
 
 
 # Ticket feed deduplication ----------------------------------------------------
@@ -110,7 +117,7 @@ def dedup_ticket_feed(spark: SparkSession, tickets: DataFrame, target: str, chec
     table = LandingTable(spark, target, SOURCE_SCHEMAS["tickets"], F.to_date("opendate"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        table.land_new(df.select(*cols), cols).unpersist()
+        table.land_new(df.select(*cols), cols)
 
     run_until_caught_up(tickets, batch, checkpoint)
     return table.read().select(*cols)
@@ -143,7 +150,7 @@ def late_ticket_alerts(
         alerts = late.where(F.col("received") > deadline).select(
             "id", *TICKET_KEY, "received", wait.cast("long").alias("delay_seconds")
         )
-        table.land_new(alerts, ["id", *TICKET_KEY]).unpersist()
+        table.land_new(alerts, ["id", *TICKET_KEY])
 
     run_until_caught_up(tickets, batch, checkpoint)
     return table.read().select("id", *TICKET_KEY, "received", "delay_seconds")
@@ -186,15 +193,15 @@ def hourly_store_sales(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        sale_tickets.land_new(df.where(F.col("kind") == "t").select(*TICKET_KEY), list(TICKET_KEY)).unpersist()
+        sale_tickets.land_new(df.where(F.col("kind") == "t").select(*TICKET_KEY), list(TICKET_KEY))
         lines.land_new(
             df.where(F.col("kind") == "l").select(*TICKET_KEY, "line_id", "amount"), ["line_id"]
-        ).unpersist()
+        )
         touched = df.select("localid", hour.alias("window_start"), F.to_date("opendate").alias(DAY)).distinct()
-        days = touched.select(DAY).distinct()
-        t = sale_tickets.read().join(days, on=DAY, how="left_semi")
+        days = on_days_of(touched)
+        t = sale_tickets.read().where(days)
         t = t.withColumn("window_start", hour).join(touched, on=["localid", "window_start", DAY], how="left_semi")
-        per_ticket = lines.read().join(days, on=DAY, how="left_semi").groupBy(*TICKET_KEY).agg(
+        per_ticket = lines.read().where(days).groupBy(*TICKET_KEY).agg(
             F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")
         )
         hourly = t.join(per_ticket, on=list(TICKET_KEY), how="left").groupBy("localid", "window_start").agg(
@@ -249,15 +256,18 @@ def register_status(
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         zs.land_new(df.where(F.col("kind") == "z").select("localid", "pos", "ts", "znumber"),
-                    ["localid", "pos", "ts", "znumber"]).unpersist()
+                    ["localid", "pos", "ts", "znumber"])
         seen.land_new(df.where(F.col("kind") == "t").select("localid", "pos", "ts", "ticketnumber"),
-                      ["localid", "pos", "ts", "ticketnumber"]).unpersist()
+                      ["localid", "pos", "ts", "ticketnumber"])
         registers = df.select("localid", "pos").distinct()
         z = zs.read().join(registers, on=["localid", "pos"], how="left_semi")
         last = z.groupBy("localid", "pos").agg(
             F.max(F.struct("ts", "znumber")).alias("_last")
         ).select("localid", "pos", F.col("_last.ts").alias("last_closed"), F.col("_last.znumber").alias("last_znumber"))
-        t = seen.read().join(last, on=["localid", "pos"]).where(F.col("ts") > F.col("last_closed"))
+        # Tickets before the earliest of these closings' days count for none of them.
+        first_day = last.agg(F.to_date(F.min("last_closed"))).first()[0]
+        t = seen.read().where(F.col(DAY) >= F.lit(first_day))
+        t = t.join(last, on=["localid", "pos"]).where(F.col("ts") > F.col("last_closed"))
         since = t.groupBy("localid", "pos").agg(F.count(F.lit(1)).alias("tickets_since"))
         status = last.join(since, on=["localid", "pos"], how="left").select(
             "localid", "pos", "last_closed", "last_znumber",
@@ -278,37 +288,40 @@ def register_status(
 
 def closing_load_stream(
     spark: SparkSession,
-    src: Sources,
-    totals: DataFrame,
+    streams: dict[str, DataFrame],
+    ledger: DataFrame,
     warehouse,
-    landing: str,
-    checkpoint: str,
+    folder: str,
     cfg: LoadConfig | None = None,
 ) -> DataFrame:
-    """Run the incremental load as closing records arrive.
-
-    Each batch lands its closing records, then runs the load over all landed
-    records (so predecessors come from the whole history) with the other
-    source tables as given.  The ledger prevents loading a closing twice,
-    even when its record repeats or arrives late.
+    """Land every source table as it arrives, then load the closings not loaded yet.
+
+    `streams` holds one stream per source table and `ledger` the closings loaded
+    by an earlier system.  A run lands all that has arrived, each file once, and
+    only then loads: a closing's tickets and its predecessor count whatever the
+    order in which they came.  Run it again with the same `folder` and warehouse
+    to go on.  A closing is loaded once, so hold back days whose records may
+    still be on their way with the last day of `cfg`.
     """
     from tillbook.plans.load import run_load
 
-    cfg = cfg or LoadConfig()
-    landed = LandingTable(spark, landing, SOURCE_SCHEMAS["totals"], F.to_date("closed"))
-    cols = [f.name for f in SOURCE_SCHEMAS["totals"].fields]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        landed.land_new(df.select(*cols), cols).unpersist()
-        history = landed.read().select(*cols)
-        run_load(src.with_tables(totals=history), warehouse, cfg)
-
-    run_until_caught_up(totals, batch, checkpoint)
+    paths = {name: os.path.join(folder, name) for name in streams}
+    queries = [
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(folder, "_checkpoints", name))
+        .trigger(availableNow=True)
+        .start(paths[name])
+        for name, stream in streams.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
+    landed = {name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path) for name, path in paths.items()}
+    run_load(Sources(spark, frames={**landed, "loaded_closings": ledger}), warehouse, cfg)
     return warehouse.table("closings")
 
 
 __all__ = [
-    "read_stream", "run_until_caught_up", "LandingTable", "dedup_ticket_feed", "late_ticket_alerts",
+    "read_stream", "run_until_caught_up", "on_days_of", "LandingTable", "dedup_ticket_feed", "late_ticket_alerts",
     "hourly_store_sales", "register_status", "closing_load_stream", "latest_version",
 ]
 
