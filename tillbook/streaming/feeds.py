@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the register feeds.
 
-Every job reads its source tables as file streams and processes micro-batches
-with `foreachBatch`.  Each batch lands its rows in append-only Parquet tables
+Every job reads its source tables as file streams.  The closing load lands them
+and then runs the batch load; the other jobs process micro-batches with
+`foreachBatch`.  Each batch lands its rows in append-only Parquet tables
 (partitioned by day) after an anti-join against what has already landed, so a
 batch that is replayed after a failure writes nothing twice; the streaming
 checkpoint records which source files were consumed, so a restart neither
