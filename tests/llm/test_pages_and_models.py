@@ -165,7 +165,9 @@ def brute_groups(texts):
     return [(len(s), p) for s, p in zip(sets, part)]
 
 
-def test_similar_documents_as_by_all_pairs(spark, tmp_path):
+@pytest.mark.parametrize("chunk", [ngram_join.CHUNK, 7])
+def test_similar_documents_as_by_all_pairs(spark, tmp_path, monkeypatch, chunk):
+    monkeypatch.setattr(ngram_join, "CHUNK", chunk)
     draw = random.Random(3)
     texts = list(TEXTS) + ["a b", "A B", "b a", "a b c d e", "a b c d e f"]
     passage = [f"shared{i}" for i in range(30)]

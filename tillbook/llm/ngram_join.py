@@ -18,6 +18,10 @@ Links are searched in waves, from near to far in the order of sizes.  Points
 that are already connected need no further link between them, so a large group
 of near copies costs a few links each, not one for every pair, while pairs that
 are not connected are all looked at in the end.
+
+A hash that very many points share is dealt over chunks of bounded size.  The
+first wave brings the hash's first point to every chunk; the last ones, when
+each chunk is done, bring chunks together two by two.
 """
 
 from __future__ import annotations
@@ -37,8 +41,10 @@ GROUPS = 256
 LEAF = 16
 #: Smallest similarity, in hundredths.
 SIMILARITY = 75
-#: Leaf distances that a wave after the first looks at, up to.
+#: How much farther each wave after the first looks.
 REACH = 8
+#: Points under one key that a task holds at a time, on average.
+CHUNK = 1 << 14
 SLOTS = 1 << 24  # bits of the filter for documents to verify, at most 2 MB
 
 #: Group counts are stored in a byte, rounded up to one of these levels, so
@@ -118,7 +124,7 @@ class _Points:
 
     def __init__(self, rows: pd.DataFrame):
         self.id, self.part, self.n = (rows[c].to_numpy() for c in ("id", "part", "n"))
-        self.key = rows["key"].to_numpy()
+        self.key, self.cell, self.chunk = (rows[c].to_numpy() for c in ("key", "cell", "chunk"))
         self.counts = LEVELS[np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, GROUPS)]
         self.low = np.frombuffer(b"".join(rows["low"]), np.int64).reshape(-1, KEYS)
 
@@ -137,14 +143,15 @@ class _Points:
 
 
 def _first_wave(points: _Points) -> np.ndarray:
-    """Every point with the first one under its key."""
-    starts = np.flatnonzero(np.r_[True, points.key[1:] != points.key[:-1]])
+    """Every point with the first one under its key, which leads each of the key's cells."""
+    changes = (points.key[1:] != points.key[:-1]) | (points.cell[1:] != points.cell[:-1])
+    starts = np.flatnonzero(np.r_[True, changes])
     heads = np.repeat(starts, np.diff(np.r_[starts, len(points.key)]))
     return points.may_link(heads, np.arange(len(points.key)))
 
 
 def _leaf_wave(points: _Points, near: int, far: int):
-    """Pairs under one key whose leaves are `near` to `far` - 1 leaves apart."""
+    """Pairs in one cell whose leaves are `near` to `far` - 1 leaves apart."""
     size = len(points.n)
     starts = np.arange(0, size, LEAF)
     corner = np.maximum.reduceat(points.counts, starts)
@@ -164,14 +171,21 @@ def _leaf_wave(points: _Points, near: int, far: int):
             yield points.may_link(i[keep], j[keep])
 
 
-def _by_key(batches):
-    """Rows of whole keys from batches sorted by key."""
+def _chunk_wave(points: _Points):
+    """Pairs between the two chunks that meet in one cell."""
+    for some in _leaf_wave(points, 0, len(points.n)):
+        yield some[points.chunk[some[:, 0]] != points.chunk[some[:, 1]]]
+
+
+def _by_cell(batches):
+    """Rows of whole cells from batches sorted by key and cell."""
     held = []
     for rows in batches:
         if not len(rows):
             continue
-        last = rows["key"].to_numpy() == rows["key"].iloc[-1]
-        if last.all() and (not held or held[0]["key"].iloc[-1] == rows["key"].iloc[-1]):
+        end = rows[["key", "cell"]].iloc[-1]
+        last = ((rows["key"] == end["key"]) & (rows["cell"] == end["cell"])).to_numpy()
+        if last.all() and (not held or held[0][["key", "cell"]].iloc[-1].equals(end)):
             held.append(rows)
             continue
         yield pd.concat([*held, rows[~last]])
@@ -180,27 +194,51 @@ def _by_key(batches):
         yield pd.concat(held)
 
 
-def candidate_pairs(points: DataFrame, near: int, far: int) -> DataFrame:
+def _cells(unit: int, near: int, far: int):
+    """The cells of its key in which a point takes part in a wave."""
+    chunks = F.ceil(F.col("size") / CHUNK)
+    if not far:
+        leads = F.col("id") == F.col("first_id")
+        return F.when(leads, F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array("chunk"))
+    if unit == LEAF:
+        return F.array("chunk")
+
+    def meeting(other):
+        return F.least("chunk", other) * chunks + F.greatest("chunk", other)
+
+    apart = F.filter(F.sequence(F.lit(near).cast("long"), F.lit(far - 1).cast("long")), lambda d: 2 * d <= chunks)
+    others = F.transform(apart, lambda d: F.array(
+        meeting(F.pmod(F.col("chunk") + d, chunks)), meeting(F.pmod(F.col("chunk") - d, chunks))
+    ))
+    return F.array_distinct(F.flatten(others))
+
+
+def candidate_pairs(points: DataFrame, unit: int, near: int, far: int) -> DataFrame:
     """Pairs (a, b) of ids to verify, from rows of points under their keys.
 
     The first wave (`far` 0) pairs each point with its key's first; the others
-    pair those whose leaves are `near` to `far` - 1 apart."""
+    pair those whose leaves (`unit` LEAF, within a chunk) or chunks (`unit`
+    CHUNK) are `near` to `far` - 1 apart."""
     kind = dict(points.dtypes)["id"]
 
     def pairs(batches):
-        for rows in _by_key(batches):
+        for rows in _by_cell(batches):
             if far == 0:
-                found = [(_Points(rows), None)]
-                found = [(p, _first_wave(p)) for p, _ in found]
+                points = _Points(rows)
+                found = [(points, _first_wave(points))]
             else:
-                groups = (_Points(group) for _, group in rows.groupby("key", sort=False))
-                found = ((p, some) for p in groups for some in _leaf_wave(p, near, far))
+                cells = (_Points(cell) for _, cell in rows.groupby(["key", "cell"], sort=False))
+                found = (
+                    (p, some) for p in cells for some in (_leaf_wave(p, near, far) if unit == LEAF else _chunk_wave(p))
+                )
             for p, some in found:
                 if len(some):
                     yield pd.DataFrame({"a": p.id[some[:, 0]], "b": p.id[some[:, 1]]})
 
+    dealt = points.withColumn("chunk", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHUNK)))
+    dealt = dealt.withColumn("cell", F.explode(_cells(unit, near, far))).drop("size", "first_id")
     return (
-        points.repartition("key").sortWithinPartitions("key", "n", "id")
+        dealt.repartition("key", "cell").sortWithinPartitions("key", "cell", "n", "id")
         .mapInPandas(pairs, f"a {kind}, b {kind}").where("a <> b")
     )
 
@@ -293,31 +331,36 @@ def group_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         f"{folder}/points",
     )
     parts = None
-    wave, near, far = 0, 0, 0
+    wave, unit, near, far = 0, LEAF, 0, 0
     while True:
         placed = points.withColumn("part", F.col("id")) if parts is None else (
             points.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
         )
-        keyed = placed.select("id", "part", F.explode("keys").alias("key"))
-        # Keys whose points are not all connected yet, and reach this far.
+        keyed = placed.select("id", "part", "n", F.explode("keys").alias("key"))
+        # Keys whose points are not all connected yet, and reach this far or over several chunks.
+        reach = min(near * LEAF, CHUNK) if unit == LEAF else near * CHUNK
         unconnected = keyed.groupBy("key").agg(
-            F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high")
-        ).where((F.col("low") < F.col("high")) & (F.col("size") > near * LEAF))
-        rows = keyed.join(unconnected.select("key", "size"), "key").join(points.select("id", "n", "counts", "low"), "id")
+            F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
+            F.min(F.struct("n", "id"))["id"].alias("first_id"),
+        ).where((F.col("low") < F.col("high")) & (F.col("size") > reach))
+        rows = keyed.join(unconnected.select("key", "size", "first_id"), "key").join(points.select("id", "counts", "low"), "id")
         at = f"{folder}/wave-{wave}"
         rows = stage(rows, f"{at}/points")
         largest = rows.agg(F.max("size")).first()[0]
         if largest is None:
             break
-        pairs = stage(candidate_pairs(rows.drop("size"), near, far), f"{at}/pairs")
+        pairs = stage(candidate_pairs(rows, unit, near, far), f"{at}/pairs")
         if not pairs.isEmpty():
             found = stage(verify_pairs(pairs, docs, id_col, text_col, at), f"{at}/links")
             if not found.isEmpty():
                 known = found if parts is None else found.union(parts.where("id <> part").select("id", "part"))
                 parts = stage(connect(known, at), f"{at}/parts")
-        if far and largest <= far * LEAF:
+        # Twice the average is more than any chunk holds.
+        done = far and far * unit >= (min(largest, 2 * CHUNK) if unit == LEAF else largest)
+        if done and (unit == CHUNK or largest <= CHUNK):
             break
-        wave, near, far = wave + 1, far, max(2, far * REACH)
+        wave += 1
+        unit, near, far = (CHUNK, 1, 2) if done else (unit, far, max(2, far * REACH))
     ids = points.select(*same, F.col("id").alias("part_id"))
     if parts is not None:
         ids = ids.join(parts.withColumnRenamed("id", "part_id"), "part_id", "left").withColumn(
