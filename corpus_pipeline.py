@@ -15,9 +15,24 @@ from tillbook.llm import jobs, language, mixing, ngram_join, packing, secret_spa
 from tillbook.plans.staging import stage
 
 
+#: Rows that Spark hands to Python at a time, at most.  Its default of 10,000
+#: takes tens of megabytes of text several times over in every task.
+BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to `BATCH_ROWS`; a smaller one stays.
+
+    Spark reads the setting when a stage's result is written, so it is not set back."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without a letter.  The others get
     the predicted language."""
+    limit_batches(spark)
     found = language.predict_language(docs, language.learn_profiles(docs))
     named = found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED))
     return named.withColumn("lang", F.coalesce("lang_pred", "lang")).select(docs.columns)
@@ -25,6 +40,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of similar documents, keep the one with the smallest id."""
+    limit_batches(spark)
     groups = ngram_join.group_documents(docs.select("doc_id", "text"), jobs.new_folder(spark, "shingles"))
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -44,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences of token ids, each from one document."""
+    limit_batches(spark)
     return packing.pack_documents(docs, jobs.vocabulary())
 
 

@@ -22,7 +22,7 @@ PROFILE_SIZE = 300
 DOCS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
 
-_BLOCK = 1 << 20  # code points counted at a time, so long texts need little memory
+_BLOCK = 1 << 18  # code points counted at a time, so long texts need little memory
 _BITS = np.uint64(21)  # a code point needs 21 bits
 _NONE = np.uint64((1 << 21) - 1)  # stands before n-grams shorter than three
 

@@ -45,6 +45,8 @@ SIMILARITY = 75
 REACH = 8
 #: Points under one key that a task holds at a time, on average.
 CHUNK = 1 << 14
+PAIRS = 4096  # pairs whose group counts are compared at a time
+WORD_HASHES = 1 << 16  # hashes of words that a task remembers
 SLOTS = 1 << 24  # bits of the filter for documents to verify, at most 2 MB
 
 #: Group counts are stored in a byte, rounded up to one of these levels, so
@@ -57,7 +59,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= WORD_HASHES:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -133,7 +135,10 @@ class _Points:
         group counts, and have no lower key under which they meet too."""
         keep = self.part[i] != self.part[j]
         i, j = i[keep], j[keep]
-        shared = np.minimum(self.counts[i], self.counts[j]).sum(axis=1, dtype=np.int64)
+        shared = np.empty(len(i), np.int64)
+        for at in range(0, len(i), PAIRS):
+            some = slice(at, at + PAIRS)
+            shared[some] = np.minimum(self.counts[i[some]], self.counts[j[some]]).sum(axis=1)
         shared = np.minimum(shared, np.minimum(self.n[i], self.n[j]))
         close = (100 + SIMILARITY) * shared >= SIMILARITY * (self.n[i] + self.n[j])
         i, j = i[close], j[close]

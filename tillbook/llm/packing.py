@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import cache
 
 import pyarrow as pa
 import tiktoken
@@ -57,11 +56,6 @@ class ByteLevelEncoder:
         return array("I", self.merge(text)).tobytes()
 
 
-@cache
-def _encoder(vocabulary: str) -> ByteLevelEncoder:
-    return ByteLevelEncoder(vocabulary)
-
-
 def piece_lengths(tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
     """Powers of two that add up to `tokens`: as many of `max_length` as fit,
     then the binary digits of the rest, longest first."""
@@ -94,7 +88,7 @@ def pack_documents(
         )
 
     def pack(batches):
-        encoder = _encoder(vocabulary)
+        encoder = ByteLevelEncoder(vocabulary)  # one a task, so that workers don't hold it ever after
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column("id"), batch.column("text")):
