@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -115,6 +117,27 @@ def test_random_strings_are_secrets_and_words_are_not(spark):
     assert [[(s["start"], s["end"], s["kind"]) for s in r["secret_spans"]] for r in rows] == [[(4, 35, "entropy")], [], []]
 
 
+def test_random_strings_of_every_alphabet_are_secrets(spark):
+    draw = random.Random(5)  # credentials made up for the test
+    lower, digits = string.ascii_lowercase, string.digits
+    alphabets = [lower, string.ascii_letters, lower + digits, string.ascii_letters + digits + "-_"]
+    keys = ["".join(draw.choices(a, k=n)) for a in alphabets for n in (16, 20, 32) for _ in range(50)]
+    keys += ["".join(draw.choices(a, k=n)) for a, n in ((digits, 24), ("0123456789ABCDEF", 20)) for _ in range(50)]
+    rows = secret_spans.find_secrets(documents(spark, [f"see {k} end" for k in keys])).collect()
+    found = [any((s["start"], s["end"]) == (4, 4 + len(keys[r["doc_id"]])) for s in r["secret_spans"]) for r in rows]
+    assert sum(found) >= 0.96 * len(keys)
+
+
+def test_listed_words_excuse_only_themselves(spark):
+    texts = [  # credentials made up for the test
+        "example/q8Zr2Lx0Vb7Nw4Tj9Yk1", "id=DE4D10CC93A7F5B2610E", "your_placeholder_example_key", "4785380592391139",
+        "abcdefghijklmnopqrstuvwxyz0123456789", "internationalization-of-documents", "src/main/resources/templates",
+        "2024-01-15-annual-report-2023", "Donaudampfschifffahrtsgesellschaft", "=" * 5000,
+    ]
+    rows = secret_spans.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [len(r["secret_spans"]) for r in rows] == [1, 1] + [0] * 8
+
+
 def test_window_entropy_equals_direct_count(spark):
     strings = ["aaaaaaaaaaaaaaaaaaaaaaaa", "q8Zr2Lx0Vb7Nw4Tj9Yk1Mf6Hs3Dc5Gp", "short", "abababababababababababxyz0123456789"]
 

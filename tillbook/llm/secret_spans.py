@@ -5,7 +5,9 @@ pattern.  Other credentials look random: a string drawn evenly from a large
 alphabet has a high Shannon entropy in every stretch, while words repeat their
 letters.  A window slides over each candidate string; the counts of the
 characters in it, and from them its entropy, are updated for the character
-that enters and the one that leaves.
+that enters and the one that leaves.  Long words and paths reach the entropy of
+some random letters, so windows made mostly of pairs of letters that are usual
+in words do not count.
 
 Positions count code points from 0; ends are exclusive.
 """
@@ -30,20 +32,38 @@ KNOWN = {
     "hex": (r"[0-9a-f]{24,}", None),
 }
 
-#: Strings that could hold a credential: long runs with letters and digits.
-CANDIDATE = r"[A-Za-z0-9+/_=]{20,}"
+#: Strings that could hold a credential.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 WINDOW = 20
-#: Character classes of candidate strings, first match wins, with the entropy
-#: in bits that a window of 20 characters must reach.  Random strings over 16
-#: characters reach about 3.3, over 36 or more about 3.9; words stay below 3.5.
-CLASSES = (
-    ("digits", r"^[0-9]+$", 9.0),
-    ("hex", r"^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0),
-    ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.7),
-    ("other", "", 9.0),
+SHORT_WINDOW = 16  # for strings shorter than `WINDOW`
+#: Parts of candidates by alphabet, with the entropy in bits that a short and a
+#: full window must reach, which 99 % of random strings over the alphabet do; for
+#: the last, over 26 letters.  Shorter numbers are those of cards and accounts.
+CLASSES = {
+    "digits": (r"(?<![A-Za-z0-9])[0-9]{20,}+(?![A-Za-z0-9])", 2.3, 2.5),
+    "hex": (
+        r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Fa-f])(?:[0-9a-f]{16,}+|[0-9A-F]{16,}+)(?![A-Za-z0-9])", 2.7, 2.9
+    ),
+    "any": (CANDIDATE, 3.0, 3.25),
+}
+#: Placeholders and alphabets; windows that hold a part of one do not count.
+ALLOWED = r"(?i)example|placeholder|your_|0123456789|abcdefghij[k-z]*"
+
+#: Letters that often follow a letter in words of European languages.
+FOLLOWERS = {
+    "a": "bcdgilmnprstuvy", "b": "aeiloru", "c": "aehiklortu", "d": "aeiorsu", "e": "acdegilmnprstvxy",
+    "f": "aefiloru", "g": "aehilnoru", "h": "aeiotu", "i": "acdeglmnoprstvz", "j": "aeou", "k": "aeio",
+    "l": "adeilostuy", "m": "abeimopu", "n": "acdefgikostu", "o": "bcdfgiklmnoprstuvw", "p": "aehiloprtu",
+    "q": "u", "r": "acdegiklmnorstuvy", "s": "acehikmopstu", "t": "aehiorstuyz", "u": "abcdegilmnprst",
+    "v": "aeiou", "w": "aehiors", "x": "ipt", "y": "eos", "z": "aeiou",
+}
+#: The first characters of usual pairs: in words, in numbers and where words are joined.
+USUAL = "(?i)" + "|".join(
+    [f"{first}(?=[{then}_/-])" for first, then in FOLLOWERS.items()] + ["[0-9](?=[0-9_/-])", "[_/-](?=[a-z0-9])"]
 )
-#: Candidates that are no credentials: placeholders and alphabets.
-ALLOWED = (r"(?i)example|placeholder|your_|0123456789|abcdefghij", r"^(.)\1+$")
+#: Share of usual pairs from which a window reads as words.  Of random letters a
+#: third are usual pairs, of words nearly all.
+WORDS = 0.65
 
 SPAN = "array<struct<start:int,order:int,end:int,kind:string>>"
 MASK = "[SECRET]"
@@ -72,45 +92,62 @@ def _spans(text: Column, found: Column, pattern: str, order: int, kind: str, kee
     return F.when(F.size(found) > 0, walked).otherwise(F.array().cast(SPAN))
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
+def window_entropy(string: Column, window: int | Column = WINDOW, words: bool | Column = True) -> Column:
     """Highest entropy in bits of any `window` characters in a row of an ASCII
-    string; 0 for shorter strings.
+    string; 0 for shorter strings.  Without `words`, windows that read as words
+    do not count.
 
     With counts c that add up to w, the entropy is log2(w) - sum(c log2 c) / w;
     a character that enters or leaves changes one count and one summand."""
+    window, words = (x if isinstance(x, Column) else F.lit(x) for x in (window, words))
 
     def weight(c):
         return F.when(c > 0, c * F.log2(c)).otherwise(0.0)
 
-    def slide(acc, i):
-        new = F.ascii(F.substr(string, i, F.lit(1)))
-        old = F.when(i > window, F.ascii(F.substr(string, i - window, F.lit(1)))).otherwise(-1)
-        left = F.when(old >= 0, F.get(acc["counts"], old)).otherwise(0)
+    def delayed(chars, steps):
+        return F.slice(F.concat(F.array_repeat(F.lit(""), steps), chars), 1, F.length(string))
+
+    def slide(acc, step):
+        # What enters and leaves: a character and the first one of a pair each.
+        new, old = F.ascii(step["0"]), F.ascii(step["1"])
+        left = F.get(acc["counts"], old)
         had = F.get(acc["counts"], new) - F.when(new == old, 1).otherwise(0)
         total = acc["total"] - weight(left) + weight(left - 1) - weight(had) + weight(had + 1)
         counts = F.transform(
             acc["counts"],
             lambda c, k: c + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0),
         )
-        full = F.lit(math.log2(window)) - total / window
-        best = F.when(i >= window, F.greatest(acc["best"], full)).otherwise(acc["best"])
-        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("best"))
+        usual = acc["usual"] + F.when(step["2"] == " ", 1).otherwise(0) - F.when(step["3"] == " ", 1).otherwise(0)
+        counted = (acc["at"] >= window) & (words | (usual < WORDS * (window - 1)))
+        best = F.when(counted, F.greatest(acc["best"], F.log2(window) - total / window)).otherwise(acc["best"])
+        return F.struct(
+            (acc["at"] + 1).alias("at"), counts.alias("counts"), total.alias("total"), usual.alias("usual"),
+            best.alias("best"),
+        )
 
+    chars, marks = F.split(string, ""), F.split(F.regexp_replace(string, USUAL, " "), "")
+    steps = F.arrays_zip(delayed(chars, 0), delayed(chars, window), delayed(marks, 1), delayed(marks, window))
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
+        F.lit(1).alias("at"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
+        F.lit(0).alias("usual"), F.lit(0.0).alias("best"),
     )
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, slide, lambda acc: acc["best"])
+    return F.aggregate(steps, start, slide, lambda acc: acc["best"])
 
 
 def _looks_random(string: Column) -> Column:
-    """Whether a candidate is no allowed string and reaches its class's entropy."""
-    needed = F.lit(9.0)
-    for _, pattern, bits in reversed(CLASSES):
-        needed = F.when(string.rlike(pattern), F.lit(bits)).otherwise(needed)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return F.when(allowed | (needed > math.log2(WINDOW)), False).otherwise(window_entropy(string) >= needed)
+    """Whether a part of a candidate reaches the entropy of its class."""
+    kept = F.regexp_replace(string, ALLOWED, " ")
+    parts = [
+        F.transform(
+            F.regexp_extract_all(kept, F.lit(pattern), F.lit(0)),
+            lambda s: F.struct(
+                s.alias("s"), F.when(F.length(s) < WINDOW, SHORT_WINDOW).otherwise(WINDOW).alias("window"),
+                F.when(F.length(s) < WINDOW, short).otherwise(full).alias("bits"), F.lit(kind != "any").alias("words"),
+            ),
+        )
+        for kind, (pattern, short, full) in CLASSES.items()
+    ]
+    return F.exists(F.concat(*parts), lambda p: window_entropy(p["s"], p["window"], p["words"]) >= p["bits"])
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
