@@ -107,6 +107,21 @@ def test_wrapper_finds_the_article_without_marks():
     assert text == "Title 9 Story 9 is long & says much about 63. More on 9"
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post category-social'>{}</article>",
+    "<form id=main><div class='post comments-open'>{}</div></form>",
+])
+def test_names_and_forms_around_the_article_do_not_drop_it(around):
+    def whole(i):  # made up for the test
+        story = f"<h1>Title {i}</h1><p>Story {i} says {'much ' * 20}</p><div class=share>Share it</div>"
+        comments = f"<div id=comments>{f'Reader {i} disagrees. ' * 20}</div>"
+        return f"<body><div class=menu-bar>Menu</div>{around.format(story)}{comments}<footer>End</footer>"
+
+    wrapper = page_wrappers.describe(page_wrappers.infer_wrapper([whole(i) for i in range(6)]), 6)
+    for known in (None, wrapper):
+        assert page_wrappers.main_text(whole(9), known).endswith("Story 9 says " + " ".join(["much"] * 20))
+
+
 def test_marked_articles_and_odd_pages(spark):
     marked = (
         "<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav>Menu</nav><article><header><h1>A &lt;b&gt;"

@@ -52,6 +52,9 @@ FURNITURE_WORDS = frozenset(
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: Words that are certain as a whole class or id; inside other names, or for other
+#: words and forms, an element with most of a page's text is no furniture.
+DISCUSSION = frozenset("comment comments disqus respond".split())
 
 
 @dataclass
@@ -61,6 +64,7 @@ class Element:
     label: str
     tag: str = ""
     furniture: bool = False
+    doubtful: bool = False  # furniture by a word or as a form only
     article: bool = False
     text: str = ""
     linked: int = 0  # characters of the text that are in links
@@ -68,11 +72,12 @@ class Element:
 
 
 @lru_cache(maxsize=50_000)
-def _tag(token: str) -> tuple[bool, str, str, bool, bool]:
-    """Whether a tag closes, its name, its label, and what its element is."""
+def _tag(token: str) -> tuple[bool, str, str, bool, bool, bool]:
+    """Whether a tag closes, its name, its label, and what its element is:
+    furniture, whether that is doubtful, and an article."""
     name = re.match(r"</?([a-z][^\s/>]*)", token, re.I)[1].lower()
     if token[1] == "/":
-        return True, name, "", False, False
+        return True, name, "", False, False, False
     marks = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(token)}
     named = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
     words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
@@ -80,7 +85,8 @@ def _tag(token: str) -> tuple[bool, str, str, bool, bool]:
     kinds = [k for k in f"{marks.get('class', '')} {marks.get('id', '')}".split() if not re.search(r"\d", k)]
     article = name == "article" or marks.get("itemprop") == "articleBody"
     furniture = name in FURNITURE or bool(words & FURNITURE_WORDS) and name not in ("html", "body", "main")
-    return False, name, ".".join([name, *kinds]), furniture, article and not furniture
+    certain = name in FURNITURE - {"form"} or bool(set(named.lower().split()) & DISCUSSION)
+    return False, name, ".".join([name, *kinds]), furniture, furniture and not certain, article
 
 
 def parse_page(page: str) -> Element:
@@ -105,7 +111,7 @@ def parse_page(page: str) -> Element:
             continue
         if match["raw"] or token[1] in "!?":
             continue
-        closes, name, label, furniture, article = _tag(token)
+        closes, name, label, furniture, doubtful, article = _tag(token)
         if name in INLINE and not furniture and not (closes and stack[-1].tag == name):
             in_link = in_link if name != "a" else not closes
             if name in ("br", "wbr"):
@@ -123,16 +129,58 @@ def parse_page(page: str) -> Element:
             stack.pop()
             if name == "tr" and stack[-1].tag == "tr":
                 stack.pop()
-        element = Element(label, name, furniture, article)
+        element = Element(label, name, furniture, doubtful, article)
         if name == "header":  # a page's header, but not the heading of an article
             element.furniture = furniture or not any(e.article for e in stack)
         stack[-1].children.append(element)
         if name not in VOID and len(stack) < _DEPTH:
             stack.append(element)
     flush()
+    _restore(root)
     return root
 
 
+def _size(element: Element, template: frozenset = frozenset(), doubtful: bool = False) -> int:
+    """Characters of an element's text outside links, furniture and `template`;
+    with `doubtful`, those in doubtful furniture too."""
+    if not element.tag:
+        return 0 if element.text in template else len(element.text) - element.linked
+    return sum(
+        _size(c, template, doubtful) for c in element.children if not c.furniture or doubtful and c.doubtful
+    )
+
+
+def _outermost(element: Element, wanted: str, through: str = "") -> list[Element]:
+    """The outermost elements inside one, in order, that have the flag `wanted`,
+    outside furniture unless it has the flag `through`."""
+    found, queue = [], element.children[::-1]
+    while queue:
+        inner = queue.pop()
+        if getattr(inner, wanted) and (not inner.furniture or wanted == "doubtful" or through and getattr(inner, through)):
+            found.append(inner)
+        elif not inner.furniture or through and getattr(inner, through):
+            queue += inner.children[::-1]
+    return found
+
+
+def _restore(root: Element) -> None:
+    """Clear the furniture flag of doubtful elements around most of a page's text.
+
+    A single marked article counts four times, as it may be short."""
+
+    def weight(element):
+        marks = element.article or len(_outermost(element, "article", "doubtful")) == 1
+        return _size(element, doubtful=True) * (4 if marks else 1)
+
+    at, kept = root, _size(root) * (4 if len(_outermost(root, "article")) == 1 else 1)
+    while doubtful := [e for e in _outermost(at, "doubtful") if e.furniture]:
+        at = max(doubtful, key=weight)
+        if weight(at) <= kept:
+            break
+        at.furniture = False
+        kept += _size(at)
+
+
 @dataclass
 class Slot:
     """A part of a wrapper: an element with parts of its own, or a text."""
@@ -233,13 +281,7 @@ def describe(wrapper: Slot, pages: int) -> dict:
 
 def _find(root: Element, wrapper: dict | None) -> tuple[list[Element], set[str]]:
     """Elements that hold a page's article, and texts to leave out."""
-    marked, queue = [], [root]
-    while queue:
-        element = queue.pop()
-        if element.article:
-            marked.append(element)
-        elif not element.furniture:
-            queue += reversed(element.children)
+    marked = _outermost(root, "article")
     if marked or not wrapper:
         return marked or [root], set()
     at = root
