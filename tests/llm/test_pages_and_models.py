@@ -122,6 +122,16 @@ def test_names_and_forms_around_the_article_do_not_drop_it(around):
         assert page_wrappers.main_text(whole(9), known).endswith("Story 9 says " + " ".join(["much"] * 20))
 
 
+def test_wrapper_chooses_between_main_text_and_marked_teasers():
+    def teasers(i):  # made up for the test
+        cards = "".join(f"<article><h3>Other {i + k}</h3></article>" for k in range(3))
+        return f"<body><div id=m><p>Story {i} says {'much ' * 20}</p><p>More {i}</p></div><div class=cards>{cards}</div>"
+
+    wrapper = page_wrappers.describe(page_wrappers.infer_wrapper([teasers(i) for i in range(6)]), 6)
+    for known in (None, wrapper):
+        assert page_wrappers.main_text(teasers(9), known) == "Story 9 says " + "much " * 20 + "More 9"
+
+
 def test_marked_articles_and_odd_pages(spark):
     marked = (
         "<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav>Menu</nav><article><header><h1>A &lt;b&gt;"

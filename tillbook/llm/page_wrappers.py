@@ -7,8 +7,8 @@ the first page's token stream; every further page is aligned to it.  Where the
 streams differ, neighbouring elements of one kind become a repetition, elements
 that one side lacks become optional, and different texts become a slot.
 
-The slots that take up most text are the article.  Where pages mark their
-article themselves, the mark is followed.
+The slots that take up most text are the main part.  Where pages mark articles
+themselves, the marks narrow that part down, if they hold enough of its text.
 """
 
 from __future__ import annotations
@@ -280,17 +280,28 @@ def describe(wrapper: Slot, pages: int) -> dict:
 
 
 def _find(root: Element, wrapper: dict | None) -> tuple[list[Element], set[str]]:
-    """Elements that hold a page's article, and texts to leave out."""
-    marked = _outermost(root, "article")
-    if marked or not wrapper:
-        return marked or [root], set()
+    """Elements that hold a page's article, and texts to leave out.
+
+    The wrapper leads to the main part, as long as the page has text there.  An
+    article on the way is taken whole.  Articles inside the part are taken instead
+    of it if they hold half of its text, a single one a quarter; several with less
+    are teasers and left out."""
+    template = frozenset(wrapper["template"]) if wrapper else frozenset()
     at = root
-    for label in wrapper["article"]:
-        inner = next((c for c in at.children if c.label == label), None)
-        if inner is None:
+    for label in wrapper["article"] if wrapper else ():
+        inner = next((c for c in at.children if c.label == label and not c.furniture), None)
+        if inner is None or 4 * _size(inner, template) < _size(at, template):
             break
         at = inner
-    return [at], set(wrapper["template"])
+        if at.article:
+            return [at], set()
+    marked = _outermost(at, "article")
+    share = 4 if len(marked) == 1 else 2
+    if marked and share * sum(_size(e, template) for e in marked) >= _size(at, template):
+        return marked, set()
+    for teaser in marked if len(marked) > 1 else ():
+        teaser.furniture = True
+    return [at], set(template)
 
 
 @lru_cache(maxsize=1000)
