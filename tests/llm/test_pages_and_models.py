@@ -175,6 +175,19 @@ def test_vectors_with_ties_and_odd_rows(spark):
     assert nearest_vectors.nearest(vectors.limit(0), lambda i: i == 0).count() == 0
 
 
+@pytest.mark.parametrize("copies", [lambda i: 2, lambda i: 9 if i == 1 else 1])
+def test_repeated_rows_take_no_neighbours_place(spark, copies):
+    draw = np.random.default_rng(4)
+    rows = [(i, [1.0, *(0.01 * i * draw.standard_normal(7)).tolist()]) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    again = spark.createDataFrame([r for r in rows for _ in range(copies(r[0]))], once.schema)
+    units = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+    nearest = [i for i in np.argsort(-(units @ units[0])) if i][:5]
+    for vectors in (once, again):
+        found = nearest_vectors.nearest(vectors, lambda i: i == 0).orderBy("rank").collect()
+        assert [r["vec_id"] for r in found] == nearest
+
+
 def brute_groups(texts):
     """Set sizes and smallest connected ids by comparing all pairs."""
     sets = []

@@ -49,10 +49,13 @@ class CollisionIndex:
         self.values = np.take_along_axis(values.T, self.order, axis=1)
         self.radius = FIRST_RADIUS
 
-    def search(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, own: np.ndarray, names: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Indices and cosines of the `k` nearest vectors verified for a unit
         query, and of those that tie with them, where
-        `own` marks those that may not be returned.
+        `own` marks those that may not be returned.  Vectors with one number in
+        `names` count as one, the nearest of them.
 
         Ends when `k` of them are within the radius, or all have been verified.
         Starts a little under the radius at which the last search ended."""
@@ -76,14 +79,20 @@ class CollisionIndex:
             # All products at once cost less than copying most vectors.
             fresh = (self.units @ query)[new] if 8 * len(new) > len(seen) else self.units[new] @ query
             found, cosines = np.r_[found, new], np.r_[cosines, fresh]
-            near = np.count_nonzero(cosines >= 1 - radius * radius / 2)
+            within = cosines >= 1 - radius * radius / 2
+            near = np.count_nonzero(within)
+            if names is not None and near >= k:
+                near = len(np.unique(names[found[within]]))
             if near >= k or seen.all():
                 break
             radius *= GROWTH
         self.radius = max(FIRST_RADIUS, radius / GROWTH**2)
-        if len(found) > k:  # only the best are worth exact cosines
-            best = cosines >= np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9
-            found = found[best]
+        tops = cosines
+        if names is not None:  # the best cosine of each name
+            order = np.argsort(-cosines)
+            tops = cosines[order[np.unique(names[found[order]], return_index=True)[1]]]
+        if len(tops) > k:  # only the best are worth exact cosines
+            found = found[cosines >= np.partition(tops, len(tops) - k)[len(tops) - k] - 1e-9]
         return found, _dots(self.units[found], query)
 
 
@@ -133,9 +142,11 @@ def nearest(
             scale = np.abs(raw).max(axis=1, keepdims=True)  # keeps squares finite
             lengths = np.linalg.norm(raw / scale, axis=1, keepdims=True)
             index = CollisionIndex(raw / scale / lengths)
+            names, distinct = pd.factorize(ids)
+            names = names if len(distinct) < len(ids) else None
             for query_id, vector in zip(group["id"], group["vector"]):
                 vector = vector / np.abs(vector).max()
-                found, cosines = index.search(vector / np.linalg.norm(vector), k, ids == query_id)
+                found, cosines = index.search(vector / np.linalg.norm(vector), k, ids == query_id, names)
                 best = pd.DataFrame({"query_id": query_id, "id": ids[found], "score": cosines})
                 best = best.sort_values(["score", "id"], ascending=[False, True]).drop_duplicates("id")
                 out.append(best.head(k))
