@@ -39,11 +39,18 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
+    """Of each group of similar documents, keep the one with the smallest id.
+
+    Of several rows with that id, the smallest stays; rows without id all stay."""
     limit_batches(spark)
     groups = ngram_join.group_documents(docs.select("doc_id", "text"), jobs.new_folder(spark, "shingles"))
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count("*").alias("rows")
+    )
+    single = docs.join(ids.where("copy or rows > 1"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(ids.where("not copy and rows > 1"), "doc_id", "left_semi")
+    smallest = repeated.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.union(smallest.select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tests.llm.test_text_rules import TEXTS, documents, sf_documents
 from tillbook.llm import jobs, language, nearest_vectors, ngram_join, packing, page_wrappers, web_archive
@@ -222,6 +223,13 @@ def test_similar_documents_as_by_all_pairs(spark, tmp_path, monkeypatch, chunk):
     assert got == dict(enumerate(brute_groups(texts)))
 
 
+def test_one_row_stays_of_each_group_of_similar_documents(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "d e"), (3, "d e"), (3, "d e"), (4, "f"), (None, "g"), (None, "g"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a b c"), (3, "d e"), (4, "f"), (None, "g"), (None, "g"), (5, None)], key=str)
+
+
 def test_similar_documents_of_an_empty_table(spark, tmp_path):
     assert ngram_join.group_documents(documents(spark).limit(0), str(tmp_path / "groups")).count() == 0
 
