@@ -223,6 +223,15 @@ def test_similar_documents_as_by_all_pairs(spark, tmp_path, monkeypatch, chunk):
     assert got == dict(enumerate(brute_groups(texts)))
 
 
+def test_half_equal_hashes_do_not_link(spark, tmp_path):
+    texts = ["w163474", "w191302", "W163474"]  # the first two hashes have equal upper halves
+    first, second = (int(ngram_join.shingles(t, ngram_join._WordHashes())[0]) for t in texts[:2])
+    assert first >> 32 == second >> 32 and first != second
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    links = ngram_join.verify_pairs(pairs, documents(spark, texts), "doc_id", "text", str(tmp_path / "links"))
+    assert [tuple(r) for r in links.collect()] == [(0, 2)]
+
+
 def test_one_row_stays_of_each_group_of_similar_documents(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "d e"), (3, "d e"), (3, "d e"), (4, "f"), (None, "g"), (None, "g"), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

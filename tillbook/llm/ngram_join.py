@@ -270,8 +270,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
         for batch in batches:
             slots = batch.column("slot").to_numpy()
             batch = batch.filter(pa.array((wanted.value[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)))
-            # The upper half of a hash is enough to compare two sets.
-            found = [np.sort((shingles(t.as_py(), hashes) >> 32).astype("<i4")).tobytes() for t in batch.column("text")]
+            found = [shingles(t.as_py(), hashes).astype("<i8").tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -283,7 +282,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x, "<i4"), np.frombuffer(y, "<i4")
+            x, y = np.frombuffer(x, "<i8"), np.frombuffer(y, "<i8")
             both = np.concatenate([x, y])
             both.sort(kind="stable")
             shared = np.count_nonzero(both[1:] == both[:-1])
