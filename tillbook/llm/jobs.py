@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    language, mixing, nearest_vectors, ngram_join, packing, page_wrappers, quality_rules, secret_spans, url_rules, web_archive,
+    collocations, language, mixing, nearest_vectors, ngram_join, packing, page_wrappers, periodic_runs,
+    quality_rules, rule_ensemble, secret_spans, url_rules, web_archive,
 )
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import new_run_id, shared_folder
@@ -139,3 +140,34 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their word shingles."""
     return ngram_join.group_documents(_table(spark, folder, "documents"), new_folder(spark, "shingles"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by rules learned from `labels`.
+
+    A fifth of the documents, by id, is held out and never learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    measured = stage(rule_ensemble.text_statistics(docs), new_folder(spark, "statistics"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
+    rules = rule_ensemble.learn_rules(measured.join(labels, "doc_id"), "quality")
+    scored = measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"), new_folder(spark, "phrases"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the strongest one, and digests
+    of all runs and of the text without repetitions."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
