@@ -133,6 +133,58 @@ def test_wrapper_chooses_between_main_text_and_marked_teasers():
         assert page_wrappers.main_text(teasers(9), known) == "Story 9 says " + "much " * 20 + "More 9"
 
 
+def text_by_wrapper(make, i=9, pages=6):
+    """Main text of a page by the wrapper of others like it."""
+    wrapper = page_wrappers.infer_wrapper([make(k) for k in range(pages)])
+    return page_wrappers.main_text(make(i), page_wrappers.describe(wrapper, pages))
+
+
+#: Around the article of pages made up for the tests.
+BEFORE, AFTER = "<body><div class=top><a href=/>Home</a></div>", "<div>All rights reserved</div><footer>End</footer>"
+
+
+def test_all_paragraphs_stay_where_sampled_pages_have_one():
+    def make(i):
+        return f"{BEFORE}<div id=m>{f'<p>Story {i} is told here</p>' * (3 if i == 9 else 1)}</div>{AFTER}"
+
+    assert text_by_wrapper(make) == " ".join(["Story 9 is told here"] * 3)
+
+
+@pytest.mark.parametrize("around", ["<div id=m>{}</div>", "{}", "<div id=page><div id=m>{}</div></div>"])
+def test_headline_lead_and_shared_heading_stay(around):
+    def make(i):
+        body = f"<div class=body><h2>Summary</h2><p>Body {i} {'goes on ' * 40}</p><h2>Sources</h2><p>List {i}</p></div>"
+        return BEFORE + around.format(f"<h1>Title {i}</h1><p>Lead of story {i}, a little longer</p>{body}") + AFTER
+
+    assert text_by_wrapper(make) == (
+        "Title 9 Lead of story 9, a little longer Summary Body 9 " + "goes on " * 40 + "Sources List 9"
+    )
+
+
+def test_deep_menus_are_left_out():
+    def make(i):
+        return f"<body><div class=menu>{'<div>' * 3000}Menu {i}{'</div>' * 3000}</div>{'<div>' * 3000}<p>Story {i}</p>{'</div>' * 3000}"
+
+    assert text_by_wrapper(make, pages=3) == "Story 9"
+
+
+def test_repeated_groups_and_long_pages():
+    def make(i):
+        return f"{BEFORE}<div id=m>{''.join(f'<h2>Part {i + k}</h2><p>Text {i * k}</p>' for k in range(50_000 if i == 9 else 2 + i))}</div>{AFTER}"
+
+    wrapper = page_wrappers.infer_wrapper([make(0), make(1), make(9)])
+    assert "(<h2>#</h2><p>#</p>)+" in str(wrapper)
+    text = page_wrappers.main_text(make(9), page_wrappers.describe(wrapper, 3))
+    assert text == " ".join(f"Part {9 + k} Text {9 * k}" for k in range(50_000))
+
+
+def test_orders_are_aligned():
+    a, b = [["a"], ["b"], ["c"], ["e"]], [["a"], ["c"], ["d"], ["e"]]
+    assert page_wrappers.align(a, b) == [["a"], ["b"], ["c"], ["d"], ["e"]]
+    assert page_wrappers.align([["a"], ["b"], ["c"]], [["b"], ["a"]]) == [["b", "a"], ["c"]]
+    assert page_wrappers.fold([["a"], ["b"], ["a"], ["c"], ["d"], ["c"], ["e"]]) == [["a", "b"], ["c", "d"], ["e"]]
+
+
 def test_marked_articles_and_odd_pages(spark):
     marked = (
         "<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav>Menu</nav><article><header><h1>A &lt;b&gt;"

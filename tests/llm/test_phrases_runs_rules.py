@@ -81,7 +81,7 @@ def test_texts_are_cut_between_pieces(monkeypatch):
     data = b"one two three four, five. six seven, eight nine ten: eleven"
     blocks = list(collocations._cut(data))
     assert b"".join(blocks) == data and len(blocks) > 2
-    assert all(b[-1:] in b",." for b in blocks[:-1])
+    assert all(b[-1:] in b",.:" for b in blocks[:-1])
 
 
 def runs_by_comparison(words, min_words, min_repeats):

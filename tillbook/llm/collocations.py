@@ -129,9 +129,14 @@ def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Distinct permuted n-grams in order, and the sums of their counts."""
     if not len(counts):
         return keys, counts
-    order = np.lexsort(keys[::-1])
-    keys, counts = keys[:, order], counts[order]
-    first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+    order = np.argsort(keys[0])
+    last = keys[:, order]
+    fresh = np.r_[True, (last[:, 1:] != last[:, :-1]).any(axis=0)]
+    if (fresh[1:] & (last[0, 1:] == last[0, :-1])).any():  # the first part alone does not tell all apart
+        order = np.lexsort(keys[::-1])
+        last = keys[:, order]
+        fresh = np.r_[True, (last[:, 1:] != last[:, :-1]).any(axis=0)]
+    keys, counts, first = last, counts[order], np.flatnonzero(fresh)
     return keys[:, first], np.add.reduceat(counts, first)
 
 
@@ -208,12 +213,13 @@ def _count_grams(texts: DataFrame, places: int, known: np.ndarray, bits: int, mi
     packed = "quotient long, entries long, remainders binary, counts binary"
     schema = pa.schema([("quotient", pa.int64()), ("entries", pa.int64()), ("remainders", pa.binary()), ("counts", pa.binary())])
 
-    def hand_over(keys, counts):
-        columns = list(zip(*pack(keys, counts, bits))) or [()] * 4
+    def hand_over(grams):
+        keys = np.hstack([np.zeros((places, 0), np.uint64), *grams])
+        columns = list(zip(*pack(*merge(permute(keys), np.ones(keys.shape[1], np.int64)), bits))) or [()] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def count(batches):
-        keys, counts = np.zeros((places, 0), np.uint64), np.zeros(0, np.int64)
+        grams, held = [], 0
         for batch in batches:
             for _, words in _blocks(batch, seed):
                 n = len(words.ids) - places + 1
@@ -223,12 +229,12 @@ def _count_grams(texts: DataFrame, places: int, known: np.ndarray, bits: int, mi
                 whole = words.pieces[:n] == words.pieces[places - 1 :]
                 for part in (rows[:-1], rows[1:]):
                     whole[whole] = _holds(known, permute(part[:, whole])[0])
-                new = merge(permute(rows[:, whole]), np.ones(int(whole.sum()), np.int64))
-                keys, counts = merge(np.hstack([keys, new[0]]), np.r_[counts, new[1]])
-                if len(counts) >= CAPACITY:
-                    yield hand_over(keys, counts)
-                    keys, counts = keys[:, :0], counts[:0]
-        yield hand_over(keys, counts)
+                grams.append(rows[:, whole])
+                held += grams[-1].shape[1]
+                if held >= CAPACITY:
+                    yield hand_over(grams)
+                    grams, held = [], 0
+        yield hand_over(grams)
 
     names = [f"id{i + 1}" for i in range(places)]
 

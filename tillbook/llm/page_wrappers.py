@@ -4,10 +4,13 @@ Pages of one host come from one template.  A wrapper is the union-free regular
 expression behind them: elements in order, some optional `( )?`, some repeated
 `( )+`, and text that is either the template's own or a slot `#`.  It starts as
 the first page's token stream; every further page is aligned to it.  Where the
-streams differ, neighbouring elements of one kind become a repetition, elements
-that one side lacks become optional, and different texts become a slot.
+streams differ, elements that one side lacks become optional, and different texts
+become a slot.  Where a kind of element comes back after others, all between its
+first and its last place become a repeated group, so each kind has one place in
+its parent, and aligning takes time in proportion to a page's length.
 
-The slots that take up most text are the main part.  Where pages mark articles
+The main part is the smallest region around most of the text in slots that also
+holds the headings and paragraphs beside it.  Where pages mark articles
 themselves, the marks narrow that part down, if they hold enough of its text.
 """
 
@@ -16,6 +19,8 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -24,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGES_PER_HOST = 20  # sampled to infer a wrapper; it is then applied to all pages
-_DEPTH = 150  # elements nested deeper are read as part of the one above
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -43,6 +47,9 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 #: Elements that end an open element of their group when they start.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+#: Elements that hold text of an article, but never all of it.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXTUAL = HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
 #: Elements around an article, and words in class, id or role that mark such parts.
 FURNITURE = frozenset("aside button dialog footer form head menu nav select".split())
 FURNITURE_WORDS = frozenset(
@@ -69,6 +76,9 @@ class Element:
     text: str = ""
     linked: int = 0  # characters of the text that are in links
     children: list[Element] = field(default_factory=list)
+    size: int = 0  # characters outside links and furniture, without or with doubtful furniture
+    most: int = 0
+    articles: int = 0  # outermost articles inside, in doubtful furniture too
 
 
 @lru_cache(maxsize=50_000)
@@ -92,7 +102,7 @@ def _tag(token: str) -> tuple[bool, str, str, bool, bool, bool]:
 def parse_page(page: str) -> Element:
     """Blocks of a page as a tree; markup need not be well-formed."""
     root = Element("", "page")
-    stack, parts, linked, in_link = [root], [], 0, False
+    stack, opened, parts, linked, in_link = [root], Counter(), [], 0, False
 
     def flush():
         nonlocal linked
@@ -102,6 +112,11 @@ def parse_page(page: str) -> Element:
         parts.clear()
         linked = 0
 
+    def shut() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
+
     for match in TOKEN.finditer(page):
         token = match[0]
         if token[0] != "<" or token == "<":
@@ -119,46 +134,60 @@ def parse_page(page: str) -> Element:
             continue
         flush()
         if closes:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
-            if at:
-                del stack[at:]
+            while opened[name]:
+                if shut() == name:
+                    break
             continue
         if name not in INLINE and stack[-1].tag == "p":
-            stack.pop()
+            shut()
         elif stack[-1].tag in ENDS.get(name, ()):
-            stack.pop()
+            shut()
             if name == "tr" and stack[-1].tag == "tr":
-                stack.pop()
+                shut()
         element = Element(label, name, furniture, doubtful, article)
         if name == "header":  # a page's header, but not the heading of an article
             element.furniture = furniture or not any(e.article for e in stack)
         stack[-1].children.append(element)
-        if name not in VOID and len(stack) < _DEPTH:
+        if name not in VOID:
             stack.append(element)
+            opened[name] += 1
     flush()
     _restore(root)
     return root
 
 
-def _size(element: Element, template: frozenset = frozenset(), doubtful: bool = False) -> int:
-    """Characters of an element's text outside links, furniture and `template`;
-    with `doubtful`, those in doubtful furniture too."""
-    if not element.tag:
-        return 0 if element.text in template else len(element.text) - element.linked
-    return sum(
-        _size(c, template, doubtful) for c in element.children if not c.furniture or doubtful and c.doubtful
-    )
+def _preorder(root: Element, furniture: bool = True) -> list[Element]:
+    """An element and all inside it in page order, with or without furniture."""
+    found, queue = [], [root]
+    while queue:
+        element = queue.pop()
+        if furniture or not element.furniture:
+            found.append(element)
+            queue += reversed(element.children)
+    return found
 
 
-def _outermost(element: Element, wanted: str, through: str = "") -> list[Element]:
-    """The outermost elements inside one, in order, that have the flag `wanted`,
-    outside furniture unless it has the flag `through`."""
+def _measure(root: Element) -> None:
+    """Set sizes and numbers of articles, children before their parents."""
+    for e in reversed(_preorder(root)):
+        if not e.tag:
+            e.size = e.most = len(e.text) - e.linked
+            continue
+        e.size = sum(c.size for c in e.children if not c.furniture)
+        inner = [c for c in e.children if not c.furniture or c.doubtful]
+        e.most = sum(c.most for c in inner)
+        e.articles = sum(c.article or c.articles for c in inner)
+
+
+def _outermost(element: Element, wanted: str) -> list[Element]:
+    """The outermost elements inside one, in order, that have the flag `wanted`;
+    furniture only if it is doubtful and that is wanted."""
     found, queue = [], element.children[::-1]
     while queue:
         inner = queue.pop()
-        if getattr(inner, wanted) and (not inner.furniture or wanted == "doubtful" or through and getattr(inner, through)):
+        if getattr(inner, wanted) and (not inner.furniture or wanted == "doubtful"):
             found.append(inner)
-        elif not inner.furniture or through and getattr(inner, through):
+        elif not inner.furniture:
             queue += inner.children[::-1]
     return found
 
@@ -169,16 +198,17 @@ def _restore(root: Element) -> None:
     A single marked article counts four times, as it may be short."""
 
     def weight(element):
-        marks = element.article or len(_outermost(element, "article", "doubtful")) == 1
-        return _size(element, doubtful=True) * (4 if marks else 1)
+        return element.most * (4 if element.article or element.articles == 1 else 1)
 
-    at, kept = root, _size(root) * (4 if len(_outermost(root, "article")) == 1 else 1)
+    _measure(root)
+    at, kept = root, root.size * (4 if len(_outermost(root, "article")) == 1 else 1)
     while doubtful := [e for e in _outermost(at, "doubtful") if e.furniture]:
         at = max(doubtful, key=weight)
         if weight(at) <= kept:
             break
         at.furniture = False
-        kept += _size(at)
+        kept += at.size
+    _measure(root)
 
 
 @dataclass
@@ -186,122 +216,172 @@ class Slot:
     """A part of a wrapper: an element with parts of its own, or a text."""
 
     label: str
-    children: list[Slot] = field(default_factory=list)
+    parts: dict[str, Slot] = field(default_factory=dict)
+    groups: list[list[str]] = field(default_factory=list)  # labels of the parts in order; longer ones repeat
     text: str | None = None  # the template's own text; None for a slot
-    chars: int = 0  # characters seen there
-    optional: bool = False
+    chars: int = 0  # characters seen there, outside links
+    seen: int = 0
+    parents: int = 0  # of its parent's occurrences, those with such a part
     repeated: bool = False
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        shown = (self.text or "#") if self.label == "#" else f"<{self.label}>{inner}</{self.label.split('.')[0]}>"
-        mark = "+" * self.repeated + "?" * self.optional
-        return f"({shown}){mark}" if mark else shown
-
-
-def _slot(element: Element) -> Slot:
-    if not element.tag:
-        return Slot("#", text=element.text, chars=len(element.text))
-    return Slot(element.label, _fold([_slot(c) for c in element.children if not c.furniture]))
-
-
-def _fold(slots: list[Slot]) -> list[Slot]:
-    """Neighbours of one kind as one repeated part."""
-    out: list[Slot] = []
-    for slot in slots:
-        if out and out[-1].label == slot.label:
-            out[-1] = align(out[-1], slot)
-            out[-1].repeated = True
-        else:
-            out.append(slot)
+        out, queue = [], [self]
+        while queue:
+            part = queue.pop()
+            if isinstance(part, str):
+                out.append(part)
+                continue
+            tag = part.label.split(".")[0]
+            inner: list = [(part.text or "#") if part.label == "#" else f"<{part.label}>"]
+            for group in part.groups:
+                inner += ["("] * (len(group) > 1)
+                for label in group:
+                    slot = part.parts[label]
+                    mark = "+" * (slot.repeated and len(group) == 1) + "?" * (slot.parents < part.seen)
+                    inner += ["(", slot, f"){mark}"] if mark else [slot]
+                inner += [")+"] * (len(group) > 1)
+            queue += reversed(inner + [f"</{tag}>"] * (part.label != "#"))
+        return "".join(out)
+
+
+def fold(groups: list[list[str]]) -> list[list[str]]:
+    """Groups in which every label has one place: all between the first and the
+    last place of a label becomes one group."""
+    last = {label: i for i, group in enumerate(groups) for label in group}
+    out, held, end = [], {}, -1
+    for i, group in enumerate(groups):
+        held.update(dict.fromkeys(group))
+        end = max(end, *(last[label] for label in group))
+        if i == end:
+            out.append(list(held))
+            held = {}
     return out
 
 
-def align(a: Slot, b: Slot) -> Slot:
-    """The wrapper of what two wrappers of one kind match."""
-    both = Slot(
-        a.label, text=a.text if a.text == b.text else None, chars=a.chars + b.chars,
-        optional=a.optional or b.optional, repeated=a.repeated or b.repeated,
-    )
-    # The longest common subsequence of labels; all else is optional.
-    n, m = len(a.children), len(b.children)
-    best = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        for j in range(m - 1, -1, -1):
-            same = a.children[i].label == b.children[j].label
-            best[i][j] = best[i + 1][j + 1] + 1 if same else max(best[i + 1][j], best[i][j + 1])
-    i = j = 0
-    while i < n or j < m:
-        if i < n and j < m and a.children[i].label == b.children[j].label:
-            both.children.append(align(a.children[i], b.children[j]))
-            i, j = i + 1, j + 1
-        else:
-            left = j == m or i < n and best[i + 1][j] >= best[i][j + 1]
-            part = a.children[i] if left else b.children[j]
-            part.optional = True
-            both.children.append(part)
-            i, j = i + left, j + (not left)
-    both.children = _fold(both.children)
-    return both
+def align(a: list[list[str]], b: list[list[str]]) -> list[list[str]]:
+    """One order for two folded ones.
+
+    The longest run of groups that both have in one order is matched; groups of one
+    side only go between, and labels left with two places join what is between."""
+    place = {label: i for i, group in enumerate(a) for label in group}
+    tails, back, ends = [], {}, []  # the longest increasing subsequence of places
+    for j, group in enumerate(b):
+        i = min((place[label] for label in group if label in place), default=None)
+        if i is None:
+            continue
+        at = bisect_left(tails, i)
+        back[j] = (i, ends[at - 1] if at else None)
+        tails[at:at + 1] = [i]
+        ends[at:at + 1] = [j]
+    matched, j = [], ends[-1] if ends else None
+    while j is not None:
+        matched.append((back[j][0], j))
+        j = back[j][1]
+    out, i, j = [], 0, 0
+    for at_a, at_b in [*reversed(matched), (len(a), len(b))]:
+        out += a[i:at_a] + b[j:at_b]
+        if at_a < len(a):
+            out.append(list(dict.fromkeys(a[at_a] + b[at_b])))
+        i, j = at_a + 1, at_b + 1
+    return fold(out)
 
 
 def infer_wrapper(pages: list[str]) -> Slot:
     """The wrapper of a host's pages; copies count once."""
-    wrapper = None
+    wrapper = Slot("")
     for page in sorted(set(pages)):
-        slot = _slot(parse_page(page))
-        wrapper = align(wrapper, slot) if wrapper else slot
-    return wrapper or Slot("")
-
-
-def _volume(slot: Slot) -> int:
-    return (slot.chars if slot.text is None else 0) + sum(map(_volume, slot.children))
+        queue = [(wrapper, parse_page(page))]
+        wrapper.seen += 1
+        while queue:
+            slot, element = queue.pop()
+            inner = [c for c in element.children if not c.furniture]
+            order = fold([[c.label] for c in inner])
+            if slot.groups != order:
+                slot.groups = align(slot.groups, order) if slot.groups else order
+            for child in inner:
+                part = slot.parts.setdefault(child.label, Slot(child.label, text=child.text or None))
+                part.seen += 1
+                if child.text:
+                    part.chars += child.size
+                    part.text = part.text if part.text == child.text else None
+                if child.children:
+                    queue.append((part, child))
+            for label in dict.fromkeys(c.label for c in inner):
+                slot.parts[label].parents += 1
+            for group in order:
+                if len(group) > 1 or sum(c.label == group[0] for c in inner) > 1:
+                    for label in group:
+                        slot.parts[label].repeated = True
+    return wrapper
 
 
 def describe(wrapper: Slot, pages: int) -> dict:
-    """What extraction needs of a wrapper: the labels that lead to the part with
-    most of the text in slots, and the template's own texts.
-
-    Three different pages must agree before a text counts as the template's."""
-    path, texts, queue = [], [], [wrapper]
-    while queue and pages >= 3:
-        slot = queue.pop()
-        queue += slot.children
-        if slot.text is not None and not slot.repeated and not slot.optional:
-            texts.append(slot.text)
-    at = wrapper
-    while at.children:
-        most = max(at.children, key=_volume)
-        if most.label == "#" or most.repeated or 10 * _volume(most) < 7 * _volume(at) or not _volume(most):
+    """What extraction needs of a wrapper: the labels that lead to the main region,
+    and the template's own texts.
+
+    The way down ends where no part holds most of the text in slots, and where
+    headings or paragraphs with such text lie beside it.  Three different pages must
+    agree before a text counts as the template's."""
+    slots = [wrapper]
+    for slot in slots:
+        slots += slot.parts.values()
+    volume: dict[int, int] = {}
+    for slot in reversed(slots):
+        own = slot.chars if slot.text is None else 0
+        volume[id(slot)] = own + sum(volume[id(part)] for part in slot.parts.values())
+
+    def beside(part):  # a heading, or text of some weight
+        tag = part.label.split(".")[0]
+        return volume[id(part)] > 0 if tag in HEADINGS else tag in TEXTUAL | {"#"} and 50 * volume[id(part)] >= volume[id(at)]
+
+    path, at = [], wrapper
+    while at.parts:
+        most = max(at.parts.values(), key=lambda part: volume[id(part)])
+        held = volume[id(most)]
+        if not held or 10 * held < 7 * volume[id(at)] or any(map(beside, at.parts.values())):
             break
         path.append(most.label)
         at = most
+    texts = {s.text for s in slots if s.text is not None and not s.repeated and s.seen == pages} if pages >= 3 else ()
     return {"article": path, "template": sorted(texts)}
 
 
-def _find(root: Element, wrapper: dict | None) -> tuple[list[Element], set[str]]:
-    """Elements that hold a page's article, and texts to leave out.
+def _find(root: Element, wrapper: dict | None) -> list[Element]:
+    """Elements that hold a page's article.
 
-    The wrapper leads to the main part, as long as the page has text there.  An
-    article on the way is taken whole.  Articles inside the part are taken instead
+    The wrapper leads to the main region, as long as the page has text there.  An
+    article on the way is taken whole.  Articles inside the region are taken instead
     of it if they hold half of its text, a single one a quarter; several with less
-    are teasers and left out."""
-    template = frozenset(wrapper["template"]) if wrapper else frozenset()
-    at = root
+    are teasers and left out.  Of a region's own parts, those at its ends go that
+    hold the template's texts only; between others, such texts stay."""
+    region = [root]
     for label in wrapper["article"] if wrapper else ():
-        inner = next((c for c in at.children if c.label == label and not c.furniture), None)
-        if inner is None or 4 * _size(inner, template) < _size(at, template):
+        inner = [c for e in region for c in e.children if c.label == label and not c.furniture]
+        if not inner or 4 * sum(e.size for e in inner) < sum(e.size for e in region):
             break
-        at = inner
-        if at.article:
-            return [at], set()
-    marked = _outermost(at, "article")
-    share = 4 if len(marked) == 1 else 2
-    if marked and share * sum(_size(e, template) for e in marked) >= _size(at, template):
-        return marked, set()
+        region = inner
+        if all(e.article for e in region):
+            return region
+    marked = [article for e in region for article in _outermost(e, "article")]
+    if marked and (4 if len(marked) == 1 else 2) * sum(e.size for e in marked) >= sum(e.size for e in region):
+        return marked
     for teaser in marked if len(marked) > 1 else ():
         teaser.furniture = True
-    return [at], set(template)
+    if not wrapper or len(region) > 1:
+        return region
+    template = frozenset(wrapper["template"])
+    parts = [c for c in region[0].children if not c.furniture]
+    stays = TEXTUAL if region[0].tag not in ("page", "html", "body") else frozenset()
+    own = [
+        i for i, part in enumerate(parts)
+        if part.tag in stays or any(e.text and e.text not in template for e in _preorder(part, furniture=False))
+    ]
+    if not own:
+        return []
+    first = own[0]
+    while first and parts[first - 1].tag in HEADINGS:
+        first -= 1
+    return parts[first : own[-1] + 1]
 
 
 @lru_cache(maxsize=1000)
@@ -313,17 +393,8 @@ def main_text(page: str | None, wrapper: dict | None = None) -> str:
     """A page's article: its blocks in order, joined by one space."""
     if not page:
         return ""
-    found, template = _find(parse_page(page), wrapper)
-    blocks, queue = [], found[::-1]
-    while queue:
-        element = queue.pop()
-        if element.furniture:
-            continue
-        if element.tag:
-            queue += reversed(element.children)
-        elif element.text not in template:
-            blocks.append(element.text)
-    return " ".join(blocks)
+    found = _find(parse_page(page), wrapper)
+    return " ".join(e.text for part in found for e in _preorder(part, furniture=False) if e.text)
 
 
 def _host(url: Column) -> Column:
