@@ -69,27 +69,56 @@ SPAN = "array<struct<start:int,order:int,end:int,kind:string>>"
 MASK = "[SECRET]"
 
 
-def _spans(text: Column, found: Column, pattern: str, order: int, kind: str, keep) -> Column:
-    """Spans of the matches `found` by `pattern`, which also cut `text` into the
-    pieces between them: a match starts where the pieces and matches before it end."""
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.zip_with(found, between, lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
-    steps = F.filter(steps, lambda s: s["m"].isNotNull())
-
-    def add(acc, s):
-        start = acc["at"] + s["gap"]
-        end = start + F.length(s["m"])
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind")
-        )
-        return F.struct(
-            end.alias("at"),
-            F.when(keep(s["m"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"),
+def _running(values: Column, combine, start) -> Column:
+    """Each value combined with all before it, `start` standing before the first.
+
+    Every step combines twice as many as the one before, so an array takes as many
+    steps as its size has binary digits."""
+    size = F.size(values)
+
+    def double(acc, step):
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.zip_with(acc, F.slice(F.concat(F.array_repeat(F.lit(start), reach), acc), 1, size), combine)
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(size)).cast("int") - 1)
+    return F.when(size > 1, F.aggregate(steps, values, double)).otherwise(values)
+
+
+def _ends(text: Column, found: Column, pattern: str) -> Column:
+    """Where the matches `found` by `pattern` end.  The pattern also cuts `text` into
+    the pieces between them: a match starts where the pieces and matches before it end."""
+    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    lengths = F.zip_with(found, between, lambda m, gap: F.length(m) + F.length(gap))
+    return F.when(F.size(found) > 0, _running(lengths, lambda a, b: a + b, 0)).otherwise(F.array().cast("array<int>"))
+
+
+def _spans(found: Column, ends: Column, order: int, kind: str, keep) -> Column:
+    """Spans of the matches for which `keep`, given a match and its number, holds."""
+    def span(m, i):
+        end = F.get(ends, i)
+        place = F.struct(
+            (end - F.length(m)).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind")
         )
+        return F.when(keep(m, i), place)
+
+    return F.filter(F.transform(found, span), lambda s: s.isNotNull()).cast(SPAN)
+
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    walked = F.aggregate(steps, start, add, lambda acc: acc["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(F.array().cast(SPAN))
+def _uncovered(spans: Column, known: Column) -> Column:
+    """Those of `spans` that lie in none of `known`; both are sorted.
+
+    One sweep over all by start: a span is covered if a known one before it, or
+    with its start, ends no earlier."""
+    def marked(spans, by):
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(by).alias("by"), s.alias("span")))
+
+    swept = F.array_sort(F.concat(marked(known, 0), marked(spans, 1)))
+    reached = _running(F.transform(swept, lambda s: F.when(s["by"] == 0, s["span"]["end"]).otherwise(0)), lambda a, b: F.greatest(a, b), 0)
+    free = F.filter(
+        F.zip_with(swept, reached, lambda s, end: F.when((s["by"] == 1) & (end < s["span"]["end"]), s["span"])),
+        lambda s: s.isNotNull(),
+    )
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), free).otherwise(spans)
 
 
 def window_entropy(string: Column, window: int | Column = WINDOW, words: bool | Column = True) -> Column:
@@ -98,7 +127,8 @@ def window_entropy(string: Column, window: int | Column = WINDOW, words: bool |
     do not count.
 
     With counts c that add up to w, the entropy is log2(w) - sum(c log2 c) / w;
-    a character that enters or leaves changes one count and one summand."""
+    a character that enters or leaves changes one count and one summand.  Counts are
+    kept as characters of a string, which is quick to change in one place."""
     window, words = (x if isinstance(x, Column) else F.lit(x) for x in (window, words))
 
     def weight(c):
@@ -107,15 +137,20 @@ def window_entropy(string: Column, window: int | Column = WINDOW, words: bool |
     def delayed(chars, steps):
         return F.slice(F.concat(F.array_repeat(F.lit(""), steps), chars), 1, F.length(string))
 
+    def count(counts, char):
+        return F.ascii(F.substring(counts, char + 1, F.lit(1))) - 32
+
+    def changed(counts, char, by):
+        return F.overlay(counts, F.char(count(counts, char) + 32 + by), char + 1, F.lit(1))
+
     def slide(acc, step):
         # What enters and leaves: a character and the first one of a pair each.
         new, old = F.ascii(step["0"]), F.ascii(step["1"])
-        left = F.get(acc["counts"], old)
-        had = F.get(acc["counts"], new) - F.when(new == old, 1).otherwise(0)
+        left = F.when(old > 0, count(acc["counts"], old)).otherwise(0)
+        had = count(acc["counts"], new) - F.when(new == old, 1).otherwise(0)
         total = acc["total"] - weight(left) + weight(left - 1) - weight(had) + weight(had + 1)
-        counts = F.transform(
-            acc["counts"],
-            lambda c, k: c + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0),
+        counts = F.when(new == old, acc["counts"]).otherwise(
+            changed(F.when(old > 0, changed(acc["counts"], old, -1)).otherwise(acc["counts"]), new, 1)
         )
         usual = acc["usual"] + F.when(step["2"] == " ", 1).otherwise(0) - F.when(step["3"] == " ", 1).otherwise(0)
         counted = (acc["at"] >= window) & (words | (usual < WORDS * (window - 1)))
@@ -128,7 +163,7 @@ def window_entropy(string: Column, window: int | Column = WINDOW, words: bool |
     chars, marks = F.split(string, ""), F.split(F.regexp_replace(string, USUAL, " "), "")
     steps = F.arrays_zip(delayed(chars, 0), delayed(chars, window), delayed(marks, 1), delayed(marks, window))
     start = F.struct(
-        F.lit(1).alias("at"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
+        F.lit(1).alias("at"), F.lit(" " * 128).alias("counts"), F.lit(0.0).alias("total"),
         F.lit(0).alias("usual"), F.lit(0.0).alias("best"),
     )
     return F.aggregate(steps, start, slide, lambda acc: acc["best"])
@@ -163,26 +198,21 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found["entropy"] = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     columns = [c for c in docs.columns if c not in ("known_spans", "secret_spans")]
     matched = docs.select(*columns, F.struct(*(m.alias(kind) for kind, m in found.items())).alias("__found"))
+    found = {kind: F.col(f"__found.{kind}") for kind in found}
+    patterns = {**{kind: pattern for kind, (pattern, _) in KNOWN.items()}, "entropy": CANDIDATE}
+    # Each step is read more than once by the next, so each is a projection of its own.
+    placed = matched.select(
+        *columns, "__found", F.transform(found["entropy"], _looks_random).alias("__random"),
+        F.struct(*(_ends(text, found[kind], p).alias(kind) for kind, p in patterns.items())).alias("__ends"),
+    )
     known = [
-        _spans(
-            text, F.col(f"__found.{kind}"), pattern, order, kind,
-            (lambda m, p=form: m.rlike(p)) if form else (lambda m: F.lit(True)),
-        )
-        for order, (kind, (pattern, form)) in enumerate(KNOWN.items())
+        _spans(found[kind], F.col(f"__ends.{kind}"), order, kind, lambda m, i, form=form: m.rlike(form) if form else F.lit(True))
+        for order, (kind, (_, form)) in enumerate(KNOWN.items())
     ]
-    random = _spans(text, F.col("__found.entropy"), CANDIDATE, len(KNOWN), "entropy", _looks_random)
-    some_random = F.exists(F.col("__found.entropy"), _looks_random)
-    spans = matched.select(
-        *columns, F.array_sort(F.concat(*known)).alias("known_spans"),
-        F.when(some_random, random).otherwise(F.array().cast(SPAN)).alias("__random"),
-    )
-    uncovered = F.filter(
-        "__random",
-        lambda r: ~F.exists("known_spans", lambda k: (k["start"] <= r["start"]) & (k["end"] >= r["end"])),
-    )
-    return spans.select(
-        *columns, "known_spans", F.array_sort(F.concat("known_spans", uncovered)).alias("secret_spans")
-    )
+    random = _spans(found["entropy"], F.col("__ends.entropy"), len(KNOWN), "entropy", lambda m, i: F.get(F.col("__random"), i))
+    spans = placed.select(*columns, F.array_sort(F.concat(*known)).alias("known_spans"), random.alias("__random"))
+    every = F.array_sort(F.concat("known_spans", _uncovered(F.col("__random"), F.col("known_spans"))))
+    return spans.select(*columns, "known_spans", every.alias("secret_spans"))
 
 
 def spans_text(spans: Column) -> Column:
