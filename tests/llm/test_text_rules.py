@@ -193,34 +193,58 @@ def test_ablation_counts_what_one_rule_decides(spark):
 # Mixing ------------------------------------------------------------------
 
 
-def test_water_filling_shares_excess_by_weight():
-    sizes, weights = {"a": 100, "b": 10, "c": 1000, "d": 0}, {"a": 1, "b": 3, "c": 2, "d": 1}
-    targets = mixing.water_fill(sizes, weights, 1110)
-    assert targets["b"] == 30 and targets["d"] == 0 and targets["a"] == 300 and targets["c"] == pytest.approx(780)
-    assert mixing.water_fill({"a": 5}, {"a": 1}, 100) == {"a": 15.0}
-    assert mixing.water_fill({}, {}, 0) == {}
+def filled(sizes, weights, total, max_epochs=3):
+    """Targets by the definition: clamp what is above its cap and share the rest again."""
+    targets = dict.fromkeys(sizes, 0.0)
+    free = {s for s in sizes if sizes[s] > 0 and weights[s] > 0}
+    left = total
+    while free:
+        level = left / sum(weights[s] for s in free)
+        full = {s for s in free if weights[s] * level > max_epochs * sizes[s]}
+        for s in full or free:
+            targets[s] = max_epochs * sizes[s] if full else weights[s] * level
+        left -= sum(targets[s] for s in full)
+        free = free - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("total", [None, 50, 5000, 100_000])
+def test_water_filling_shares_excess_by_weight(spark, total):
+    sizes = {"a": 100, "b": 10, "c": 1000, "d": 0, "e": 7, "f": 300}
+    weights = {"a": 1, "b": 3, "c": 2, "d": 1, "e": 9, "f": 0}
+    rows = spark.createDataFrame([(s, sizes[s], weights[s]) for s in sizes], "source string, size long, weight int")
+    got = {r["source"]: r["target"] for r in mixing.water_fill(rows, total).collect()}
+    assert got == pytest.approx(filled(sizes, weights, sum(sizes.values()) if total is None else total))
+    assert mixing.water_fill(rows.limit(0), total).collect() == []
 
 
 def test_mix_takes_near_targets(spark):
     docs = sf_documents(spark)
-    rows = mixing.mix_sources(docs, jobs.rotating_weights).collect()
+    rows = mixing.mix_sources(docs, jobs.new_folder(spark, "mix"), jobs.rotating_weights).collect()
     assert len(rows) == docs.count()
-    for source in {r["source"] for r in rows}:
+    sizes = Counter()
+    for r in rows:
+        assert r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or ""))
+        sizes[r["source"]] += r["size"]
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = filled(sizes, {s: 1 + i % 3 for i, s in enumerate(order)}, sum(sizes.values()))
+    for source in sizes:
         own = [r for r in rows if r["source"] == source]
-        assert sum(r["size"] for r in own) == own[0]["source_size"]
-        assert all(r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in own)
+        assert own[0]["source_size"] == sizes[source] and own[0]["target"] == pytest.approx(targets[source])
         assert all(r["taken"] <= 3 * r["size"] for r in own)
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2 + 1
-    again = {(r["doc_id"], r["taken"]) for r in mixing.mix_sources(docs, jobs.rotating_weights).collect()}
-    assert again == {(r["doc_id"], r["taken"]) for r in rows}
+        assert abs(sum(r["taken"] for r in own) - targets[source]) <= max(r["size"] for r in own) / 2 + 1
+    again = mixing.mix_sources(docs, jobs.new_folder(spark, "mix"), jobs.rotating_weights)
+    assert {(r["doc_id"], r["taken"]) for r in again.collect()} == {(r["doc_id"], r["taken"]) for r in rows}
 
 
 def test_mix_of_odd_rows(spark):
-    docs = documents(spark, source=["b", None] * 6).withColumn("target", F.lit("replaced"))
-    mixed = mixing.mix_sources(docs, jobs.rotating_weights)
+    names = ["target", "row", "slot", "cut", "__source"]
+    docs = documents(spark, source=["b", None] * 6).select("*", *(F.lit("own").alias(n) for n in names))
+    mixed = mixing.mix_sources(docs, jobs.new_folder(spark, "mix"), jobs.rotating_weights)
     assert mixed.count() == 12 and mixed.where("target is null").count() == 0
+    assert mixed.where("row = 'own' and slot = 'own' and cut = 'own' and __source = 'own'").count() == 12
     assert mixing.repeat_documents(mixed).count() == sum(r["times"] for r in mixed.collect())
-    assert mixing.mix_sources(docs.limit(0), jobs.rotating_weights).count() == 0
+    assert mixing.mix_sources(docs.limit(0), jobs.new_folder(spark, "mix"), jobs.rotating_weights).count() == 0
 
 
 def test_hash_column_of_spans(spark):

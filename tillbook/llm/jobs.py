@@ -51,14 +51,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rotating_weights(sources: list) -> dict:
+def rotating_weights(place: Column) -> Column:
     """Weights 1, 2, 3, 1, ... over the sources in order."""
-    return {source: 1 + i % 3 for i, source in enumerate(sources)}
+    return 1 + place % 3
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents"), rotating_weights)
+    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("words"))
+    shared = new_folder(spark, "mix")
+    sized = stage(docs, f"{shared}/sizes")  # texts are read once
+    mixed = mixing.mix_sources(sized, shared, rotating_weights, size=F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

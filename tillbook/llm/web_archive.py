@@ -221,7 +221,9 @@ def read_archives(manifest: DataFrame, folder: str, keep_data: bool = True) -> D
                             rows = []
                 yield table(rows)
 
-    return manifest.select("archive").repartition("archive").mapInArrow(read, CHUNKS)
+    # A given number of partitions is kept, where Spark would merge the few small rows.
+    archives = manifest.select("archive").repartition(max(1, manifest.count()))
+    return archives.mapInArrow(read, CHUNKS)
 
 
 class _Lines:
