@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame; between stages
 the documents are written as Parquet and read again, so a lost executor costs no
 more than the stage it was in.  All stages but the last return the columns of
-their documents.
+their documents; those that a stage does not work on come out as they went in,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -24,18 +25,25 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 def limit_batches(spark: SparkSession) -> None:
     """Lower the session's batch size to `BATCH_ROWS`; a smaller one stays.
 
-    Spark reads the setting when a stage's result is written, so it is not set back."""
+    Spark reads the setting when a stage's result is written, so `run` sets it back."""
     if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
         spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """Whole rows in one column `document`, so that what an operator adds meets no
+    column of the documents."""
+    return docs.select(F.struct(*docs.columns).alias("document"))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without a letter.  The others get
-    the predicted language."""
+    """Drop documents in no language: those without a letter.  Others without a
+    known language get the predicted one."""
     limit_batches(spark)
-    found = language.predict_language(docs, language.learn_profiles(docs))
+    found = language.predict_language(apart(docs), language.learn_profiles(docs), text_col="document.text")
     named = found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED))
-    return named.withColumn("lang", F.coalesce("lang_pred", "lang")).select(docs.columns)
+    lang = F.coalesce("document.lang", "lang_pred")
+    return named.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,14 +63,23 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in texts by a mask."""
-    found = secret_spans.find_secrets(docs)
-    text = secret_spans.mask_secrets(F.col("text"), F.col("secret_spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = secret_spans.find_secrets(apart(docs), text_col="document.text")
+    text = secret_spans.mask_secrets(F.col("document.text"), F.col("secret_spans"))
+    masked = found.select("document", text.alias("text"))
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(document.alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until sources have their weights in the mix."""
-    return mixing.repeat_documents(mixing.mix_sources(docs, jobs.rotating_weights)).select(docs.columns)
+    shared = jobs.new_folder(spark, "mix")
+    mixed = mixing.mix_sources(
+        apart(docs), shared, jobs.rotating_weights, id_col="document.doc_id", text_col="document.text",
+        source_col="document.source",
+    )
+    return mixing.repeat_documents(mixed.select("document", "times")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -84,6 +101,10 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table `documents` of a folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     shared = jobs.new_folder(spark, "corpus")
-    for number, (_, apply) in enumerate(STAGES):
-        docs = stage(apply(spark, docs, folder), f"{shared}/{number}")
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for number, (_, apply) in enumerate(STAGES):
+            docs = stage(apply(spark, docs, folder), f"{shared}/{number}")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
