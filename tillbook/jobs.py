@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import LoadConfig
-from tillbook.operators import analytics, assignment, closings as closing_ops, graph, guides, models
+from tillbook.operators import analytics, assignment, cashiers, closings as closing_ops, graph, guides, items, models
 from tillbook.operators import quality, sales, sketches, tenders
+from tillbook.plans.adjustments import book_late_sales
 from tillbook.plans.load import LoadInterrupted, run_load, upsert_closings
 from tillbook.plans.preview import export_report, run_preview
 from tillbook.plans.staging import stage
+from tillbook.plans.vat_books import VatBooks, vat_sales
 from tillbook.plans.warehouse import Warehouse, new_run_id, shared_folder
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import FACT_SCHEMAS, SOURCE_SCHEMAS
@@ -573,3 +575,42 @@ def stream_closing_load(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.closing_load_stream(
         spark, streams, _src(spark, folder).loaded_closings, Warehouse(spark, os.path.join(run, "warehouse")), run
     )
+
+
+# Corrections, cash-up, books and planning ---------------------------------------
+
+
+def late_sales_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjustments booked for tickets that arrived after their closing was loaded."""
+    return book_late_sales(_src(spark, folder), Warehouse.new_in_shared_folder(spark))
+
+
+def cashier_cash_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted against expected cash of every cashier."""
+    src = _src(spark, folder)
+    return cashiers.cashier_cash_up(src.totals, src.payments, src.ticketcashiers, src.cashiercounts)
+
+
+def vat_sales_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The VAT sales books of all months and the tickets kept out of them, as published."""
+    src = _src(spark, folder)
+    books = VatBooks(spark, os.path.join(shared_folder(spark), f"vat-books-{new_run_id()}"))
+    books.publish(vat_sales(src.tickets, src.ticketitems, src.discounts, DEFAULT.vat_rate))
+    return books.book().unionByName(books.quarantine())
+
+
+def item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each item that every store will sell in the next seven days."""
+    src = _src(spark, folder)
+    demand = items.daily_demand(src.tickets, src.ticketitems)
+    return items.item_demand_forecast(stage(demand, os.path.join(shared_folder(spark), f"demand-{new_run_id()}")))
+
+
+def item_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions and measures of every item with the days on which they held."""
+    return items.item_dimension(_src(spark, folder).ticketitems)
+
+
+def register_open_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """How long registers were open, and the time between their closings."""
+    return closing_ops.register_open_hours(_src(spark, folder).totals)

@@ -122,6 +122,21 @@ def closings(totals: DataFrame, cfg: LoadConfig | None = None) -> DataFrame:
     return require_unique_ids(out).select([F.col(f.name).cast(f.dataType) for f in CLOSINGS.fields])
 
 
+def register_open_hours(totals: DataFrame) -> DataFrame:
+    """Per closing: hours since the register's closing before, hours it was open,
+    and the nights it stayed open."""
+    def hours(first, last):
+        microseconds = F.timestamp_diff("MICROSECOND", F.col(first), F.col(last))
+        return microseconds / 3_600_000_000
+
+    rows = with_predecessor(scope_registers(z_records(totals)))
+    return require_unique_ids(rows.select(
+        closing_id("closed", "localid", "pos").alias("id"), *REGISTER, "opened", "closed", "prev_closed",
+        hours("prev_closed", "closed").alias("hours_between"), hours("opened", "closed").alias("open_hours"),
+        F.datediff("closed", "opened").alias("nights_open"),
+    ))
+
+
 def require_unique_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Fail the job when two rows share `key`; otherwise pass rows through."""
     counted = df.withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy(key)))
@@ -256,3 +271,13 @@ n AS (SELECT localid, pos, znumber AS after_z,
 SELECT localid, pos, after_z, before_z, before_z - after_z - 1 AS missing
 FROM n WHERE before_z - after_z > 1
 """
+
+REGISTER_OPEN_HOURS_SQL = f"""
+WITH c AS ({CLOSINGS_SQL}), p AS ({PREVIOUS_CLOSING_SQL})
+SELECT c.id, c.localid, c.pos, c.opened, c.closed, p.prev_closed,
+       (epoch_us(c.closed) - epoch_us(p.prev_closed)) / 3600000000.0 AS hours_between,
+       (epoch_us(c.closed) - epoch_us(c.opened)) / 3600000000.0 AS open_hours,
+       CAST(date_diff('day', CAST(c.opened AS DATE), CAST(c.closed AS DATE)) AS INTEGER) AS nights_open
+FROM c JOIN (SELECT DISTINCT localid, pos, opened, closed, prev_closed FROM p) p
+  ON p.localid = c.localid AND p.pos = c.pos AND p.opened = c.opened AND p.closed = c.closed
+"""

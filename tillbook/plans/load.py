@@ -36,7 +36,7 @@ from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import stage
 from tillbook.plans.warehouse import REPLACING, Warehouse, new_run_id
 from tillbook.sources.readers import Sources, read_ledger
-from tillbook.sources.schemas import FACT_SCHEMAS
+from tillbook.sources.schemas import FACT_SCHEMAS, LANDED_DAY
 
 
 class LoadInterrupted(RuntimeError):
@@ -155,11 +155,17 @@ def within_closing_days(
     given closings span.  The days are literals, so they reach the Parquet scan
     (row-group statistics, day partitions): an incremental load reads the days
     it loads, and one old closing adds its own days, not all those since."""
-    wanted = F.lit(False)
+    wanted = landed = F.lit(False)
     for lo, hi in _stretches(closing_days(closings_df) if days is None else days):
         day = (F.col("opendate") >= ntz_literal(lo)) & (F.col("opendate") < ntz_literal(hi + dt.timedelta(days=1)))
         wanted = wanted | day
-    return src.with_tables(**{name: src.table(name).where(wanted) for name in TICKET_TABLES})
+        landed = landed | F.col(LANDED_DAY).between(F.lit(lo), F.lit(hi))
+
+    def limited(table: DataFrame) -> DataFrame:
+        # Tables landed by day have it as a partition column, whose other folders are not read.
+        return table.where(wanted & landed).drop(LANDED_DAY) if LANDED_DAY in table.columns else table.where(wanted)
+
+    return src.with_tables(**{name: limited(src.table(name)) for name in TICKET_TABLES})
 
 
 def ledger_ids(src: Sources, warehouse: Warehouse) -> DataFrame:
@@ -199,8 +205,10 @@ def run_load(
     warehouse: Warehouse,
     cfg: LoadConfig | None = None,
     after_write: WriteHook | None = None,
+    only: DataFrame | None = None,
 ) -> LoadResult:
-    """Append the facts of every pending closing to the warehouse.
+    """Append the facts of every pending closing to the warehouse, or of those
+    whose `id` is in `only`.
 
     `after_write(table, run_id)` is called after each append; raising from it
     stops the load there (used to rehearse recovery).  Returns the pending
@@ -211,6 +219,8 @@ def run_load(
     hook = after_write or (lambda table, run: None)
 
     found = closing_ops.closings(src.totals, cfg)
+    if only is not None:
+        found = found.join(only, on="id", how="left_semi")
     # Facts of the closings in scope sit in these day partitions only.
     scope_days = (cfg.first_day, cfg.last_day) if cfg.first_day and cfg.last_day else None
     # A closing is pending for a module until load_log records it; closings

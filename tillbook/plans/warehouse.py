@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tillbook.sources.schemas import CLOSINGS, FACT_SCHEMAS, LOAD_LOG
+from tillbook.sources.schemas import CLOSINGS, FACT_SCHEMAS, LOAD_LOG, SALES_ADJUSTMENTS
 
-TABLE_SCHEMAS: dict[str, StructType] = {**FACT_SCHEMAS, "closings": CLOSINGS, "load_log": LOAD_LOG}
+TABLE_SCHEMAS: dict[str, StructType] = {
+    **FACT_SCHEMAS, "closings": CLOSINGS, "load_log": LOAD_LOG, "sales_adjustments": SALES_ADJUSTMENTS,
+}
 REPLACEMENTS = StructType(
     [StructField("id", StringType()), StructField("table_name", StringType()), StructField("_run", StringType())]
 )

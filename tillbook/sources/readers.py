@@ -15,12 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.schemas import SOURCE_SCHEMAS
+from tillbook.sources.schemas import CASHIER_SCHEMAS, SOURCE_SCHEMAS
 
 
 def read_parquet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet` (a file or a folder of files) with its schema."""
-    schema = SOURCE_SCHEMAS[table]
+    schema = (SOURCE_SCHEMAS | CASHIER_SCHEMAS)[table]
     return spark.read.schema(schema).parquet(os.path.join(folder, f"{table}.parquet"))
 
 
@@ -81,7 +81,7 @@ class Sources:
         return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in SOURCE_SCHEMAS or name in CASHIER_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

@@ -66,6 +66,17 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "loaded_closings": struct(("id", STR), ("closed", TS), ("loadedat", TS)),
 }
 
+# Tables of the cashiers' own records, which closing loads do not read.
+CASHIER_SCHEMAS: dict[str, StructType] = {
+    "ticketcashiers": struct(*_TK, ("cashierid", LONG)),
+    "cashiercounts": struct(
+        ("localid", INT), ("pos", INT), ("opened", TS), ("closed", TS), ("cashierid", LONG), ("countedcash", MONEY),
+    ),
+}
+
+# Partition column of tables that streams land by day.
+LANDED_DAY = "_day"
+
 # Closing columns as the closings ledger stores them.
 CLOSINGS = struct(
     ("id", STR), ("localid", INT), ("pos", INT), ("opened", TS), ("closed", TS),
@@ -83,17 +94,15 @@ _CK = (
 )
 _SEND = (("sendstate", STR), ("sendresponse", STR))
 
+SALES_AMOUNTS: tuple[str, ...] = (
+    "discountamountsale", "discountamountsalecancel",
+    "grossamountboleta", "taxamountboleta", "netamountboleta",
+    "grossamountfactura", "taxamountfactura", "netamountfactura",
+    "grossamounttotal", "taxamounttotal", "netamounttotal",
+)
+
 FACT_SCHEMAS: dict[str, StructType] = {
-    "sales_header": struct(
-        *_CK,
-        *[(c, MONEY) for c in (
-            "discountamountsale", "discountamountsalecancel",
-            "grossamountboleta", "taxamountboleta", "netamountboleta",
-            "grossamountfactura", "taxamountfactura", "netamountfactura",
-            "grossamounttotal", "taxamounttotal", "netamounttotal",
-        )],
-        *_SEND,
-    ),
+    "sales_header": struct(*_CK, *[(c, MONEY) for c in SALES_AMOUNTS], *_SEND),
     "sales_detail": struct(
         *_CK, ("item", STR), ("description", STR), ("invoicetype", STR),
         *[(c, MONEY) for c in (
@@ -131,3 +140,7 @@ MODULE_TABLES: dict[str, tuple[str, ...]] = {
 }
 
 LOAD_LOG = struct(("id", STR), ("module", STR), ("closed", TS))
+
+SALES_ADJUSTMENTS = struct(
+    ("id", STR), ("localid", INT), ("pos", INT), ("closed", TS), *[(c, MONEY) for c in SALES_AMOUNTS]
+)

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillbook.config import LoadConfig
+from tillbook.functions.keys import closing_id, ntz_literal
 from tillbook.operators.assignment import assign_to_closing
-from tillbook.operators.closings import Z_SUBCLASS
+from tillbook.operators.closings import Z_SUBCLASS, z_records
 from tillbook.sources.readers import Sources
-from tillbook.sources.schemas import SOURCE_SCHEMAS, TICKET_KEY
+from tillbook.sources.schemas import LANDED_DAY, REGISTER, SOURCE_SCHEMAS, TICKET_KEY
 
 BATCH_COLUMN = "_batch"
-DAY = "_day"
+DAY = LANDED_DAY
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -287,6 +288,20 @@ def register_status(
 # Continuous closing load -----------------------------------------------------------
 
 
+def settled_closings(totals: DataFrame, patience: dt.timedelta) -> DataFrame:
+    """Ids of the closings whose predecessor has arrived, or is no longer waited for.
+
+    A register numbers its closings, so the record with the number before is the
+    predecessor.  Numbers can be missing for good: once records arrive that closed
+    `patience` later than a closing, on any register, it waits no more."""
+    z = z_records(totals)
+    before = z.select(*REGISTER, (F.col("znumber") + 1).alias("znumber")).distinct().withColumn("follows", F.lit(True))
+    newest = totals.agg(F.max("closed")).first()[0]
+    waited = F.col("closed") <= ntz_literal(newest - patience) if newest else F.lit(False)
+    known = z.join(before, on=[*REGISTER, "znumber"], how="left")
+    return known.where(F.col("follows") | waited).select(closing_id("closed", "localid", "pos").alias("id")).distinct()
+
+
 def closing_load_stream(
     spark: SparkSession,
     streams: dict[str, DataFrame],
@@ -294,6 +309,7 @@ def closing_load_stream(
     warehouse,
     folder: str,
     cfg: LoadConfig | None = None,
+    patience: dt.timedelta | None = None,
 ) -> DataFrame:
     """Land every source table as it arrives, then load the closings not loaded yet.
 
@@ -301,29 +317,38 @@ def closing_load_stream(
     by an earlier system.  A run lands all that has arrived, each file once, and
     only then loads: a closing's tickets and its predecessor count whatever the
     order in which they came.  Run it again with the same `folder` and warehouse
-    to go on.  A closing is loaded once, so hold back days whose records may
-    still be on their way with the last day of `cfg`.
-    """
-    from tillbook.plans.load import run_load
+    to go on.
+
+    A closing is loaded once.  With `patience`, one whose predecessor has not arrived
+    is held back for a later run (see `settled_closings`); without, as when the
+    streams are complete, all are loaded.  Tickets and their lines land by day, so a
+    run reads only the days of the closings it loads."""
+    from tillbook.plans.load import TICKET_TABLES, run_load
 
     paths = {name: os.path.join(folder, name) for name in streams}
-    queries = [
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(folder, "_checkpoints", name))
-        .trigger(availableNow=True)
-        .start(paths[name])
-        for name, stream in streams.items()
-    ]
+    queries = []
+    for name, stream in streams.items():
+        if name in TICKET_TABLES:
+            stream = stream.withColumn(DAY, F.to_date("opendate"))
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "_checkpoints", name))
+        writer = writer.partitionBy(DAY) if name in TICKET_TABLES else writer
+        queries.append(writer.trigger(availableNow=True).start(paths[name]))
     for query in queries:
         query.awaitTermination()
-    landed = {name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path) for name, path in paths.items()}
-    run_load(Sources(spark, frames={**landed, "loaded_closings": ledger}), warehouse, cfg)
+    landed = {}
+    for name, path in paths.items():
+        schema = SOURCE_SCHEMAS[name]
+        if name in TICKET_TABLES:
+            schema = StructType([*schema.fields, StructField(DAY, DateType())])
+        landed[name] = spark.read.schema(schema).parquet(path)
+    only = None if patience is None else settled_closings(landed["totals"], patience)
+    run_load(Sources(spark, frames={**landed, "loaded_closings": ledger}), warehouse, cfg, only=only)
     return warehouse.table("closings")
 
 
 __all__ = [
     "read_stream", "run_until_caught_up", "on_days_of", "LandingTable", "dedup_ticket_feed", "late_ticket_alerts",
-    "hourly_store_sales", "register_status", "closing_load_stream", "latest_version",
+    "hourly_store_sales", "register_status", "settled_closings", "closing_load_stream", "latest_version",
 ]
 
 
