@@ -40,22 +40,23 @@ def judge(url, rules):
     m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda c: c[0].lower(), m[1]), m[2]) if m else ("", "")
     fit = []
-    for r in rules:
-        site, slash, rest = r.pattern.removeprefix("||").partition("/")
-        if r.is_site and (host == site or host.endswith("." + site)) and path.startswith(slash + rest):
-            fit.append(r)
+    for pattern, action in rules:
+        site, slash, rest = pattern.removeprefix("||").partition("/")
+        if pattern[:2] == "||" and (host == site or host.endswith("." + site)) and path.startswith(slash + rest):
+            fit.append((-len(pattern), pattern[2:], action))
     if fit:
-        best = max(fit, key=lambda r: len(r.pattern))
-        return host, path, best.pattern[2:], best.action
-    bad = any(
-        re.search(rf"(^|[^a-z0-9]){r.pattern[1:-1]}($|[^a-z0-9])", (host + path).lower())
-        for r in rules if not r.is_site
-    )
+        return host, path, *min(fit)[1:]
+    words = set(re.split("[^a-z0-9]+", (host + path).lower()))
+    bad = any(pattern[1:-1] in words for pattern, _ in rules if pattern[:2] != "||")
     return host, path, None, "block" if bad else "allow"
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(rules, "pattern string, action string")
+
+
 def test_urls_are_judged_as_by_running_every_rule(spark):
-    rules = jobs.SITE_RULES + [url_rules.UrlRule(p, "block") for p in url_rules.UNWANTED]
+    rules = jobs.SITE_RULES + [(p, "block") for p in url_rules.UNWANTED]
     urls = [
         None, "", "no scheme.com/", "http://", "http://A.COM", "http://a.com/", "https://x.example.com/en/1?q=/a/",
         "https://www.example.com/en/", "https://www.example.com/en", "http://b.net/es/#x", "http://b.net/ES/",
@@ -64,13 +65,14 @@ def test_urls_are_judged_as_by_running_every_rule(spark):
         "http://b.org:80/en/", "x://y://casino.org/",
     ] + ["http://b.org/bet/"] * 3
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, rules).collect()}
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, rule_table(spark, rules)).collect()}
     assert got == {i: judge(u, rules) for i, u in enumerate(urls)}
 
 
 def test_url_rules_of_any_form(spark):
-    rules = [url_rules.UrlRule("track*.gif", "block"), url_rules.UrlRule("/pixel.", "block"), url_rules.UrlRule("/pixel.png", "allow")]
-    assert rules[0].tokens() == [""] and rules[1].tokens() == ["pixel"]
+    rules = rule_table(spark, [("track*.gif", "block"), ("/pixel.", "block"), ("/pixel.png", "allow"), (None, "block"), ("x", None)])
+    tokens = {r["rule"]: r["tokens"] for r in url_rules.parse_rules(rules).collect()}
+    assert tokens == {"track*.gif": [""], "/pixel.": ["pixel"], "/pixel.png": ["pixel"]}
     pages = spark.createDataFrame(
         [(1, "http://a.b/tracker/x.gif"), (2, "http://a.b/pixel.png"), (3, "http://a.b/pixel.jpg"), (4, None)],
         "page_id long, url string",
@@ -78,6 +80,23 @@ def test_url_rules_of_any_form(spark):
     verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, rules).collect()}
     assert verdicts == {1: "block", 2: "allow", 3: "block", 4: "allow"}
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+    assert url_rules.judge_urls(pages, rules.limit(0)).where("verdict = 'allow' and rule is null").count() == 4
+
+
+def test_long_rule_lists_judge_as_running_every_rule(spark):
+    draw = random.Random(5)  # sites, paths and words made up for the test
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(3000)]
+    rules = {(f"^{a}^", "block") for a in words[:2000]}
+    for _ in range(100_000):
+        a, b = draw.choices(words, k=2)
+        rules.add((f"||{a}.{draw.choice(['org', 'net'])}/{draw.choice(['', b, b + '/'])}", draw.choice(["allow", "block"])))
+    urls = [f"http://{draw.choice(['', 'www.'])}{a}.{draw.choice(['org', 'net'])}/{b}/{c}" for a, b, c in
+            (draw.choices(words, k=3) for _ in range(150))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_rules.judge_urls(pages, rule_table(spark, sorted(rules))).collect()
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judged}
+    assert got == {i: judge(u, rules) for i, u in enumerate(urls)}
+    assert sum(r["rule"] is not None for r in judged) > 100
 
 
 # Secrets -----------------------------------------------------------------

@@ -24,11 +24,8 @@ TOKENIZER = "byte_bpe_50k.json"
 
 #: Sites that are always let in or kept out, whatever their URLs contain.
 SITE_RULES = [
-    url_rules.site_rule("com", "/", "allow"),
-    url_rules.site_rule("example.com", "/en/", "block"),
-    url_rules.site_rule("www.example.com", "/en/", "allow"),
-    url_rules.site_rule("net", "/es/", "block"),
-    url_rules.site_rule("net", "/fr/", "block"),
+    ("||com/", "allow"), ("||example.com/en/", "block"), ("||www.example.com/en/", "allow"), ("||net/es/", "block"),
+    ("||net/fr/", "block"),
 ]
 
 
@@ -104,8 +101,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL may be crawled, and the site rule that says so."""
-    rules = SITE_RULES + [url_rules.UrlRule(p, "block") for p in url_rules.UNWANTED]
-    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+    rules = SITE_RULES + [(pattern, "block") for pattern in url_rules.UNWANTED]
+    return url_rules.judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(rules, "pattern string, action string"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,17 +6,16 @@ contains the pattern's literal tokens, so a rule is filed under the one token
 that the fewest URLs contain.  A URL then fetches, by its own tokens, the few
 rules that could match, and only those run their regular expression.
 
+Rules are a table of (pattern, action), with `allow` or `block` as the action.
 Pattern syntax: `||` at the start anchors at the host or one of its parent
 domains, `^` stands for one character that is no ASCII letter or digit, or for
 an end of the address, `*` for any text; everything else is literal.  Patterns
-are matched against host and path.
+are matched against host and path.  A site rule, `||host/path`, outranks every
+other pattern.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,38 +31,25 @@ UNWANTED = (
 )
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """`action` ("allow" or "block") for the addresses that `pattern` matches.
-
-    A site rule (`||host/path`) outranks every other pattern."""
-
-    pattern: str
-    action: str
-
-    @property
-    def is_site(self) -> bool:
-        return self.pattern.startswith("||")
-
-    def regex(self) -> str:
-        """The pattern as a Java regular expression over host and path."""
-        body = self.pattern.removeprefix("||")
-        parts = {"*": "(?s:.*)", "^": "(?:^|$|[^A-Za-z0-9])"}
-        text = "".join(parts.get(c) or re.sub(r"([^\w/-])", r"\\\1", c) for c in body)
-        return rf"^(?:[^/]*\.)?{text}" if self.is_site else f"(?i){text}"
-
-    def tokens(self) -> list[str]:
-        """Literal tokens found whole in every address that the pattern matches.
-
-        A run of letters and digits counts only if the pattern fixes what
-        stands on both sides of it; a rule without any is filed under ''."""
-        body = self.pattern.replace("||", "^").lower()
-        runs = re.finditer(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", body)
-        return [m[0] for m in runs if m.start() > 0 and m.end() < len(body)] or [""]
-
-
-def site_rule(host: str, path: str, action: str) -> UrlRule:
-    return UrlRule(f"||{host}{path}", action)
+def parse_rules(rules: DataFrame) -> DataFrame:
+    """(rule, action, is_site, regex, tokens) for the distinct rules of a table;
+    rows without a pattern or an action are left out.
+
+    `regex` is the pattern as a regular expression over host and path.  `tokens` are
+    its literal tokens found whole in every address that it matches: a run of letters
+    and digits counts only if the pattern fixes what stands on both sides of it.  A
+    rule without any has the token ''."""
+    site = F.col("pattern").startswith("||")
+    rule = F.regexp_replace("pattern", r"^\|\|", "")
+    literal = F.regexp_replace(rule, r"([^\p{L}\p{N}_/*^-])", r"\\$1")
+    text = F.replace(F.replace(literal, F.lit("*"), F.lit("(?s:.*)")), F.lit("^"), F.lit("(?:^|$|[^A-Za-z0-9])"))
+    regex = F.when(site, F.concat(F.lit(r"^(?:[^/]*\.)?"), text)).otherwise(F.concat(F.lit("(?i)"), text))
+    lower = F.translate(F.replace("pattern", F.lit("||"), F.lit("^")), UPPER, LOWER)
+    tokens = F.regexp_extract_all(lower, F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"), F.lit(0))
+    return rules.select("pattern", "action").dropna().distinct().select(
+        rule.alias("rule"), "action", site.alias("is_site"), regex.alias("regex"),
+        F.when(F.size(tokens) > 0, F.array_distinct(tokens)).otherwise(F.array(F.lit(""))).alias("tokens"),
+    )
 
 
 def host_of(url: Column) -> Column:
@@ -82,59 +68,45 @@ def _tokens(address: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), words))
 
 
-def rule_index(addresses: DataFrame, rules: list[UrlRule]) -> DataFrame:
-    """One row per rule with the `token` it is filed under.
-
-    The token is the rule's literal token that the fewest `addresses` contain.
-    The index has one row per rule of the list, whatever the number of URLs."""
-    spark = addresses.sparkSession
-    filed = spark.createDataFrame(
-        [(i, r.pattern.removeprefix("||"), r.action, r.is_site, r.regex(), r.tokens()) for i, r in enumerate(rules)],
-        "rule_no int, rule string, action string, is_site boolean, regex string, tokens array<string>",
-    ).withColumn("token", F.explode("tokens"))
-    wanted = filed.select("token").distinct()
+def rule_index(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules of `parse_rules` with the `token` each is filed under: the one of
+    its tokens that the fewest `addresses` contain."""
+    filed = rules.withColumn("token", F.explode("tokens"))
     seen = (
         addresses.select(F.explode(_tokens(F.col("address"))).alias("token"))
-        .join(F.broadcast(wanted), "token")
         .groupBy("token").agg(F.count("*").alias("urls"))
     )
-    return (
-        filed.join(F.broadcast(seen), "token", "left")
-        .groupBy("rule_no", "rule", "action", "is_site", "regex")
-        .agg(F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token"))
-    )
+    rarest = F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token")
+    return filed.join(seen, "token", "left").groupBy("rule", "action", "is_site", "regex").agg(rarest)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Verdict on every row's URL: (id, host, path, rule, pattern, verdict).
 
-    `rule` is the longest site rule that fits (ties: the first by text), else
-    null, and decides; without one, `pattern` is the longest other pattern that
-    matches and decides; without any, the URL is allowed.  Null URLs and URLs
-    without `://` have an empty host and path and match no site rule.  Repeated
-    rows are judged one by one; other columns of `pages` are not read.  With no
-    rules, everything is allowed.  The rule list is part of the call, so the
-    broadcast index is no larger than it."""
+    `rule` is the longest site rule that fits, else null, and decides; without one,
+    `pattern` is the longest other pattern that matches and decides; without any, the
+    URL is allowed.  Of equally long patterns the first by text decides, and `allow`
+    before `block`.  Null URLs and URLs without `://` have an empty host and path and
+    match no site rule.  Repeated rows are judged one by one; other columns of `pages`
+    are not read.  With no rules, everything is allowed."""
     parsed = pages.select(
         F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")
     ).withColumn("address", F.concat("host", "path"))
-    index = rule_index(parsed, rules)
+    index = rule_index(parsed, parse_rules(rules))
     hit = F.when(
         F.col("regex").isNotNull() & F.expr("address rlike regex"),
-        F.struct(
-            "is_site", F.length("rule").alias("size"), F.negate("rule_no").alias("first"), "rule", "action"
-        ),
+        F.struct((~F.col("is_site")).alias("other"), (-F.length("rule")).alias("size"), "rule", "action"),
     )
     best = (
         parsed.withColumn("row", F.monotonically_increasing_id())
         .withColumn("token", F.explode(_tokens(F.col("address"))))
-        .join(F.broadcast(index), "token", "left")
+        .join(index, "token", "left")
         .groupBy("row", "id", "host", "path")
-        .agg(F.max(hit).alias("best"))
+        .agg(F.min(hit).alias("best"))
     )
     return best.select(
         F.col("id").alias(id_col), "host", "path",
-        F.when(F.col("best.is_site"), F.col("best.rule")).alias("rule"),
+        F.when(~F.col("best.other"), F.col("best.rule")).alias("rule"),
         F.coalesce("best.action", F.lit("allow")).alias("verdict"),
-        F.when(~F.col("best.is_site"), F.col("best.rule")).alias("pattern"),
+        F.when(F.col("best.other"), F.col("best.rule")).alias("pattern"),
     )
