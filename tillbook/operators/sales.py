@@ -64,8 +64,7 @@ def ticket_lines(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_measure(lines: DataFrame, measures: DataFrame) -> DataFrame:
-    """Attach the unit of measure; a NULL or unknown measure drops the line.
-    The measure table is broadcast once its size is proven small."""
+    """Attach the unit of measure; a NULL or unknown measure drops the line."""
     units = (
         measures.select(
             F.col("id").alias("measure"),
