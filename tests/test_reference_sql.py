@@ -9,7 +9,7 @@ from tests.conftest import data_dir, duckdb_rows, spark_rows
 from tillbook import jobs
 from tillbook.operators import analytics, assignment, cashiers, guides, items, quality, sales, sketches, tenders
 from tillbook.operators import closings as closing_ops
-from tillbook.plans import adjustments, load, preview, vat_books
+from tillbook.plans import adjustments, load, preview, recovery, vat_books
 from tillbook.streaming import feeds
 
 CASES = {
@@ -85,6 +85,8 @@ CASES = {
     "top_items_by_store": (jobs.top_items_by_store, analytics.TOP_ITEMS_BY_STORE_SQL),
     "guide_sheet_reprints": (jobs.guide_sheet_reprints, guides.GUIDE_SHEET_REPRINTS_SQL),
     "late_sales_adjustments": (jobs.late_sales_adjustments, adjustments.LATE_SALES_ADJUSTMENTS_SQL),
+    "lost_sales_recovery": (jobs.lost_sales_recovery, recovery.LOST_SALES_RECOVERY_SQL),
+    "resent_closing_cleanup": (jobs.resent_closing_cleanup, recovery.RESENT_CLOSING_CLEANUP_SQL),
     "cashier_cash_up": (jobs.cashier_cash_up, cashiers.CASHIER_CASH_UP_SQL),
     "vat_sales_book": (jobs.vat_sales_book, vat_books.VAT_SALES_BOOK_SQL),
     "item_dimension": (jobs.item_dimension, items.ITEM_DIMENSION_SQL),

@@ -21,11 +21,12 @@ from tillbook.operators import quality, sales, sketches, tenders
 from tillbook.plans.adjustments import book_late_sales
 from tillbook.plans.load import LoadInterrupted, run_load, upsert_closings
 from tillbook.plans.preview import export_report, run_preview
+from tillbook.plans.recovery import recover_lost_sales, withdraw_resent_closings
 from tillbook.plans.staging import stage
 from tillbook.plans.vat_books import VatBooks, vat_sales
 from tillbook.plans.warehouse import Warehouse, new_run_id, shared_folder
 from tillbook.sources.readers import Sources
-from tillbook.sources.schemas import FACT_SCHEMAS, SOURCE_SCHEMAS
+from tillbook.sources.schemas import FACT_SCHEMAS, SALES_AMOUNTS, SOURCE_SCHEMAS
 from tillbook.streaming import feeds
 
 DEFAULT = LoadConfig()
@@ -224,6 +225,12 @@ def unresolved_guide_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return guides.unresolved_guide_addresses(src.dispatchguide, src.delivery_addresses)
 
 
+def transfer_address_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest site to each transfer address matching none."""
+    src = _src(spark, folder)
+    return guides.transfer_address_matches(src.dispatchguide, src.delivery_addresses)
+
+
 def guide_transfer_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Goods moved between sites by transfer guides."""
     return guides.guide_transfer_matrix(_guide_lines(_src(spark, folder)))
@@ -585,6 +592,19 @@ def late_sales_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     return book_late_sales(_src(spark, folder), Warehouse.new_in_shared_folder(spark))
 
 
+def lost_sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of tickets that no closing covers, per register and day."""
+    recovered = recover_lost_sales(_src(spark, folder), Warehouse.new_in_shared_folder(spark))
+    return recovered.select("localid", "pos", F.to_date("closed").alias("day"), "tickets", *SALES_AMOUNTS)
+
+
+def resent_closing_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every closing, then withdraw those that were sent again; the withdrawn ones."""
+    src, warehouse = _src(spark, folder), Warehouse.new_in_shared_folder(spark)
+    run_load(src.with_tables(loaded_closings=src.loaded_closings.limit(0)), warehouse, DEFAULT)
+    return withdraw_resent_closings(src, warehouse)
+
+
 def cashier_cash_up(spark: SparkSession, folder: str) -> DataFrame:
     """Counted against expected cash of every cashier."""
     src = _src(spark, folder)

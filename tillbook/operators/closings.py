@@ -137,6 +137,21 @@ def register_open_hours(totals: DataFrame) -> DataFrame:
     ))
 
 
+def superseded_closings(closings_df: DataFrame) -> DataFrame:
+    """Closings that their register has sent again, with the id of the version
+    that stands (`replacedby`).
+
+    Versions of one closing share register, opening time and counter.  The one
+    that covers the most tickets stands, among several the one closed last."""
+    version = [*REGISTER, "opened", "znumber"]
+    standing = closings_df.groupBy(*version).agg(
+        F.max(F.struct("ticketnumber_closed", "closed", "id"))["id"].alias("replacedby")
+    )
+    return closings_df.join(standing, on=version).where(F.col("id") != F.col("replacedby")).select(
+        "id", *REGISTER, "closed", "replacedby"
+    )
+
+
 def require_unique_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Fail the job when two rows share `key`; otherwise pass rows through."""
     counted = df.withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy(key)))

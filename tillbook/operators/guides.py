@@ -25,6 +25,9 @@ from tillbook.sources.schemas import CLOSING_KEY, TICKET_KEY
 GUIDE_INVOICE = "DGE"
 # Movement reasons that transfer goods to another site.
 TRANSFER_PATENTS: tuple[int, ...] = (2, 6)
+# Sites compared with an address at a time, and parts in which addresses are compared.
+SITES_PER_BLOCK = 256
+MATCH_SLICES = 64
 GUIDE_JOIN_KEY: tuple[str, ...] = ("opendate", "pos", "ticketnumber")
 
 
@@ -77,6 +80,40 @@ def unresolved_guide_addresses(dispatch: DataFrame, addresses: DataFrame) -> Dat
     return unmatched.groupBy("address").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def transfer_address_matches(dispatch: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The site nearest to each transfer address that matches none, by the number of
+    characters to insert, delete or replace.
+
+    Among several nearest sites the lowest id is taken; `candidates` counts them.
+    Null and empty addresses have no row, and without sites there are none.
+    Every address is compared with blocks of sites: each slice of the addresses
+    meets its own copy of the blocks, and only a block's nearest site goes on."""
+    unknown = unresolved_guide_addresses(dispatch, addresses).where("address != ''").withColumn(
+        "slice", F.pmod(F.xxhash64("address"), F.lit(MATCH_SLICES))
+    )
+    site = F.struct("id", "address", address_key("address").alias("key"))
+    blocks = (
+        addresses.where("id is not null and address is not null").distinct()
+        .groupBy(F.floor(F.col("id") / SITES_PER_BLOCK).alias("block")).agg(F.collect_list(site).alias("sites"))
+        .select("sites", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(MATCH_SLICES - 1).cast("long"))).alias("slice"))
+    )
+    measured = F.transform("sites", lambda s: F.struct(
+        F.levenshtein(F.col("address"), s["key"]).alias("distance"), s["id"].alias("id"), s["address"].alias("address")
+    ))
+    nearest = unknown.join(blocks, on="slice").select("address", "rows", measured.alias("sites")).select(
+        "address", "rows", F.array_min("sites").alias("best"), "sites"
+    )
+    as_near = F.filter("sites", lambda s: s["distance"] == F.col("best.distance"))
+    per_distance = nearest.select(
+        "address", "rows", "best", F.size(F.array_distinct(F.transform(as_near, lambda s: s["id"]))).alias("n")
+    ).groupBy("address", "rows", F.col("best.distance").alias("distance")).agg(F.min("best").alias("best"), F.sum("n").alias("n"))
+    found = per_distance.groupBy("address", "rows").agg(F.min(F.struct("distance", "best", "n")).alias("m"))
+    return found.select(
+        "address", "rows", F.col("m.best.id").alias("destination"), F.col("m.best.address").alias("siteaddress"),
+        "m.distance", F.col("m.n").alias("candidates"),
+    )
+
+
 def attach_guides(lines: DataFrame, sheets: DataFrame, dispatch: DataFrame) -> DataFrame:
     """Join guide ticket lines to their printed sheet (guide number) and
     dispatch record on register, ticket number and time, without the store,

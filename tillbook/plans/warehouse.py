@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tillbook.sources.schemas import CLOSINGS, FACT_SCHEMAS, LOAD_LOG, SALES_ADJUSTMENTS
+from tillbook.sources.schemas import CLOSINGS, FACT_SCHEMAS, LOAD_LOG, LOST_SALES, SALES_ADJUSTMENTS
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     **FACT_SCHEMAS, "closings": CLOSINGS, "load_log": LOAD_LOG, "sales_adjustments": SALES_ADJUSTMENTS,
+    "lost_sales": LOST_SALES,
 }
+# Tables whose rows of one id can be replaced or withdrawn.
+REPLACEABLE = (*FACT_SCHEMAS, "lost_sales")
 REPLACEMENTS = StructType(
     [StructField("id", StringType()), StructField("table_name", StringType()), StructField("_run", StringType())]
 )
@@ -36,6 +39,8 @@ DAY_COLUMN = "closed_day"
 RUN_COLUMN = "_run"
 # Ends the ids of runs whose rows count only once they are recorded as replacements.
 REPLACING = "-replacing"
+# Ends the ids of runs that withdraw closings: they replace facts by no rows.
+WITHDRAWING = "-withdrawing" + REPLACING
 
 
 def new_run_id() -> str:
@@ -106,7 +111,7 @@ class Warehouse:
         raw = self._raw(table)
         if days is not None:
             raw = raw.where(F.col(DAY_COLUMN).between(F.lit(days[0]), F.lit(days[1])))
-        if table in FACT_SCHEMAS:
+        if table in REPLACEABLE:
             latest = (
                 self._raw("_replacements")
                 .where(F.col("table_name") == table)
@@ -124,6 +129,11 @@ class Warehouse:
         raw = self._raw(table).where(F.col(RUN_COLUMN) == F.lit(run_id))
         return raw.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
 
+    def withdrawn(self) -> DataFrame:
+        """Ids of the closings whose facts are withdrawn."""
+        latest = self._raw("_replacements").where("table_name = 'sales_header'").groupBy("id").agg(F.max(RUN_COLUMN).alias("_run"))
+        return latest.where(F.col("_run").endswith(WITHDRAWING)).select("id")
+
     def ids(self, table: str) -> DataFrame:
         """Distinct closing ids present in a table."""
         return self.table(table).select("id").distinct()

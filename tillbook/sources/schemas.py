@@ -141,6 +141,10 @@ MODULE_TABLES: dict[str, tuple[str, ...]] = {
 
 LOAD_LOG = struct(("id", STR), ("module", STR), ("closed", TS))
 
+LOST_SALES = struct(
+    ("id", STR), ("localid", INT), ("pos", INT), ("closed", TS), ("tickets", LONG), *[(c, MONEY) for c in SALES_AMOUNTS]
+)
+
 SALES_ADJUSTMENTS = struct(
     ("id", STR), ("localid", INT), ("pos", INT), ("closed", TS), *[(c, MONEY) for c in SALES_AMOUNTS]
 )
