@@ -13,6 +13,7 @@ from tests.fixtures import base_rows, write_extract
 from tillbook import jobs
 from tillbook.config import MODULES, LoadConfig
 from tillbook.plans.load import LoadInterrupted, run_load, upsert_closings
+from tillbook.plans.staging import run_together
 from tillbook.plans.warehouse import Warehouse
 from tillbook.sources.readers import Sources
 from tillbook.sources.schemas import FACT_SCHEMAS
@@ -68,8 +69,8 @@ def test_second_run_appends_nothing(spark, src, clean):
     assert snapshot(warehouse) == before
 
 
-@pytest.mark.parametrize("stop_after", [1, 4, 8, 9])
-def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after):
+@pytest.mark.parametrize("stop_after, writers", [(1, 4), (4, 4), (8, 4), (9, 4), (1, 1), (4, 1)])
+def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after, writers):
     clean_warehouse, _ = clean
     warehouse = fresh_warehouse(spark)
     writes = []
@@ -80,11 +81,27 @@ def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after):
             raise LoadInterrupted(table)
 
     with pytest.raises(LoadInterrupted):
-        run_load(src, warehouse, LoadConfig(), after_write=stop)
+        run_load(src, warehouse, LoadConfig(writers=writers), after_write=stop)
+    assert len(writes) == stop_after or writers > 1
     run_load(src, warehouse, LoadConfig())
     assert snapshot(warehouse) == snapshot(clean_warehouse)
 
 
+def test_jobs_run_together_in_order_and_stop_at_an_error(spark):
+    assert run_together(spark, [lambda n=n: spark.range(n).count() for n in (3, 0, 5)], 2) == [3, 0, 5]
+    assert run_together(spark, [], 2) == []
+    ran = []
+
+    def job(n):
+        ran.append(n)
+        if n == 1:
+            raise LoadInterrupted("second job")
+
+    with pytest.raises(LoadInterrupted):
+        run_together(spark, [lambda n=n: job(n) for n in range(4)], 1)
+    assert ran == [0, 1]
+
+
 def test_modules_load_one_after_another(spark, src, clean):
     clean_warehouse, _ = clean
     warehouse = fresh_warehouse(spark)

@@ -33,6 +33,7 @@ class LoadConfig:
     cascade_skip  when True an empty module suppresses the later modules of
                 that closing (sales, payments, rounding, deposits, guides)
     profile     'load' for warehouse facts, 'preview' for the report variant
+    writers     how many tables are written at once
     """
 
     modules: tuple[str, ...] = MODULES
@@ -43,6 +44,7 @@ class LoadConfig:
     vat_rate: Decimal = Decimal("0.19")
     cascade_skip: bool = False
     profile: str = "load"
+    writers: int = 4
 
     def __post_init__(self) -> None:
         unknown = [m for m in self.modules if m not in MODULES]

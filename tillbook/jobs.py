@@ -408,7 +408,9 @@ def closing_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def store_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store segments by item and payment-mode mix."""
     src = _src(spark, folder)
-    return models.store_mix_clusters(models.store_mix_features(src.tickets, src.ticketitems, src.payments))
+    features = models.store_mix_features(src.tickets, src.ticketitems, src.payments)
+    # Scaling, counting stores, training and the result each read the features.
+    return models.store_mix_clusters(stage(features, os.path.join(shared_folder(spark), f"store-mix-{new_run_id()}")))
 
 
 # Data quality ---------------------------------------------------------------

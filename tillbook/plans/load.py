@@ -8,7 +8,7 @@ them at once and appends them:
 1. The pending set is checkpointed before any write, so the appends that
    follow cannot change it.
 2. Per module, closings already in `load_log` for that module are skipped.
-   Each fact table append leaves out closings the table already holds, so a
+   Several tables are written at once.  Each fact table append leaves out closings the table already holds, so a
    load that stopped between two appends resumes without writing a row twice.
 3. After all modules, `load_log(id, module, closed)` records every closing
    and module covered, even those with no rows.
@@ -23,7 +23,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from tillbook.operators import closings as closing_ops
 from tillbook.operators import guides, sales, tenders
 from tillbook.functions.keys import ntz_literal
 from tillbook.operators.assignment import assign_to_closing
-from tillbook.plans.staging import stage
+from tillbook.plans.staging import run_together, stage
 from tillbook.plans.warehouse import REPLACING, Warehouse, new_run_id
 from tillbook.sources.readers import Sources, read_ledger
 from tillbook.sources.schemas import FACT_SCHEMAS, LANDED_DAY
@@ -50,68 +50,79 @@ def _is_rounding_row():
     return (F.col("paymentid") == ROUNDING_PAYMENT_ID) & (F.col("name") == ROUNDING_PAYMENT_NAME)
 
 
-def module_facts(
+def module_rows(
     module: str, src: Sources, closings_df: DataFrame, cfg: LoadConfig, assigned: DataFrame, staging: str
-) -> dict[str, DataFrame]:
-    """One module's fact tables for the given closings.  `assigned` holds their
-    (closing, ticket) pairs.  Lines that several tables are built from are
-    stored under `staging`."""
-    rate = cfg.vat_rate
-    preview = cfg.profile == "preview"
+) -> DataFrame:
+    """The rows of the given closings that one module's facts are built from.
+    `assigned` holds their (closing, ticket) pairs.  Lines that several tables
+    are built from are stored under `staging`."""
     if module == "sales":
-        lines = stage(
-            sales.sale_lines(
-                closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
-            ),
-            f"{staging}/sale_lines",
+        lines = sales.sale_lines(
+            closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
         )
-        header = sales.preview_sales_header if preview else sales.sales_header
-        return {
-            "sales_detail": sales.sales_detail(closings_df, lines, rate),
-            "product_prices": sales.product_prices(closings_df, lines, rate),
-            "sales_header": header(closings_df, lines, rate),
-        }
+        return stage(lines, f"{staging}/sale_lines")
     if module == "payments":
-        return {
-            "tenders": tenders.payment_summary(
-                closings_df, src.tickets, src.payments, src.paymentmodes, rate, assigned
-            )
-        }
+        return tenders.payment_summary(
+            closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate, assigned
+        )
     if module == "rounding":
-        rows = tenders.rounding_summary(closings_df, src.tickets, assigned)
-        return {"tenders": tenders.drop_zero_rounding(rows) if preview else rows}
+        return tenders.rounding_summary(closings_df, src.tickets, assigned)
     if module == "deposits":
-        return {"deposits": tenders.deposits(closings_df, src.tickets, assigned)}
+        return tenders.deposits(closings_df, src.tickets, assigned)
     if module == "guides":
-        lines = stage(
-            guides.guide_lines(
-                closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses,
-                assigned,
-            ),
-            f"{staging}/guide_lines",
+        lines = guides.guide_lines(
+            closings_df, src.tickets, src.ticketitems, src.sheets, src.dispatchguide, src.delivery_addresses, assigned
         )
-        return {"guide_headers": guides.guide_headers(lines), "guide_details": guides.guide_details(lines, rate)}
+        return stage(lines, f"{staging}/guide_lines")
     raise ValueError(f"unknown module {module!r}")
 
 
+def module_facts(module: str, rows: DataFrame, closings_df: DataFrame, cfg: LoadConfig) -> dict[str, DataFrame]:
+    """One module's fact tables for the given closings, from its `module_rows`."""
+    rate = cfg.vat_rate
+    preview = cfg.profile == "preview"
+    if module == "sales":
+        header = sales.preview_sales_header if preview else sales.sales_header
+        return {
+            "sales_detail": sales.sales_detail(closings_df, rows, rate),
+            "product_prices": sales.product_prices(closings_df, rows, rate),
+            "sales_header": header(closings_df, rows, rate),
+        }
+    if module == "guides":
+        return {"guide_headers": guides.guide_headers(rows), "guide_details": guides.guide_details(rows, rate)}
+    if module == "deposits":
+        return {"deposits": rows}
+    return {"tenders": tenders.drop_zero_rounding(rows) if preview and module == "rounding" else rows}
+
+
+def facts_by_table(modules: tuple[str, ...], facts: list[dict[str, DataFrame]]) -> dict[str, list[tuple[str, DataFrame]]]:
+    """The (module, rows) pairs that go to each table."""
+    tables: dict[str, list[tuple[str, DataFrame]]] = {}
+    for module, parts in zip(modules, facts):
+        for table, rows in parts.items():
+            tables.setdefault(table, []).append((module, rows))
+    return tables
+
+
 def cascade_gates(
-    src: Sources, closings_df: DataFrame, cfg: LoadConfig, staging: str, assigned: DataFrame | None = None
-) -> dict[str, DataFrame]:
+    src: Sources, closings_df: DataFrame, cfg: LoadConfig, staging: str, assigned: DataFrame
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Closings each module may run for under the cascade rule: no sale line
     stops every module; no positive payment stops rounding, deposits and
-    guides; no deposit stops guides."""
-    lines = sales.sale_lines(
-        closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
-    )
-    with_sales = lines.where(F.col("documenttype") == sales.SALE).select("id").distinct()
-    paid = tenders.payment_summary(
-        closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate, assigned
-    ).select("id").distinct()
-    deposited = tenders.deposits(closings_df, src.tickets, assigned).select("id").distinct()
+    guides; no deposit stops guides.  Also returns the stored module rows that
+    decide it, for the modules to build their facts from."""
+
+    def rows_of(module: str) -> DataFrame:
+        rows = module_rows(module, src, closings_df, cfg, assigned, staging)
+        return rows if module == "sales" else stage(rows, f"{staging}/{module}")
+
+    deciding = ("sales", "payments", "deposits")
+    rows = dict(zip(deciding, run_together(src.spark, [partial(rows_of, m) for m in deciding], cfg.writers)))
+    with_sales = rows["sales"].where(F.col("documenttype") == sales.SALE).select("id").distinct()
     s = stage(with_sales, f"{staging}/gate_sales")
-    sp = stage(s.join(paid, on="id", how="left_semi"), f"{staging}/gate_payments")
-    spd = stage(sp.join(deposited, on="id", how="left_semi"), f"{staging}/gate_deposits")
-    return {"sales": s, "payments": s, "rounding": sp, "deposits": sp, "guides": spd}
+    sp = stage(s.join(rows["payments"], on="id", how="left_semi"), f"{staging}/gate_payments")
+    spd = stage(sp.join(rows["deposits"], on="id", how="left_semi"), f"{staging}/gate_deposits")
+    return {"sales": s, "payments": s, "rounding": sp, "deposits": sp, "guides": spd}, rows
 
 
 def _ids_in(warehouse: Warehouse, table: str, module: str, days: tuple | None = None) -> DataFrame:
@@ -210,8 +221,9 @@ def run_load(
     """Append the facts of every pending closing to the warehouse, or of those
     whose `id` is in `only`.
 
-    `after_write(table, run_id)` is called after each append; raising from it
-    stops the load there (used to rehearse recovery).  Returns the pending
+    `after_write(table, run_id)` is called after each append, from the thread
+    that made it; raising from it stops the load once the appends under way
+    have ended (used to rehearse recovery).  Returns the pending
     closings and the (id, module) pairs this run covered.
     """
     cfg = cfg or LoadConfig()
@@ -250,24 +262,42 @@ def run_load(
     # One interval join of all tickets to the pending closings, shared by
     # every module instead of one join per module.
     assigned = stage(assign_to_closing(pending, src.tickets), f"{staging}/assigned")
-    gates = cascade_gates(src, pending, cfg, staging, assigned) if cfg.cascade_skip else {}
+    gates, known = cascade_gates(src, pending, cfg, staging, assigned) if cfg.cascade_skip else ({}, {})
 
     ran: list[DataFrame] = []
     settled: list[DataFrame] = []
-    for module in cfg.modules:
+
+    def unsettled(module: str) -> DataFrame:
         done = warehouse.table("load_log", days).where(F.col("module") == module).select("id")
-        unsettled = pending.join(done, on="id", how="left_anti")
-        # A closing that the cascade rule keeps from a module is settled for it too.
-        settled.append(unsettled.select("id", F.lit(module).alias("module"), "closed"))
+        return pending.join(done, on="id", how="left_anti")
+
+    def prepare(module: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        todo = unsettled(module)
         if module in gates:
-            unsettled = unsettled.join(gates[module], on="id", how="left_semi")
-        todo = stage(unsettled, f"{staging}/todo_{module}")
-        todo_pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
-        for table, rows in module_facts(module, src, todo, cfg, todo_pairs, staging).items():
+            todo = todo.join(gates[module], on="id", how="left_semi")
+        todo = stage(todo, f"{staging}/todo_{module}")
+        if module in known:
+            rows = known[module].join(todo.select("id"), on="id", how="left_semi")
+        else:
+            pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
+            rows = module_rows(module, src, todo, cfg, pairs, staging)
+        return todo, module_facts(module, rows, todo, cfg)
+
+    prepared = run_together(src.spark, [partial(prepare, m) for m in cfg.modules], cfg.writers)
+    for module, (todo, _) in zip(cfg.modules, prepared):
+        # A closing that the cascade rule keeps from a module is settled for it too.
+        settled.append(unsettled(module).select("id", F.lit(module).alias("module"), "closed"))
+        ran.append(todo.select("id", F.lit(module).alias("module"), "closed"))
+
+    def write(table: str, parts: list[tuple[str, DataFrame]]) -> None:
+        # Appends to one table follow each other: their commits would disturb one another.
+        for module, rows in parts:
             new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
             warehouse.append(table, new_rows, run_id)
             hook(table, run_id)
-        ran.append(todo.select("id", F.lit(module).alias("module"), "closed"))
+
+    tables = facts_by_table(cfg.modules, [facts for _, facts in prepared])
+    run_together(src.spark, [partial(write, *item) for item in tables.items()], cfg.writers)
 
     # One log append for all modules of the run.  Should the run stop before
     # it, the restart recomputes those modules and every fact append above
@@ -315,13 +345,18 @@ def upsert_closings(
     targets = stage(found.join(ids.select("id").distinct(), on="id", how="left_semi"), f"{staging}/targets")
     src = within_closing_days(src, targets)
     assigned = stage(assign_to_closing(targets, src.tickets), f"{staging}/assigned")
-    tables_written: list[str] = []
-    for module in MODULES:
-        for table, rows in module_facts(module, src, targets, cfg, assigned, staging).items():
+
+    def prepare(module: str) -> dict[str, DataFrame]:
+        return module_facts(module, module_rows(module, src, targets, cfg, assigned, staging), targets, cfg)
+
+    def write(table: str, parts: list[tuple[str, DataFrame]]) -> None:
+        for _, rows in parts:
             warehouse.append(table, rows, run_id)
             hook(table, run_id)
-            if table not in tables_written:
-                tables_written.append(table)
+
+    tables = facts_by_table(MODULES, run_together(src.spark, [partial(prepare, m) for m in MODULES], cfg.writers))
+    run_together(src.spark, [partial(write, *item) for item in tables.items()], cfg.writers)
+    tables_written = list(tables)
     warehouse.record_replacements(targets, tables_written, run_id)
     counts = None
     for table in tables_written:

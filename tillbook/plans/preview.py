@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tillbook.config import LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators.assignment import assign_to_closing
-from tillbook.plans.load import module_facts, within_closing_days
-from tillbook.plans.staging import stage
+from tillbook.plans.load import facts_by_table, module_facts, module_rows, within_closing_days
+from tillbook.plans.staging import run_together, stage
 from tillbook.plans.warehouse import new_run_id, shared_folder
 from tillbook.sources.readers import Sources
 
@@ -43,11 +45,15 @@ def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None
     found = stage(closing_ops.closings(src.totals, cfg), os.path.join(staging, "closings"))
     src = within_closing_days(src, found)
     assigned = stage(assign_to_closing(found, src.tickets), os.path.join(staging, "assigned"))
-    tables: dict[str, DataFrame] = {}
-    for module in cfg.modules:
-        for table, rows in module_facts(module, src, found, cfg, assigned, staging).items():
-            tables[table] = rows if table not in tables else tables[table].unionByName(rows)
-    return {name: tables[table] for name, table in REPORT_DATASETS if table in tables}
+
+    def prepare(module: str) -> dict[str, DataFrame]:
+        return module_facts(module, module_rows(module, src, found, cfg, assigned, staging), found, cfg)
+
+    tables = facts_by_table(cfg.modules, run_together(src.spark, [partial(prepare, m) for m in cfg.modules], cfg.writers))
+    return {
+        name: reduce(DataFrame.unionByName, [rows for _, rows in tables[table]])
+        for name, table in REPORT_DATASETS if table in tables
+    }
 
 
 def order_closings(df: DataFrame) -> DataFrame:
@@ -56,25 +62,29 @@ def order_closings(df: DataFrame) -> DataFrame:
     return df.orderBy("localid", "pos", "opened")
 
 
-def export_report(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> list[str]:
-    """Write each non-empty dataset to `<folder>/<name>`; returns the names
-    written.  Rows are ordered by store, register and opening time."""
-    written = []
-    run = f"report-staging-{new_run_id()}"
-    for name, df in frames.items():
+def export_report(
+    frames: dict[str, DataFrame], folder: str, fmt: str = "parquet", writers: int = LoadConfig.writers
+) -> list[str]:
+    """Write each non-empty dataset to `<folder>/<name>`, `writers` at once;
+    returns the names written.  Rows are ordered by store, register and opening time."""
+
+    def export(name: str, df: DataFrame) -> bool:
         # Looking for rows, sampling for the sort and writing each read the rows.
-        df = stage(df, os.path.join(shared_folder(df.sparkSession), run, name))
-        if df.isEmpty():
-            continue
-        ordered = order_closings(df)
-        writer = ordered.write.mode("errorifexists")
-        path = os.path.join(folder, name)
-        if fmt == "csv":
-            writer.option("header", "true").csv(path)
-        else:
-            writer.parquet(path)
-        written.append(name)
-    return written
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if df.isEmpty():
+                return False
+            writer = order_closings(df).write.mode("errorifexists").option("header", "true")
+            writer.format(fmt).save(os.path.join(folder, name))
+            return True
+        finally:
+            df.unpersist()
+
+    if not frames:
+        return []
+    spark = next(iter(frames.values())).sparkSession
+    written = run_together(spark, [partial(export, *item) for item in frames.items()], writers)
+    return [name for name, done in zip(frames, written) if done]
 
 
 # Reference SQL (DuckDB dialect) for the report's header dataset: one row per
