@@ -91,10 +91,13 @@ def net_ticket_lines(lines: DataFrame) -> DataFrame:
 def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add `discountamount`: the whole discount of the line's ticket item, 0
     when none.  Every price group of a ticket item receives the whole sum; a
-    NULL item gets no discount."""
+    NULL item gets no discount.
+
+    The lines come out of a join on the ticket key.  Discounts, far fewer, are
+    dealt by that key too, so the lines are not shuffled again by item."""
     disc = discount_totals(discounts).where(F.col("item").isNotNull()).select(
         *TICKET_KEY, "item", F.col("discountamount").alias("_disc")
-    )
+    ).repartition(*TICKET_KEY)
     joined = lines.join(disc, on=[*TICKET_KEY, "item"], how="left")
     return joined.withColumn(
         "discountamount", money(F.coalesce(F.col("_disc"), F.lit(Decimal("0.000"))))
