@@ -12,7 +12,7 @@ from tests.conftest import data_dir, spark_rows
 from tests.fixtures import base_rows, write_extract
 from tillbook import jobs
 from tillbook.config import MODULES, LoadConfig
-from tillbook.plans.load import LoadInterrupted, run_load, upsert_closings
+from tillbook.plans.load import LoadInterrupted, module_facts, run_load, upsert_closings
 from tillbook.plans.staging import run_together
 from tillbook.plans.warehouse import Warehouse
 from tillbook.sources.readers import Sources
@@ -87,6 +87,35 @@ def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after, writ
     assert snapshot(warehouse) == snapshot(clean_warehouse)
 
 
+def test_restart_builds_only_closings_that_a_table_lacks(spark, src, clean):
+    clean_warehouse, _ = clean
+    warehouse = fresh_warehouse(spark)
+
+    def stop(table, run_id):
+        if table == "sales_header":
+            raise LoadInterrupted(table)
+
+    cfg = LoadConfig(modules=("sales",), writers=1)
+    with pytest.raises(LoadInterrupted):
+        run_load(src, warehouse, cfg, after_write=stop)
+    again = run_load(src, warehouse, cfg)
+    built = spark.read.parquet(os.path.join(warehouse.staging_folder(again.run_id), "sale_lines")).select("id").distinct()
+    header = clean_warehouse.table("sales_header")
+    assert header.count() > 0 and built.join(header, on="id", how="left_semi").isEmpty()
+    for table in ("sales_header", "sales_detail", "product_prices", "closings"):
+        assert spark_rows(warehouse.table(table)) == spark_rows(clean_warehouse.table(table))
+
+
+def test_sale_lines_are_shuffled_once_into_the_large_tables(spark, src, clean):
+    warehouse, result = clean
+    staging = warehouse.staging_folder(result.run_id)
+    lines = spark.read.parquet(os.path.join(staging, "sale_lines"))
+    facts = module_facts("sales", lines, spark.read.parquet(os.path.join(staging, "todo_sales")), LoadConfig())
+    for table in ("sales_detail", "product_prices"):
+        plan = facts[table]._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning(id") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_jobs_run_together_in_order_and_stop_at_an_error(spark):
     assert run_together(spark, [lambda n=n: spark.range(n).count() for n in (3, 0, 5)], 2) == [3, 0, 5]
     assert run_together(spark, [], 2) == []

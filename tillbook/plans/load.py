@@ -7,7 +7,8 @@ them at once and appends them:
 
 1. The pending set is checkpointed before any write, so the appends that
    follow cannot change it.
-2. Per module, closings already in `load_log` for that module are skipped.
+2. Per module, closings already in `load_log` for that module are skipped, and
+   those that all its tables hold are not built again.
    Several tables are written at once.  Each fact table append leaves out closings the table already holds, so a
    load that stopped between two appends resumes without writing a row twice.
 3. After all modules, `load_log(id, module, closed)` records every closing
@@ -36,7 +37,7 @@ from tillbook.operators.assignment import assign_to_closing
 from tillbook.plans.staging import run_together, stage
 from tillbook.plans.warehouse import REPLACING, Warehouse, new_run_id
 from tillbook.sources.readers import Sources, read_ledger
-from tillbook.sources.schemas import FACT_SCHEMAS, LANDED_DAY
+from tillbook.sources.schemas import FACT_SCHEMAS, LANDED_DAY, MODULE_TABLES
 
 
 class LoadInterrupted(RuntimeError):
@@ -77,15 +78,24 @@ def module_rows(
     raise ValueError(f"unknown module {module!r}")
 
 
+# Tables with nearly as many rows as there are sale lines.  Their lines are dealt
+# out by closing id, which begins with the closing time: one shuffle serves both
+# the grouping by closing and the day folders of the warehouse.
+IN_TIME_ORDER = ("sales_detail", "product_prices")
+
+
 def module_facts(module: str, rows: DataFrame, closings_df: DataFrame, cfg: LoadConfig) -> dict[str, DataFrame]:
     """One module's fact tables for the given closings, from its `module_rows`."""
     rate = cfg.vat_rate
     preview = cfg.profile == "preview"
     if module == "sales":
         header = sales.preview_sales_header if preview else sales.sales_header
+        # A register closes about once a day, so closings are few beside their
+        # lines; joined by a broadcast, they leave the lines where they are.
+        few, dealt = F.broadcast(closings_df), rows.repartitionByRange("id")
         return {
-            "sales_detail": sales.sales_detail(closings_df, rows, rate),
-            "product_prices": sales.product_prices(closings_df, rows, rate),
+            "sales_detail": sales.sales_detail(few, dealt, rate),
+            "product_prices": sales.product_prices(few, dealt, rate),
             "sales_header": header(closings_df, rows, rate),
         }
     if module == "guides":
@@ -275,13 +285,23 @@ def run_load(
         todo = unsettled(module)
         if module in gates:
             todo = todo.join(gates[module], on="id", how="left_semi")
-        todo = stage(todo, f"{staging}/todo_{module}")
+        todo = lacking = stage(todo, f"{staging}/todo_{module}")
+        # After a stop, closings that all tables of the module hold already are not built again.
+        held = reduce(
+            lambda ids, table: ids.join(_ids_in(warehouse, table, module, days), on="id", how="left_semi"),
+            MODULE_TABLES[module], todo.select("id"),
+        )
+        resumed = not held.isEmpty()
+        if resumed:
+            lacking = stage(todo.join(held, on="id", how="left_anti"), f"{staging}/lacking_{module}")
         if module in known:
-            rows = known[module].join(todo.select("id"), on="id", how="left_semi")
+            rows = known[module].join(lacking.select("id"), on="id", how="left_semi")
         else:
-            pairs = assigned.join(todo.select("id"), on="id", how="left_semi")
-            rows = module_rows(module, src, todo, cfg, pairs, staging)
-        return todo, module_facts(module, rows, todo, cfg)
+            pairs = assigned.join(lacking.select("id"), on="id", how="left_semi")
+            if resumed:  # Stored, the few tickets left are known to be few when their lines are looked up.
+                pairs = stage(pairs, f"{staging}/assigned_{module}")
+            rows = module_rows(module, src, lacking, cfg, pairs, staging)
+        return todo, module_facts(module, rows, lacking, cfg)
 
     prepared = run_together(src.spark, [partial(prepare, m) for m in cfg.modules], cfg.writers)
     for module, (todo, _) in zip(cfg.modules, prepared):
@@ -293,7 +313,7 @@ def run_load(
         # Appends to one table follow each other: their commits would disturb one another.
         for module, rows in parts:
             new_rows = rows.join(_ids_in(warehouse, table, module, days), on="id", how="left_anti")
-            warehouse.append(table, new_rows, run_id)
+            warehouse.append(table, new_rows, run_id, table in IN_TIME_ORDER)
             hook(table, run_id)
 
     tables = facts_by_table(cfg.modules, [facts for _, facts in prepared])
@@ -351,7 +371,7 @@ def upsert_closings(
 
     def write(table: str, parts: list[tuple[str, DataFrame]]) -> None:
         for _, rows in parts:
-            warehouse.append(table, rows, run_id)
+            warehouse.append(table, rows, run_id, table in IN_TIME_ORDER)
             hook(table, run_id)
 
     tables = facts_by_table(MODULES, run_together(src.spark, [partial(prepare, m) for m in MODULES], cfg.writers))

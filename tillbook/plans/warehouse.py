@@ -138,15 +138,19 @@ class Warehouse:
         """Distinct closing ids present in a table."""
         return self.table(table).select("id").distinct()
 
-    def append(self, table: str, df: DataFrame, run_id: str) -> None:
-        """Append rows (one Spark job; its commit makes the append atomic)."""
+    def append(self, table: str, df: DataFrame, run_id: str, in_time_order: bool = False) -> None:
+        """Append rows (one Spark job; its commit makes the append atomic).
+
+        `in_time_order` says that each task already holds a stretch of closing
+        times, so its rows go to few days and are not shuffled once more."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields]
         out = df.select(*cols, F.lit(run_id).alias(RUN_COLUMN)).withColumn(
             DAY_COLUMN, F.to_date(F.col("closed"))
         )
         # Cluster rows by day before the partitioned write; adaptive execution
         # splits a busy day over several tasks and merges small ones.
-        out = out.hint("rebalance", DAY_COLUMN)
+        if not in_time_order:
+            out = out.hint("rebalance", DAY_COLUMN)
         out.write.mode("append").partitionBy(DAY_COLUMN).parquet(self.path(table))
 
     def record_replacements(self, ids: DataFrame, tables: list[str], run_id: str) -> None:
