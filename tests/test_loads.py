@@ -87,9 +87,9 @@ def test_restart_after_stop_equals_clean_run(spark, src, clean, stop_after, writ
     assert snapshot(warehouse) == snapshot(clean_warehouse)
 
 
-def test_restart_builds_only_closings_that_a_table_lacks(spark, src, clean):
-    clean_warehouse, _ = clean
-    warehouse = fresh_warehouse(spark)
+def test_restart_builds_only_closings_that_a_table_lacks(spark):
+    src = Sources(spark, write_extract(spark, tempfile.mkdtemp(prefix="run-"), base_rows()))
+    clean_warehouse, warehouse = fresh_warehouse(spark), fresh_warehouse(spark)
 
     def stop(table, run_id):
         if table == "sales_header":
@@ -99,6 +99,7 @@ def test_restart_builds_only_closings_that_a_table_lacks(spark, src, clean):
     with pytest.raises(LoadInterrupted):
         run_load(src, warehouse, cfg, after_write=stop)
     again = run_load(src, warehouse, cfg)
+    run_load(src, clean_warehouse, cfg)
     built = spark.read.parquet(os.path.join(warehouse.staging_folder(again.run_id), "sale_lines")).select("id").distinct()
     header = clean_warehouse.table("sales_header")
     assert header.count() > 0 and built.join(header, on="id", how="left_semi").isEmpty()
@@ -106,8 +107,10 @@ def test_restart_builds_only_closings_that_a_table_lacks(spark, src, clean):
         assert spark_rows(warehouse.table(table)) == spark_rows(clean_warehouse.table(table))
 
 
-def test_sale_lines_are_shuffled_once_into_the_large_tables(spark, src, clean):
-    warehouse, result = clean
+def test_sale_lines_are_shuffled_once_into_the_large_tables(spark):
+    src = Sources(spark, write_extract(spark, tempfile.mkdtemp(prefix="run-"), base_rows()))
+    warehouse = fresh_warehouse(spark)
+    result = run_load(src, warehouse, LoadConfig(modules=("sales",)))
     staging = warehouse.staging_folder(result.run_id)
     lines = spark.read.parquet(os.path.join(staging, "sale_lines"))
     facts = module_facts("sales", lines, spark.read.parquet(os.path.join(staging, "todo_sales")), LoadConfig())

@@ -23,7 +23,7 @@ T = TypeVar("T")
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
     """Write `df` to `folder` (which must not exist) and read it back."""
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

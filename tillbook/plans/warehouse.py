@@ -151,7 +151,7 @@ class Warehouse:
         # splits a busy day over several tasks and merges small ones.
         if not in_time_order:
             out = out.hint("rebalance", DAY_COLUMN)
-        out.write.mode("append").partitionBy(DAY_COLUMN).parquet(self.path(table))
+        out.write.mode("append").option("compression", "zstd").partitionBy(DAY_COLUMN).parquet(self.path(table))
 
     def record_replacements(self, ids: DataFrame, tables: list[str], run_id: str) -> None:
         """Mark the rows of `run_id` as the current facts of `ids` in all of
