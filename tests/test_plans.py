@@ -107,3 +107,17 @@ def test_numbering_guide_lines_reads_the_ticket_lines_once(spark):
     plan = jobs.guide_details(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves().mkString("\n").split("\n")
     assert sum("umsignedquantity" in leaf for leaf in leaves) == 1
+
+
+def test_basket_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    from tillbook.operators import analytics
+
+    opened = "timestamp_ntz'2024-03-05 10:00:00' AS opendate, 101 AS localid, 1 AS pos"
+    tickets = spark.sql(f"SELECT {opened}, string(id) AS ticketnumber, 'sale' AS documenttype FROM range(50)")
+    items = spark.sql(
+        f"SELECT {opened}, string(id % 50) AS ticketnumber, string(id % 3) AS item, 1 AS umsignedquantity FROM range(200)"
+    )
+    monkeypatch.setattr(analytics, "LINES_PER_TASK", 10)
+    baskets = analytics.basket_items(tickets, items)
+    assert "ticketnumber" in plan_text(baskets) and ", 21), REPARTITION_BY_NUM" in plan_text(baskets)
+    assert baskets.count() == 150

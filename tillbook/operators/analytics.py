@@ -240,12 +240,22 @@ def basket_size_stats(tickets: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+# Ticket lines that one task of the basket analysis sorts and groups.
+LINES_PER_TASK = 250_000
+
+
+def by_ticket(rows: DataFrame, lines: int) -> DataFrame:
+    """`rows` dealt out by ticket to as many tasks as `lines` ticket lines need,
+    so that the memory of one task does not grow with the input."""
+    return rows.repartition(lines // LINES_PER_TASK + 1, *TICKET_KEY)
+
+
 def basket_items(tickets: DataFrame, items: DataFrame) -> DataFrame:
     """The items of every sale ticket, each once per ticket."""
     baskets = distinct_tickets(tickets.where(F.col("documenttype") == SALE)).select(*TICKET_KEY)
+    sold = items.where(F.col("item").isNotNull() & (F.col("umsignedquantity") > 0))
     return (
-        items.where(F.col("item").isNotNull() & (F.col("umsignedquantity") > 0))
-        .select(*TICKET_KEY, "item")
+        by_ticket(sold.select(*TICKET_KEY, "item"), items.count())
         .join(baskets, on=list(TICKET_KEY), how="left_semi")
         .distinct()
     )
@@ -263,7 +273,9 @@ def item_pair_affinity(basket_items: DataFrame, min_together: int = 50) -> DataF
     # N as a scalar subquery, evaluated once by Spark.
     n_baskets = basket_items.select(*TICKET_KEY).distinct().agg(F.count(F.lit(1))).scalar()
     frequent = counts.where(F.col("n") >= min_together)
-    frequent_items = basket_items.join(frequent.select("item"), on="item", how="left_semi")
+    frequent_items = by_ticket(
+        basket_items.join(frequent.select("item"), on="item", how="left_semi"), basket_items.count()
+    )
     a = frequent_items.select(*TICKET_KEY, F.col("item").alias("item_a"))
     b = frequent_items.select(*TICKET_KEY, F.col("item").alias("item_b"))
     pairs = a.join(b, on=list(TICKET_KEY)).where(F.col("item_a") < F.col("item_b"))
