@@ -12,11 +12,12 @@ from tests.conftest import data_dir, spark_rows
 from tests.fixtures import base_rows, write_extract
 from tillbook import jobs
 from tillbook.config import MODULES, LoadConfig
+from tillbook.operators.sales import attach_discounts, ticket_lines
 from tillbook.plans.load import LoadInterrupted, module_facts, run_load, upsert_closings
 from tillbook.plans.staging import run_together
 from tillbook.plans.warehouse import Warehouse
 from tillbook.sources.readers import Sources
-from tillbook.sources.schemas import FACT_SCHEMAS
+from tillbook.sources.schemas import FACT_SCHEMAS, TICKET_KEY
 
 TABLES = [*FACT_SCHEMAS, "closings", "load_log"]
 
@@ -119,6 +120,19 @@ def test_sale_lines_are_shuffled_once_into_the_large_tables(spark):
         assert plan.count("Exchange rangepartitioning(id") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_lines_stay_where_they_are_for_their_discounts(spark):
+    src = Sources(spark, write_extract(spark, tempfile.mkdtemp(prefix="run-"), base_rows()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more discounts than a broadcast takes
+    try:
+        lines = ticket_lines(src.tickets.select(*TICKET_KEY), src.ticketitems)
+        count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+        # All further shuffles are those of the discounts: two to sum them, one to bring them to the lines.
+        assert count(attach_discounts(lines, src.discounts)) == count(lines) + 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_jobs_run_together_in_order_and_stop_at_an_error(spark):
     assert run_together(spark, [lambda n=n: spark.range(n).count() for n in (3, 0, 5)], 2) == [3, 0, 5]
     assert run_together(spark, [], 2) == []

@@ -93,15 +93,18 @@ def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     when none.  Every price group of a ticket item receives the whole sum; a
     NULL item gets no discount.
 
-    The lines come out of a join on the ticket key.  Discounts, far fewer, are
-    dealt by that key too, so the lines are not shuffled again by item."""
+    The lines come out of a join on the ticket key and stay where they are only
+    if this join has the same key.  So the item, were it compared by `==`, would
+    become part of the key and shuffle all lines again; a range of one item is
+    compared within the ticket instead."""
     disc = discount_totals(discounts).where(F.col("item").isNotNull()).select(
-        *TICKET_KEY, "item", F.col("discountamount").alias("_disc")
-    ).repartition(*TICKET_KEY)
-    joined = lines.join(disc, on=[*TICKET_KEY, "item"], how="left")
+        *[F.col(c).alias(f"_{c}") for c in (*TICKET_KEY, "item")], F.col("discountamount").alias("_disc")
+    )
+    same_ticket = [F.col(c) == F.col(f"_{c}") for c in TICKET_KEY]
+    joined = lines.join(disc, on=[*same_ticket, F.col("item").between(F.col("_item"), F.col("_item"))], how="left")
     return joined.withColumn(
         "discountamount", money(F.coalesce(F.col("_disc"), F.lit(Decimal("0.000"))))
-    ).drop("_disc")
+    ).drop(*disc.columns)
 
 
 def payable_amount(lines: DataFrame) -> DataFrame:
