@@ -13,7 +13,8 @@ from tests.fixtures import base_rows, write_extract
 from tillbook import jobs
 from tillbook.config import MODULES, LoadConfig
 from tillbook.operators.sales import attach_discounts, ticket_lines
-from tillbook.plans.load import LoadInterrupted, module_facts, run_load, upsert_closings
+from tillbook.plans.load import REPORT_ORDER, LoadInterrupted, module_facts, run_load, upsert_closings
+from tillbook.plans.preview import export_report, order_closings, run_preview
 from tillbook.plans.staging import run_together
 from tillbook.plans.warehouse import Warehouse
 from tillbook.sources.readers import Sources
@@ -133,6 +134,19 @@ def test_lines_stay_where_they_are_for_their_discounts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_report_lines_are_dealt_out_once_in_report_order(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    frames = run_preview(src, LoadConfig(modules=("sales",)))
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "report")
+    assert export_report(frames, folder) == ["header", "detail", "prices"]
+    for name in ("detail", "prices"):
+        plan = order_closings(frames[name])._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+        files = sorted(f for f in os.listdir(os.path.join(folder, name)) if f.endswith(".parquet"))
+        keys = [tuple(r) for f in files for r in spark.read.parquet(os.path.join(folder, name, f)).select(*REPORT_ORDER).collect()]
+        assert keys == sorted(keys) and len(set(keys)) > 1
+
+
 def test_jobs_run_together_in_order_and_stop_at_an_error(spark):
     assert run_together(spark, [lambda n=n: spark.range(n).count() for n in (3, 0, 5)], 2) == [3, 0, 5]
     assert run_together(spark, [], 2) == []

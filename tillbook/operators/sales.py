@@ -153,50 +153,64 @@ def drop_zero_quantity(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) != 0)
 
 
-def sum_item_sales(per_line: DataFrame) -> DataFrame:
+def with_closing_columns(facts: DataFrame, closings_df: DataFrame) -> DataFrame:
+    """Add those closing key columns that `facts` lacks."""
+    missing = [c for c in closing_columns(closings_df).columns if c == "id" or c not in facts.columns]
+    return facts.join(closing_columns(closings_df).select(*missing), on="id")
+
+
+def sum_item_sales(per_line: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Sum the per-line values of each closing, item, description and
     invoice type; an all-NULL sum is 0."""
     sums = ["umquantity", "discountamount", "grossamount", "taxamount", "netamount",
             "discounttaxamount", "discountnetamount"]
-    return per_line.groupBy("id", "item", "description", "invoicetype").agg(
+    return per_line.groupBy("id", *dealt_by, "item", "description", "invoicetype").agg(
         *[money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in sums]
     )
 
 
-def sales_detail(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> DataFrame:
+def sales_detail(
+    closings_df: DataFrame, lines: DataFrame, rate: Decimal, dealt_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per closing, item, description and invoice type: quantity, gross, net
     and VAT of the payable amount and the discount with its VAT split.
-    Groups netting to zero quantity are dropped; negative ones stay."""
+    Groups netting to zero quantity are dropped; negative ones stay.
+
+    `dealt_by` names closing columns that `lines` holds and was dealt out by; the
+    groups keep them, and with them their place."""
     sales = split_sales(lines).where(F.col("item").isNotNull() & F.col("description").isNotNull())
     net, tax = vat_net_first(F.col("payable"), rate)
     dnet, dtax = vat_tax_first(F.col("discountamount"), rate)
     per_line = sales.select(
-        "id", "item", "description", "invoicetype", "umquantity", "discountamount",
+        "id", *dealt_by, "item", "description", "invoicetype", "umquantity", "discountamount",
         F.col("payable").alias("grossamount"), tax.alias("taxamount"), net.alias("netamount"),
         dtax.alias("discounttaxamount"), dnet.alias("discountnetamount"),
     )
-    grouped = drop_zero_quantity(sum_item_sales(per_line), "umquantity")
-    return conform(grouped.join(closing_columns(closings_df), on="id"), "sales_detail")
+    grouped = drop_zero_quantity(sum_item_sales(per_line, dealt_by), "umquantity")
+    return conform(with_closing_columns(grouped, closings_df), "sales_detail")
 
 
-def product_prices(closings_df: DataFrame, lines: DataFrame, rate: Decimal) -> DataFrame:
+def product_prices(
+    closings_df: DataFrame, lines: DataFrame, rate: Decimal, dealt_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per closing, item and measure: mean unit price, its net and VAT, and the
-    mean discount.  Every line group counts once, not weighted by quantity."""
+    mean discount.  Every line group counts once, not weighted by quantity.
+    `dealt_by` is as in `sales_detail`."""
     sales = split_sales(lines).where(
         F.col("item").isNotNull() & F.col("description").isNotNull() & F.col("idmeasure").isNotNull()
     )
     net_unit, tax_unit = vat_net_first(F.col("unitamount"), rate)
     per_line = sales.select(
-        "id", "item", "description", "idmeasure", "descripcion", "decimals", "unitamount",
+        "id", *dealt_by, "item", "description", "idmeasure", "descripcion", "decimals", "unitamount",
         net_unit.alias("netunitamount"), tax_unit.alias("taxunitamount"), "discountamount",
     )
-    return conform(mean_item_prices(per_line).join(closing_columns(closings_df), on="id"), "product_prices")
+    return conform(with_closing_columns(mean_item_prices(per_line, dealt_by), closings_df), "product_prices")
 
 
-def mean_item_prices(per_line: DataFrame) -> DataFrame:
+def mean_item_prices(per_line: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Means per closing, item, description and measure, each line group
     counting once (not weighted by quantity), rounded half to even."""
-    return per_line.groupBy("id", "item", "description", "idmeasure", "descripcion", "decimals").agg(
+    return per_line.groupBy("id", *dealt_by, "item", "description", "idmeasure", "descripcion", "decimals").agg(
         *[mean_3dp(F.col(c)).alias(c) for c in ("unitamount", "netunitamount", "taxunitamount", "discountamount")]
     )
 

@@ -83,6 +83,9 @@ def module_rows(
 # the grouping by closing and the day folders of the warehouse.
 IN_TIME_ORDER = ("sales_detail", "product_prices")
 
+# Row order of a preview report: store, register and opening time.
+REPORT_ORDER = ("localid", "pos", "opened")
+
 
 def module_facts(module: str, rows: DataFrame, closings_df: DataFrame, cfg: LoadConfig) -> dict[str, DataFrame]:
     """One module's fact tables for the given closings, from its `module_rows`."""
@@ -92,10 +95,15 @@ def module_facts(module: str, rows: DataFrame, closings_df: DataFrame, cfg: Load
         header = sales.preview_sales_header if preview else sales.sales_header
         # A register closes about once a day, so closings are few beside their
         # lines; joined by a broadcast, they leave the lines where they are.
-        few, dealt = F.broadcast(closings_df), rows.repartitionByRange("id")
+        few, dealt_by = F.broadcast(closings_df), ()
+        if preview:  # Dealt out in report order, the facts are not shuffled again to be sorted.
+            dealt_by = REPORT_ORDER
+            dealt = rows.join(few.select("id", "opened"), on="id").repartitionByRange(*dealt_by)
+        else:
+            dealt = rows.repartitionByRange("id")
         return {
-            "sales_detail": sales.sales_detail(few, dealt, rate),
-            "product_prices": sales.product_prices(few, dealt, rate),
+            "sales_detail": sales.sales_detail(few, dealt, rate, dealt_by),
+            "product_prices": sales.product_prices(few, dealt, rate, dealt_by),
             "sales_header": header(closings_df, rows, rate),
         }
     if module == "guides":

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tillbook.config import LoadConfig
 from tillbook.operators import closings as closing_ops
 from tillbook.operators.assignment import assign_to_closing
-from tillbook.plans.load import facts_by_table, module_facts, module_rows, within_closing_days
+from tillbook.plans.load import REPORT_ORDER, facts_by_table, module_facts, module_rows, within_closing_days
 from tillbook.plans.staging import run_together, stage
 from tillbook.plans.warehouse import new_run_id, shared_folder
 from tillbook.sources.readers import Sources
@@ -59,7 +59,7 @@ def run_preview(src: Sources, cfg: LoadConfig | None = None, staging: str | None
 def order_closings(df: DataFrame) -> DataFrame:
     """Report row order: store, register, opening time (a distributed sort,
     applied only when writing)."""
-    return df.orderBy("localid", "pos", "opened")
+    return df.orderBy(*REPORT_ORDER)
 
 
 def export_report(
