@@ -7,13 +7,15 @@ import tempfile
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from tests.fixtures import base_rows, write_extract
 from tillbook import jobs
 from tillbook.config import MODULES, LoadConfig
+from tillbook.operators.assignment import assign_to_closing
 from tillbook.operators.sales import attach_discounts, ticket_lines
-from tillbook.plans.load import REPORT_ORDER, LoadInterrupted, module_facts, run_load, upsert_closings
+from tillbook.plans.load import REPORT_ORDER, LoadInterrupted, module_facts, module_rows, run_load, upsert_closings
 from tillbook.plans.preview import export_report, order_closings, run_preview
 from tillbook.plans.staging import run_together
 from tillbook.plans.warehouse import Warehouse
@@ -121,6 +123,17 @@ def test_sale_lines_are_shuffled_once_into_the_large_tables(spark):
         assert plan.count("Exchange rangepartitioning(id") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_stored_sale_lines_hold_the_lines_of_an_item_side_by_side(spark, src):
+    closings_df = jobs.closings(spark, data_dir("sf0.001"))
+    assigned = assign_to_closing(closings_df, src.tickets)
+    lines = module_rows("sales", src, closings_df, LoadConfig(), assigned, tempfile.mkdtemp(prefix="run-"))
+    files = {}
+    for row in lines.select(F.input_file_name().alias("file"), "item").collect():
+        files.setdefault(row["file"], []).append(row["item"] or "")
+    assert max(len(items) for items in files.values()) > 10
+    assert all(items == sorted(items) for items in files.values())
+
+
 def test_lines_stay_where_they_are_for_their_discounts(spark):
     src = Sources(spark, write_extract(spark, tempfile.mkdtemp(prefix="run-"), base_rows()))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

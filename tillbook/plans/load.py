@@ -61,7 +61,9 @@ def module_rows(
         lines = sales.sale_lines(
             closings_df, src.tickets, src.ticketitems, src.measure_units, src.discounts, assigned
         )
-        return stage(lines, f"{staging}/sale_lines")
+        # Tickets repeat the same items.  With the lines of an item side by side, its
+        # texts compress well whenever the stored lines are shuffled to build a table.
+        return stage(lines.sortWithinPartitions("item", "description"), f"{staging}/sale_lines")
     if module == "payments":
         return tenders.payment_summary(
             closings_df, src.tickets, src.payments, src.paymentmodes, cfg.vat_rate, assigned
