@@ -138,6 +138,9 @@ def test_closing_load_equals_the_batch_load_whatever_the_order(spark):
     run_load(src, batch)
     for table in ("closings", *FACT_SCHEMAS):
         assert spark_rows(streamed.table(table)) == spark_rows(batch.table(table)), table
+    for table in streams:
+        landed = [f for _, _, files in os.walk(os.path.join(run, "landed", table)) for f in files if f.endswith(".parquet")]
+        assert landed and all(f.endswith(".zstd.parquet") for f in landed), table
 
 
 def test_batches_read_landed_rows_of_their_days_only(spark):

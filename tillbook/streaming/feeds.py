@@ -331,6 +331,7 @@ def closing_load_stream(
         if name in TICKET_TABLES:
             stream = stream.withColumn(DAY, F.to_date("opendate"))
         writer = stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "_checkpoints", name))
+        writer = writer.option("compression", "zstd")  # every source row is kept a second time
         writer = writer.partitionBy(DAY) if name in TICKET_TABLES else writer
         queries.append(writer.trigger(availableNow=True).start(paths[name]))
     for query in queries:
